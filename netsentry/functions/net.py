@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-DOTTED_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+# Four dot-separated groups of one to three digits; each group must also be at most 255.
+DOTTED_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 
 # Private IPv4 networks as (network address, prefix length).
 PRIVATE_NETWORKS = [("10.0.0.0", 8), ("172.16.0.0", 12), ("192.168.0.0", 16)]
@@ -19,13 +19,12 @@ def _octets_to_long(a: int, b: int, c: int, d: int) -> int:
 def ipv4_to_long(ip: Column) -> Column:
     """Dotted IPv4 text to its 32-bit value; NULL for anything else (IPv6, blanks)."""
     parts = F.split(ip, r"\.")
-    value = (
-        parts.getItem(0).cast("bigint") * F.lit(1 << 24)
-        + parts.getItem(1).cast("bigint") * F.lit(1 << 16)
-        + parts.getItem(2).cast("bigint") * F.lit(1 << 8)
-        + parts.getItem(3).cast("bigint")
-    )
-    return F.when(ip.rlike(DOTTED_IPV4), value)
+    octets = [F.try_element_at(parts, F.lit(i)).try_cast("bigint") for i in range(1, 5)]
+    value = octets[0] * F.lit(1 << 24) + octets[1] * F.lit(1 << 16) + octets[2] * F.lit(1 << 8) + octets[3]
+    in_range = octets[0] <= 255
+    for octet in octets[1:]:
+        in_range = in_range & (octet <= 255)
+    return F.when(ip.rlike(DOTTED_IPV4) & in_range, value)
 
 
 def is_private_ipv4(ip: Column) -> Column:

@@ -40,10 +40,19 @@ def scan_records(spark: SparkSession, folder: str, fields=None) -> DataFrame:
     return xdr_records(spark, folder, [SCAN_TOPIC], fields)
 
 
-def alert_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """Parsed records of one alert topic (copies not yet removed)."""
-    schema = ids_schema() if topic == IDS_TOPIC else xdr_schema(with_alert=True)
-    return parse_records(messages(alert_feed(spark, folder), [topic]), schema)
+def alert_records(spark: SparkSession, folder: str, topic, fields=None) -> DataFrame:
+    """Parsed records of alert topics (copies not yet removed).
+
+    ``topic`` is one topic name or a list of VDS/WAF topics.  IDS records use
+    their own schema; VDS and WAF records are connection records with an
+    ``Alert`` object, narrowed to ``fields`` when given.
+    """
+    topics = [topic] if isinstance(topic, str) else list(topic)
+    if topics == [IDS_TOPIC]:
+        schema = ids_schema()
+    else:
+        schema = xdr_schema(with_alert=True, fields=fields)
+    return parse_records(messages(alert_feed(spark, folder), topics), schema)
 
 
 def flows(spark: SparkSession, folder: str, keep_arrival: bool = False) -> DataFrame:

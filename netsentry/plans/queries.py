@@ -7,9 +7,22 @@ tables it needs from ``folder`` and returns a DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from netsentry import sources as src
+from netsentry.operators import alerts as al
+from netsentry.operators import flatten as fl
+from netsentry.operators import monitor as mo
+from netsentry.operators import rejects as rj
+from netsentry.operators import reports as rp
+from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
-from netsentry.plans.inputs import flows, xdr_records
+from netsentry.operators.common import dedup_records
+from netsentry.plans.inputs import alert_feed, alert_records, flows, scan_records, table, xdr_feed, xdr_records
+from netsentry.schema import (
+    IDS_TOPIC, MESSAGE_COLUMNS, RECORD_ID, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_schema,
+)
+from netsentry.session import checkpoint_root
 
 # --- traffic -----------------------------------------------------------------
 
@@ -70,3 +83,268 @@ def late_traffic_corrections(spark: SparkSession, folder: str, lateness: int = 6
 
 def rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return tr.rollup_reconciliation(flows(spark, folder))
+
+
+def merge_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.merge_traffic_totals(table(spark, folder, "traffic_state"), traffic_detail(spark, folder))
+
+
+# --- scans -------------------------------------------------------------------
+
+
+def _scan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.scan_key_rows(sc.scan_candidates(scan_records(spark, folder, sc.SCAN_FIELDS)))
+
+
+def _materialized_scan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed scan rows written once to the checkpoint folder, for plans that read them twice."""
+    checkpoint_root(spark)
+    return _scan_rows(spark, folder).checkpoint(eager=True)
+
+
+def internal_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.internal_targets(sc.scan_candidates(scan_records(spark, folder, sc.SCAN_FIELDS)))
+
+
+def half_open_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.half_open_connections(sc.scan_candidates(scan_records(spark, folder, sc.SCAN_FIELDS)))
+
+
+def probe_like_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.probe_like_connections(sc.scan_candidates(scan_records(spark, folder, sc.SCAN_FIELDS)))
+
+
+def scan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.scan_keys(_scan_rows(spark, folder))
+
+
+def scan_half_open(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.scan_half_open(_scan_rows(spark, folder))
+
+
+def scan_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.scan_by_source(_scan_rows(spark, folder))
+
+
+def scan_by_target(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.scan_by_target(_scan_rows(spark, folder))
+
+
+def scan_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.scan_alerts(_scan_rows(spark, folder))
+
+
+def scan_groups(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _materialized_scan_rows(spark, folder)
+    return sc.scan_groups(rows, sc.scan_alerts(rows))
+
+
+def scan_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _materialized_scan_rows(spark, folder)
+    return sc.scan_evidence(rows, sc.scan_alerts(rows))
+
+
+def scan_campaigns(spark: SparkSession, folder: str, gap: int = 60) -> DataFrame:
+    return sc.scan_campaigns(sc.scan_alerts(_scan_rows(spark, folder)), gap)
+
+
+def scan_fanout_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.scan_fanout_approx(_scan_rows(spark, folder))
+
+
+def merge_scan_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.merge_scan_alerts(table(spark, folder, "scan_alert_state"), scan_alerts(spark, folder))
+
+
+# --- alerts ------------------------------------------------------------------
+
+
+def _vds_records(spark, folder, full=False):
+    return alert_records(spark, folder, VDS_TOPIC, None if full else al.ALERT_CONTEXT_FIELDS)
+
+
+def _waf_records(spark, folder, full=False):
+    return alert_records(spark, folder, WAF_TOPIC, None if full else al.ALERT_CONTEXT_FIELDS)
+
+
+def _ids_alerts(spark, folder):
+    return al.ids_alerts(alert_records(spark, folder, IDS_TOPIC))
+
+
+def ids_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return _ids_alerts(spark, folder).select(*al.IDS_COLUMNS)
+
+
+def vds_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return al.vds_alerts(_vds_records(spark, folder))
+
+
+def waf_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return al.waf_alerts(_waf_records(spark, folder))
+
+
+def _tagged_records(spark, folder):
+    return alert_records(spark, folder, [VDS_TOPIC, WAF_TOPIC], ["Offline_Tag", "Task_Id"])
+
+
+def run_tag(spark: SparkSession, folder: str) -> DataFrame:
+    return al.run_tag(_tagged_records(spark, folder))
+
+
+def route_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return al.route_alerts(al.run_tag(_tagged_records(spark, folder)))
+
+
+def ids_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    return al.ids_daily_counts(_ids_alerts(spark, folder), tz)
+
+
+def vds_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    return al.vds_daily_counts(al.vds_alerts(_vds_records(spark, folder)), tz)
+
+
+def waf_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    return al.waf_daily_counts(al.waf_alerts(_waf_records(spark, folder)), tz)
+
+
+def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    records = alert_records(spark, folder, [VDS_TOPIC, WAF_TOPIC], None)
+    return al.alert_evidence(records)
+
+
+def alerts_with_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    alerts = (al.vds_alert_rows(_vds_records(spark, folder))
+              .unionByName(al.waf_alert_rows(_waf_records(spark, folder)), allowMissingColumns=True))
+    evidence_records = alert_records(spark, folder, [VDS_TOPIC, WAF_TOPIC], ["Time", "Offline_Tag", "Task_Id"])
+    evidence = al.alert_evidence(evidence_records, columns=["time"])
+    return al.alerts_with_evidence(alerts, evidence)
+
+
+def merge_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return al.merge_day_counts(
+        table(spark, folder, "day_count_state"),
+        al.day_count_rows(ids_daily_counts(spark, folder), "ids"),
+        al.day_count_rows(vds_daily_counts(spark, folder), "vds"),
+        al.day_count_rows(waf_daily_counts(spark, folder), "waf"),
+    )
+
+
+# --- sources -----------------------------------------------------------------
+
+
+def read_xdr_topics(spark: SparkSession, folder: str, topics=None) -> DataFrame:
+    return src.read_xdr_topics(xdr_feed(spark, folder), topics).select(*MESSAGE_COLUMNS)
+
+
+def read_alert_topic(spark: SparkSession, folder: str, topic: str = IDS_TOPIC, start_offsets=None) -> DataFrame:
+    return src.read_alert_topic(alert_feed(spark, folder), topic, start_offsets).select(*MESSAGE_COLUMNS)
+
+
+def _all_lines(spark, folder):
+    msgs = src.distinct_messages(xdr_feed(spark, folder)).unionByName(src.distinct_messages(alert_feed(spark, folder)))
+    return src.split_lines(msgs)
+
+
+def split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _all_lines(spark, folder).select(*RECORD_ID, "line")
+
+
+def decode_json(spark: SparkSession, folder: str) -> DataFrame:
+    return src.decode_json(_all_lines(spark, folder)).select(*RECORD_ID, "record")
+
+
+def reject_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return rj.reject_bad_lines(_all_lines(spark, folder))
+
+
+def flatten_paths(spark: SparkSession, folder: str) -> DataFrame:
+    records = src.parse_records(src.messages(xdr_feed(spark, folder), XDR_TOPICS), xdr_schema())
+    return dedup_records(fl.flatten_paths(records.filter(src.is_record(F.col("line"))), RECORD_ID))
+
+
+def flatten_any(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of every decoded record of both feeds, one column per leaf path."""
+    xdr = src.parse_records(src.messages(xdr_feed(spark, folder), XDR_TOPICS), xdr_schema())
+    alerts = src.parse_records(src.messages(alert_feed(spark, folder), [VDS_TOPIC, WAF_TOPIC]),
+                               xdr_schema(with_alert=True))
+    ids = src.parse_records(src.messages(alert_feed(spark, folder), [IDS_TOPIC]), ids_schema())
+    parts = [fl.flatten_any(df.filter(src.is_record(F.col("line"))), "rec", keep=RECORD_ID) for df in (xdr, alerts, ids)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return dedup_records(out)
+
+
+def flatten_xdr(spark: SparkSession, folder: str) -> DataFrame:
+    """The 227 flat columns of every decoded connection record."""
+    records = src.parse_records(src.messages(xdr_feed(spark, folder), XDR_TOPICS), xdr_schema())
+    return dedup_records(fl.flatten_xdr(records.filter(src.is_record(F.col("line"))), RECORD_ID))
+
+
+# --- monitoring --------------------------------------------------------------
+
+
+def _both_feeds(spark, folder):
+    return src.messages(xdr_feed(spark, folder)).unionByName(src.messages(alert_feed(spark, folder)))
+
+
+def sink_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return mo.sink_progress(table(spark, folder, "write_log"))
+
+
+def stalled_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    msgs = src.distinct_messages(_both_feeds(spark, folder))
+    return mo.stalled_jobs(msgs, table(spark, folder, "write_log"))
+
+
+def silent_periods(spark: SparkSession, folder: str, as_of: int = 1778025600, gap: int = 3600) -> DataFrame:
+    return mo.silent_periods(table(spark, folder, "write_log"), as_of, gap)
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return mo.consumer_lag(table(spark, folder, "topic_offsets"), _both_feeds(spark, folder))
+
+
+def resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return mo.resume_from_offsets(table(spark, folder, "topic_offsets"), _both_feeds(spark, folder))
+
+
+def time_parts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    return mo.time_parts(table(spark, folder, "write_log"), tz)
+
+
+# --- reports -----------------------------------------------------------------
+
+
+def _vds_rows(spark, folder):
+    return al.vds_alerts(_vds_records(spark, folder))
+
+
+def _waf_rows(spark, folder):
+    return al.waf_alerts(_waf_records(spark, folder))
+
+
+def daily_security_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.daily_security_summary(_ids_alerts(spark, folder), _vds_rows(spark, folder), _waf_rows(spark, folder),
+                                     scan_alerts(spark, folder), traffic_detail(spark, folder))
+
+
+def ip_threat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.ip_threat_profile(traffic_detail(spark, folder), scan_alerts(spark, folder),
+                                _ids_alerts(spark, folder), _vds_rows(spark, folder), _waf_rows(spark, folder))
+
+
+def alert_geo_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.alert_geo_counts(_ids_alerts(spark, folder), _vds_rows(spark, folder), _waf_rows(spark, folder))
+
+
+def waf_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.waf_rule_hits(_waf_rows(spark, folder))
+
+
+def vds_threat_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.vds_threat_summary(_vds_rows(spark, folder))
+
+
+def alert_scan_correlation(spark: SparkSession, folder: str, window: int = 3600) -> DataFrame:
+    return rp.alert_scan_correlation(_ids_alerts(spark, folder), scan_alerts(spark, folder), window)
