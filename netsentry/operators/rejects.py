@@ -21,10 +21,11 @@ from netsentry.sources.records import is_blank, is_record
 REJECT_FIELDS = ["Time", "ConnSt.FlowUp", "ConnSt.FlowDown", "ConnTime.Start", "ConnTime.End"]
 
 
-def reject_bad_lines(lines: DataFrame) -> DataFrame:
+def reject_bad_lines(lines: DataFrame, jobs_wanted=None) -> DataFrame:
     """Rejected lines with job, raw text and reason.
 
-    ``lines`` are the numbered lines of distinct messages (``split_lines``).
+    ``lines`` are the numbered lines of distinct messages (``split_lines``);
+    ``jobs_wanted`` limits the output to some jobs.
     One parse serves all jobs: the schema merges the connection fields, the
     ``Alert`` object and the IDS fields.
     """
@@ -52,6 +53,8 @@ def reject_bad_lines(lines: DataFrame) -> DataFrame:
                                                 F.from_json(F.col("line"), schema).alias("rec"))))))
     staged = parsed.select("*", F.explode(F.try_element_at(jobs, F.col("topic"))).alias("job"))
     reason = F.when(~F.col("is_record"), F.lit("not a JSON object with keys")).otherwise(job_reason)
+    if jobs_wanted is not None:
+        staged = staged.filter(F.col("job").isin(list(jobs_wanted)))
     return (staged.select("job", "topic", "kafka_partition", "kafka_offset", "line_no",
                           F.col("line").alias("raw"), reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))

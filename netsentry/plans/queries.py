@@ -18,11 +18,12 @@ from netsentry.operators import reports as rp
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
 from netsentry.operators.common import dedup_records
+from netsentry.plans import jobs as jb
 from netsentry.plans.inputs import alert_feed, alert_records, flows, scan_records, table, xdr_feed, xdr_records
 from netsentry.schema import (
     IDS_TOPIC, MESSAGE_COLUMNS, RECORD_ID, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_schema,
 )
-from netsentry.session import checkpoint_root
+from netsentry.session import checkpoint_root, scratch_path
 
 # --- traffic -----------------------------------------------------------------
 
@@ -348,3 +349,66 @@ def vds_threat_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_scan_correlation(spark: SparkSession, folder: str, window: int = 3600) -> DataFrame:
     return rp.alert_scan_correlation(_ids_alerts(spark, folder), scan_alerts(spark, folder), window)
+
+
+# --- jobs (write their tables, then return what they stored) ---------------------
+
+
+def traffic_rollup_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Run the traffic job over the whole feed; return the finest-grain totals it stored."""
+    store = jb.run_traffic_job(spark, xdr_feed(spark, folder), store_root or scratch_path(spark, "traffic"))
+    return jb.traffic_totals(store).select(*jb.DETAIL_KEYS, *jb.DETAIL_MEASURES)
+
+
+def port_scan_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Run scan detection over the whole feed; return its alerts with their stored ids.
+
+    A key already in the stored alerts keeps that alert's id.
+    """
+    store = jb.run_scan_job(spark, xdr_feed(spark, folder), store_root or scratch_path(spark, "portscan"))
+    alerts = jb.current_scan_alerts(store)
+    merged = jb.merged_scan_alerts(store, table(spark, folder, "scan_alert_state"))
+    ids = merged.select(*sc.SCAN_KEY, F.col("alert_id").alias("stored_id"))
+    return (alerts.join(ids, sc.SCAN_KEY, "left")
+            .select(*sc.SCAN_KEY, "hits", F.coalesce("stored_id", "alert_id").alias("alert_id")))
+
+
+def ids_alert_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Run IDS ingestion over the whole feed; return the alert rows it stored."""
+    store = jb.run_alert_job(spark, alert_feed(spark, folder), store_root or scratch_path(spark, "ids"), IDS_TOPIC)
+    return store.read("alert_ids").select(*al.IDS_COLUMNS)
+
+
+def vds_alert_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Run VDS ingestion over the whole feed; return the alert rows it stored."""
+    store = jb.run_alert_job(spark, alert_feed(spark, folder), store_root or scratch_path(spark, "vds"), VDS_TOPIC)
+    return store.read(jb.alert_table_name(VDS_TOPIC)).select(*al.VDS_COLUMNS)
+
+
+def waf_alert_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Run WAF ingestion over the whole feed; return the alert rows it stored."""
+    store = jb.run_alert_job(spark, alert_feed(spark, folder), store_root or scratch_path(spark, "waf"), WAF_TOPIC)
+    return store.read(jb.alert_table_name(WAF_TOPIC)).select(*al.WAF_COLUMNS)
+
+
+def write_alert_bundle(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Write VDS, WAF and IDS alerts with evidence and counts; report what became visible.
+
+    One row per alert type and target table: stored alerts, evidence rows
+    linked to them, and how many entered the daily counters.  Alerts and
+    evidence must match one to one.
+    """
+    root = store_root or scratch_path(spark, "alerts")
+    feed = alert_feed(spark, folder)
+    store = jb.run_alert_job(spark, feed, root, VDS_TOPIC, batch_id=0)
+    jb.run_alert_job(spark, feed, root, WAF_TOPIC, batch_id=1)
+    keep = ["alert_type", "alert_id", "alert_table", "route", "time"]
+    alerts = (store.read(jb.alert_table_name(VDS_TOPIC)).select(*keep)
+              .unionByName(store.read(jb.alert_table_name(WAF_TOPIC)).select(*keep)))
+    evidence = store.read("evidence").select("alert_type", "alert_id", "evidence_table")
+    linked = alerts.join(evidence, ["alert_type", "alert_id"], "left")
+    counted = F.col("route").isin("online", "rule") & (F.col("alert_type") == "VDS") | (
+        (F.col("route") == "online") & (F.col("alert_type") == "WAF"))
+    return linked.groupBy("alert_type", "alert_table", "evidence_table").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count("evidence_table").alias("evidence"),
+        F.count_if(counted & F.col("time").isNotNull()).alias("counted"))
