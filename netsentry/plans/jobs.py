@@ -2,7 +2,8 @@
 
 Each ``*_batch`` function turns one batch of messages into the job's output
 tables and writes them to a :class:`~netsentry.sinks.store.BatchStore` under
-the batch id, committing them together.  The batch jobs run the whole feed as
+the batch id, committing them together.  The caller starts the attempt with
+``store.begin(batch_id)``.  The batch jobs run the whole feed as
 one batch; the streaming jobs call the same functions from ``foreachBatch``,
 so a stream and a batch run produce the same stored rows.
 
@@ -49,8 +50,8 @@ def traffic_batch(store: BatchStore, batch_id: int, msgs: DataFrame) -> None:
     detail = tr.traffic_detail(tr.finished_flows(tr.project_flows(records)))
     store.write_table(QUARANTINE, batch_id, _quarantine(msgs, "traffic"), ["job"])
     store.write_table("traffic_detail", batch_id, detail)
-    written = store.spark.read.parquet(store.path("traffic_detail")).filter(F.col("batch_id") == batch_id)
-    for name, rollup in tr.rollups_from_detail(written.drop("batch_id")).items():
+    written = store.read_current("traffic_detail")
+    for name, rollup in tr.rollups_from_detail(written).items():
         if name != "traffic_detail":
             store.write_table(name, batch_id, rollup)
     store.commit(batch_id)
@@ -73,14 +74,13 @@ def scan_batch(store: BatchStore, batch_id: int, msgs: DataFrame, internal_thres
     records join their bucket, and the newest version of a bucket replaces
     older ones.  Only keyed records are parsed with the full schema.
     """
-    spark = store.spark
     pos = ["kafka_partition", "kafka_offset", "line_no"]
     msgs = msgs.filter(F.col("topic") == SCAN_TOPIC)
     records = parse_records(msgs, xdr_schema(fields=sc.SCAN_FIELDS))
     rows = sc.scan_key_rows(sc.scan_candidates(records)).withColumn("hour", F.col("bucket") - F.col("bucket") % 3600)
     store.write_table(QUARANTINE, batch_id, _quarantine(msgs, "portscan"), ["job"])
     store.write_table("scan_key_rows", batch_id, rows, ["hour"])
-    mine = spark.read.parquet(store.path("scan_key_rows")).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    mine = store.read_current("scan_key_rows")
 
     keyed = mine.select(*pos, "hour").distinct()
     full = parse_records(msgs, xdr_schema())
@@ -94,13 +94,12 @@ def scan_batch(store: BatchStore, batch_id: int, msgs: DataFrame, internal_thres
     def pool(name: str) -> DataFrame:
         # Committed rows of the touched hours from other batches, plus this batch's rows.
         other = store.read(name).filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id))
-        this = spark.read.parquet(store.path(name)).filter(F.col("batch_id") == batch_id)
-        return other.unionByName(this).drop("batch_id")
+        return other.drop("batch_id").unionByName(store.read_current(name))
 
     bucket_rows = pool("scan_key_rows").join(touched.select("bucket"), "bucket", "left_semi")
     alerts = sc.scan_alerts(bucket_rows, internal_threshold, external_threshold)
     store.write_table("scan_alert_versions", batch_id, alerts)
-    decided = spark.read.parquet(store.path("scan_alert_versions")).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    decided = store.read_current("scan_alert_versions")
     evidence_ids = sc.alerted_rows(bucket_rows, decided).select(
         "alert_id", F.col("conntype").alias("alert_type"), "bucket", "hour", *pos)
     store.write_table("scan_evidence_ids", batch_id, evidence_ids.drop("hour"))
@@ -137,7 +136,7 @@ def ids_batch(store: BatchStore, batch_id: int, msgs: DataFrame) -> None:
     alerts = al.ids_alerts(parse_records(msgs, ids_schema()))
     store.write_table(QUARANTINE, batch_id, _quarantine(msgs, "ids"), ["job"])
     store.write_table("alert_ids", batch_id, alerts)
-    written = store.spark.read.parquet(store.path("alert_ids")).filter(F.col("batch_id") == batch_id)
+    written = store.read_current("alert_ids")
     store.write_table("count_deltas", batch_id,
                       al.day_count_rows(al.ids_daily_counts(written), "ids"), ["job"])
     store.commit(batch_id)
@@ -167,7 +166,7 @@ def routed_alert_batch(store: BatchStore, batch_id: int, msgs: DataFrame, topic:
     store.write_table(alert_table_name(topic), batch_id, rows.withColumn("alert_table", table), ["alert_table"])
     full = parse_records(msgs, xdr_schema(with_alert=True))
     store.write_table("evidence", batch_id, al.alert_evidence(full), ["evidence_table"])
-    written = store.spark.read.parquet(store.path(alert_table_name(topic))).filter(F.col("batch_id") == batch_id)
+    written = store.read_current(alert_table_name(topic))
     counts = al.vds_daily_counts(written) if topic == VDS_TOPIC else al.waf_daily_counts(written)
     store.write_table("count_deltas", batch_id, al.day_count_rows(counts, kind.lower()), ["job"])
     store.commit(batch_id)
@@ -182,18 +181,21 @@ def day_counts(store: BatchStore, base: DataFrame | None = None) -> DataFrame:
 
 def run_traffic_job(spark: SparkSession, feed: DataFrame, store_root: str, batch_id: int = 0) -> BatchStore:
     store = BatchStore(spark, store_root)
+    store.begin(batch_id)
     traffic_batch(store, batch_id, _distinct(feed))
     return store
 
 
 def run_scan_job(spark: SparkSession, feed: DataFrame, store_root: str, batch_id: int = 0) -> BatchStore:
     store = BatchStore(spark, store_root)
+    store.begin(batch_id)
     scan_batch(store, batch_id, _distinct(feed))
     return store
 
 
 def run_alert_job(spark: SparkSession, feed: DataFrame, store_root: str, topic: str, batch_id: int = 0) -> BatchStore:
     store = BatchStore(spark, store_root)
+    store.begin(batch_id)
     if topic == IDS_TOPIC:
         ids_batch(store, batch_id, _distinct(feed))
     else:
@@ -214,13 +216,10 @@ def fresh_messages(store: BatchStore, batch_id: int, msgs: DataFrame) -> DataFra
     and nothing is ever dropped for arriving late.  The batch's own ids are
     excluded from the check, so a retried batch sees the same input again.
     """
-    spark = store.spark
     ids = ["topic", "kafka_partition", "kafka_offset"]
     batch = _distinct(msgs).withColumn("hour", F.unix_seconds(F.col("arrival")) - F.unix_seconds(F.col("arrival")) % 3600)
     store.write_table(SEEN, batch_id, batch.select(*ids, "hour"), ["hour"])
-    hours = [r["hour"] for r in
-             spark.read.parquet(store.path(SEEN)).filter(F.col("batch_id") == batch_id)
-             .select("hour").distinct().collect()]
+    hours = [r["hour"] for r in store.read_current(SEEN).select("hour").distinct().collect()]
     seen = (store.read(SEEN).filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id))
             .select(*ids, "hour"))
     return batch.join(seen, [*ids, "hour"], "left_anti").drop("hour")

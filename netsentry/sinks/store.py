@@ -8,6 +8,10 @@ the ``_commits`` table; readers only see batches listed there.  The tables of
 a batch therefore become visible together, and a batch that failed half-way
 stays invisible until its retry commits.
 
+Every attempt at a batch gets its own attempt id, stored in each row and in
+the commit, so rows left behind by an earlier attempt that crashed are never
+read, even where the retry writes nothing to that table.
+
 Counters are stored as per-batch deltas and summed on read, so merging a
 batch twice never double counts.
 """
@@ -15,6 +19,7 @@ batch twice never double counts.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +34,13 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.batch_id: int | None = None
+        self.attempt: str | None = None
+
+    def begin(self, batch_id: int) -> None:
+        """Start an attempt at ``batch_id``; its writes stay invisible until :meth:`commit`."""
+        self.batch_id = int(batch_id)
+        self.attempt = uuid.uuid4().hex
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -42,7 +54,10 @@ class BatchStore:
     def write_table(self, name: str, batch_id: int, df: DataFrame,
                     partition_by: Sequence[str] = ()) -> None:
         """Overwrite this batch's partitions of table ``name`` (not yet visible)."""
-        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        if self.batch_id != int(batch_id) or self.attempt is None:
+            self.begin(batch_id)
+        (df.withColumn("attempt", F.lit(self.attempt))
+         .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id")
@@ -52,19 +67,22 @@ class BatchStore:
         """Make every table written for ``batch_id`` visible."""
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
         self.write_table(COMMITS, batch_id, marker)
+        self.attempt = None
 
     def write_batch(self, batch_id: int, tables: Mapping[str, DataFrame],
                     partition_by: Mapping[str, Sequence[str]] | None = None) -> None:
         """Write all tables of one batch, then commit it."""
         partition_by = partition_by or {}
+        self.begin(batch_id)
         for name, df in tables.items():
             self.write_table(name, batch_id, df, partition_by.get(name, ()))
         self.commit(batch_id)
 
     def committed_batches(self) -> DataFrame:
+        """(batch_id, attempt) of every committed batch."""
         if not self._exists(COMMITS):
-            return self.spark.createDataFrame([], "batch_id bigint")
-        return self.spark.read.parquet(self.path(COMMITS)).select("batch_id").distinct()
+            return self.spark.createDataFrame([], "batch_id bigint, attempt string")
+        return self.spark.read.parquet(self.path(COMMITS)).select("batch_id", "attempt").distinct()
 
     def is_committed(self, batch_id: int) -> bool:
         return self.committed_batches().filter(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
@@ -76,7 +94,13 @@ class BatchStore:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema + ", batch_id bigint")
         rows = self.spark.read.parquet(self.path(name))
-        return rows.join(self.committed_batches(), "batch_id", "left_semi")
+        return rows.join(self.committed_batches(), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+    def read_current(self, name: str) -> DataFrame:
+        """Rows the current attempt wrote to ``name`` (not yet committed)."""
+        rows = self.spark.read.parquet(self.path(name))
+        return (rows.filter((F.col("batch_id") == F.lit(self.batch_id)) & (F.col("attempt") == F.lit(self.attempt)))
+                .drop("attempt", "batch_id"))
 
     def totals(self, name: str, keys: Sequence[str], measures: Sequence[str],
                base: DataFrame | None = None) -> DataFrame:

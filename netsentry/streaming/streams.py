@@ -70,6 +70,7 @@ def starting_offsets_json(offsets: DataFrame, feed_ids: DataFrame, consumer: str
 def _start(messages: DataFrame, store: BatchStore, checkpoint: str, handle, settings: StreamSettings,
            available_now: bool, name: str) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
+        store.begin(batch_id)
         batch.persist()
         try:
             fresh = jobs.fresh_messages(store, batch_id, batch).persist()
