@@ -16,9 +16,13 @@ from netsentry.functions import (
     IDS_CATEGORIES, VDS_CATEGORIES, WAF_COUNTERS, day_start, epoch_seconds, ids_category, join_tags,
     proto_name, vds_category, waf_category,
 )
+from netsentry.functions.categories import IDS_LABELS, WAF_LABELS
 from netsentry.operators.common import dedup_records, first_non_empty
 from netsentry.operators.flatten import flat_xdr_columns
 from netsentry.schema import IDS_TOPIC, VDS_TOPIC, WAF_TOPIC
+from netsentry.sources.feed_sql import (
+    case_map, epoch_seconds_sql, jdouble, jlong, jstr, nullif_empty, proto_name_sql, quote_list, record_ctes,
+)
 
 POSITION = ["kafka_partition", "kafka_offset", "line_no"]
 RECORD_ID = ["topic", *POSITION]
@@ -328,3 +332,137 @@ def merge_day_counts(state: DataFrame, *new_rows: DataFrame) -> DataFrame:
     for rows in new_rows:
         merged = merged.unionByName(rows.select("day", "job", "category", "alerts"))
     return merged.groupBy("day", "job", "category").agg(F.sum("alerts").alias("alerts"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+def _ids_cte(p: str = "") -> str:
+    return f"""{record_ctes('alert_feed', [IDS_TOPIC], p)},
+{p}ids AS (
+  SELECT kafka_partition, kafka_offset, line_no,
+         {epoch_seconds_sql(jlong('Time'))} AS time, {proto_name_sql(jlong('Proto'))} AS proto,
+         {case_map(jstr('Threat_class'), IDS_LABELS)} AS threat_class,
+         {nullif_empty(jstr('Src_ip'))} AS src_ip, {nullif_empty(jstr('Dest_ip'))} AS dest_ip,
+         {jlong('Src_port')} AS src_port, {jlong('Dest_port')} AS dest_port,
+         {nullif_empty(jstr('Attack_type'))} AS attack_type, {nullif_empty(jstr('Engine'))} AS engine,
+         {nullif_empty(jstr('Details'))} AS details, {nullif_empty(jstr('Severity'))} AS severity,
+         {nullif_empty(jstr('Src_ip_info.Country'))} AS src_country,
+         {nullif_empty(jstr('Src_ip_info.Province'))} AS src_province,
+         {jdouble('Src_ip_info.Lng')} AS src_longitude, {jdouble('Src_ip_info.Lat')} AS src_latitude,
+         {nullif_empty(jstr('Dest_ip_info.Country'))} AS dest_country,
+         {nullif_empty(jstr('Dest_ip_info.Province'))} AS dest_province,
+         {jdouble('Dest_ip_info.Lng')} AS dest_longitude, {jdouble('Dest_ip_info.Lat')} AS dest_latitude
+  FROM {p}recs
+  WHERE {jlong('Time')} IS NOT NULL AND {jlong('Proto')} IS NOT NULL AND {jstr('Threat_class')} IS NOT NULL)"""
+
+
+def _tagged_cte(topic: str, p: str = "") -> str:
+    kind = ALERT_TYPE[topic]
+    task_routes = quote_list(TASK_ROUTES[kind])
+    return f"""{record_ctes('alert_feed', [topic], p)},
+{p}tag0 AS (
+  SELECT *, coalesce({nullif_empty(jstr('Offline_Tag'))}, 'online') AS tag FROM {p}recs
+  WHERE json_type(j, '$.Alert') = 'OBJECT'),
+{p}tagged AS (
+  SELECT *, CASE WHEN tag IN ('offline', 'rule') THEN tag ELSE 'online' END AS route FROM {p}tag0),
+{p}routed AS (
+  SELECT *, CASE WHEN route IN ({task_routes}) THEN coalesce({nullif_empty(jstr('Task_Id'))}, '0') END AS task_id
+  FROM {p}tagged)"""
+
+
+_CONTEXT_SQL = f"""{epoch_seconds_sql(jlong('Time'))} AS time, {proto_name_sql(jlong('Conn.Proto'))} AS proto,
+         {nullif_empty(jstr('Conn.Sip'))} AS src_ip, {nullif_empty(jstr('Conn.Dip'))} AS dest_ip,
+         {jlong('Conn.Sport')} AS src_port, {jlong('Conn.Dport')} AS dest_port,
+         {nullif_empty(jstr('Conn.SipInfo.Country'))} AS src_country,
+         {nullif_empty(jstr('Conn.SipInfo.Province'))} AS src_province,
+         {jdouble('Conn.SipInfo.Lat')} AS src_latitude, {jdouble('Conn.SipInfo.Lng')} AS src_longitude,
+         {nullif_empty(jstr('Conn.DipInfo.Country'))} AS dest_country,
+         {nullif_empty(jstr('Conn.DipInfo.Province'))} AS dest_province,
+         {jdouble('Conn.DipInfo.Lat')} AS dest_latitude, {jdouble('Conn.DipInfo.Lng')} AS dest_longitude"""
+
+
+def _first_non_empty_sql(*paths: str) -> str:
+    return "coalesce(" + ", ".join(nullif_empty(jstr(x)) for x in paths) + ")"
+
+
+def _vds_cte(p: str = "") -> str:
+    alert_fields = ["Threatname", "Local_threatname", "Local_vtype", "Local_platfrom", "Local_vname", "Local_extent",
+                    "Local_enginetype", "Local_logtype", "Local_engineip"]
+    fields = ", ".join(f"{nullif_empty(jstr('Alert.' + f))} AS {f.lower()}" for f in alert_fields)
+    return f"""{_tagged_cte(VDS_TOPIC, p)},
+{p}vds AS (
+  SELECT kafka_partition, kafka_offset, line_no, route, {_CONTEXT_SQL},
+         {nullif_empty(jstr('Http.Url'))} AS http_url, {_first_non_empty_sql('Alert.app_file', 'App.File')} AS app_file,
+         {fields},
+         {_first_non_empty_sql('Alert.Local_subfile', 'Alert.Subfile')} AS local_subfile,
+         {_first_non_empty_sql('Alert.log_time', 'Alert.Local_time')} AS log_time, task_id
+  FROM {p}routed)"""
+
+
+def _waf_cte(p: str = "") -> str:
+    alert_fields = ["Severity", "Hostname", "Rev", "Uri", "Maturity", "Version", "Msg", "Client", "Ref", "Unique_id",
+                    "Accuracy"]
+    fields = ", ".join(f"{nullif_empty(jstr('Alert.' + f))} AS {f.lower()}" for f in alert_fields)
+    rule = ", ".join(f"{nullif_empty(jstr('Alert.Rule.' + f))} AS rule_{f.lower()}"
+                     for f in ("Data", "Line", "Ver", "Id", "File"))
+    return f"""{_tagged_cte(WAF_TOPIC, p)},
+{p}waf AS (
+  SELECT kafka_partition, kafka_offset, line_no, route, {_CONTEXT_SQL},
+         {case_map(jstr('Alert.Attack'), WAF_LABELS)} AS attack,
+         coalesce(array_to_string(json_extract_string(j, '$.Alert.Tags[*]'), '_'), '') AS tags,
+         {fields}, {rule},
+         {nullif_empty(jstr('Http.Request'))} AS request, {nullif_empty(jstr('Http.Response'))} AS response, task_id
+  FROM {p}routed)"""
+
+
+def _counts_sql(source: str, column: str, categories: list[str], where: str = "TRUE") -> str:
+    counters = ", ".join(f"count_if({column} = '{c}') AS {c}" for c in categories)
+    return f"SELECT time - (time % 86400) AS day, {counters} FROM {source} WHERE {where} GROUP BY 1"
+
+
+IDS_ALERTS_SQL = f"WITH {_ids_cte()}\nSELECT {', '.join(IDS_COLUMNS)} FROM ids"
+VDS_ALERTS_SQL = f"WITH {_vds_cte()}\nSELECT {', '.join(VDS_COLUMNS)} FROM vds"
+WAF_ALERTS_SQL = f"WITH {_waf_cte()}\nSELECT {', '.join(WAF_COLUMNS)} FROM waf"
+
+RUN_TAG_SQL = f"""WITH {_tagged_cte(VDS_TOPIC, 'v_')}, {_tagged_cte(WAF_TOPIC, 'w_')}
+SELECT topic, kafka_partition, kafka_offset, line_no, tag, route, task_id FROM v_routed
+UNION ALL SELECT topic, kafka_partition, kafka_offset, line_no, tag, route, task_id FROM w_routed"""
+
+
+def _route_case(i: int) -> str:
+    whens = " ".join(
+        f"WHEN topic = '{VDS_TOPIC if kind == 'VDS' else WAF_TOPIC}' AND route = '{route}' THEN "
+        + (str(target[i]).upper() if isinstance(target[i], bool) else f"'{target[i]}'")
+        for (kind, route), target in ROUTES.items())
+    return f"(CASE {whens} END)"
+
+
+ROUTE_ALERTS_SQL = f"""WITH tags AS ({RUN_TAG_SQL})
+SELECT topic, kafka_partition, kafka_offset, line_no, {_route_case(0)} AS alert_table,
+       {_route_case(1)} AS evidence_table, {_route_case(2)} AS counted, task_id IS NOT NULL AS has_task_id FROM tags"""
+
+IDS_DAILY_COUNTS_SQL = f"WITH {_ids_cte()}\n{_counts_sql('ids', 'threat_class', IDS_CATEGORIES)}"
+VDS_DAILY_COUNTS_SQL = f"""WITH {_vds_cte()},
+vc AS (SELECT *, CASE WHEN lower(local_vtype) IN ({quote_list(VDS_CATEGORIES)}) THEN lower(local_vtype)
+                      ELSE 'other' END AS category FROM vds)
+{_counts_sql('vc', 'category', VDS_CATEGORIES, "route IN ('online', 'rule') AND time IS NOT NULL")}"""
+_ONLINE_TIMED = "route = 'online' AND time IS NOT NULL"
+WAF_DAILY_COUNTS_SQL = f"WITH {_waf_cte()}\n{_counts_sql('waf', 'attack', WAF_COUNTERS, _ONLINE_TIMED)}"
+
+
+def _unpivot_counts(source: str, job: str, categories: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT day, '{job}' AS job, '{c}' AS category, {c} AS alerts FROM {source} WHERE {c} <> 0" for c in categories)
+
+
+MERGE_DAY_COUNTS_SQL = f"""WITH {_ids_cte('i_')}, {_vds_cte('v_')}, {_waf_cte('w_')},
+ic AS ({_counts_sql('i_ids', 'threat_class', IDS_CATEGORIES)}),
+vc0 AS (SELECT *, CASE WHEN lower(local_vtype) IN ({quote_list(VDS_CATEGORIES)}) THEN lower(local_vtype)
+                       ELSE 'other' END AS category FROM v_vds),
+vc AS ({_counts_sql('vc0', 'category', VDS_CATEGORIES, "route IN ('online', 'rule') AND time IS NOT NULL")}),
+wc AS ({_counts_sql('w_waf', 'attack', WAF_COUNTERS, "route = 'online' AND time IS NOT NULL")}),
+u AS (SELECT day, job, category, alerts FROM day_count_state
+      UNION ALL {_unpivot_counts('ic', 'ids', IDS_CATEGORIES)}
+      UNION ALL {_unpivot_counts('vc', 'vds', VDS_CATEGORIES)}
+      UNION ALL {_unpivot_counts('wc', 'waf', WAF_COUNTERS)})
+SELECT day, job, category, CAST(SUM(alerts) AS BIGINT) AS alerts FROM u GROUP BY 1, 2, 3"""

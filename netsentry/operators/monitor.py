@@ -146,3 +146,66 @@ def time_parts(write_log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 __all__ = ["sink_progress", "stalled_jobs", "silent_periods", "consumer_lag", "resume_from_offsets",
            "time_parts", "latest_commits", "job_messages", "XDR_TOPICS", "ALERT_TOPICS", "SCAN_TOPIC"]
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+def _epoch_sql(ts: str) -> str:
+    return f"CAST(floor(epoch({ts})) AS BIGINT)"
+
+
+SINK_PROGRESS_SQL = f"""WITH b AS (
+  SELECT job, target, batch_time, MAX(rows_written) AS rows_written, MAX(max_row_id) AS max_row_id
+  FROM write_log GROUP BY 1, 2, 3),
+m AS (SELECT *, {_epoch_sql('batch_time')} - {_epoch_sql('batch_time')} % 60 AS minute FROM b)
+SELECT job, minute, COUNT(*) AS batches, CAST(SUM(rows_written) AS BIGINT) AS rows_written,
+       coalesce(MAX(max_row_id), 0) AS high_water
+FROM m GROUP BY 1, 2"""
+
+_TOPIC_JOBS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS topic, '{j}' AS job" for t, js in TOPIC_JOBS.items() for j in js)
+
+STALLED_JOBS_SQL = f"""WITH msgs AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival FROM xdr_feed
+  UNION SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival FROM alert_feed),
+tj AS ({_TOPIC_JOBS_SQL}),
+jm AS (SELECT tj.job, {_epoch_sql('arrival')} - {_epoch_sql('arrival')} % 60 AS minute, COUNT(*) AS messages
+       FROM msgs JOIN tj USING (topic) GROUP BY 1, 2),
+w AS (SELECT DISTINCT job, {_epoch_sql('batch_time')} - {_epoch_sql('batch_time')} % 60 AS minute
+      FROM write_log WHERE rows_written > 0)
+SELECT job, minute, messages FROM jm
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.job = jm.job AND (w.minute = jm.minute OR w.minute = jm.minute + 60))"""
+
+SILENT_PERIODS_SQL = f"""WITH w AS (
+  SELECT DISTINCT job, {_epoch_sql('batch_time')} - {_epoch_sql('batch_time')} % 60 AS minute FROM write_log
+  WHERE rows_written > 0 AND {_epoch_sql('batch_time')} < 1778025600),
+n AS (SELECT job, minute, coalesce(lead(minute) OVER (PARTITION BY job ORDER BY minute), 1778025600) AS nxt FROM w),
+jobs AS (SELECT * FROM (VALUES {', '.join(f"('{j}')" for j in JOBS)}) v(job))
+SELECT job, minute AS from_minute, nxt AS to_minute FROM n WHERE nxt - minute >= 3600 AND job IN (SELECT job FROM jobs)
+UNION ALL
+SELECT job, CAST(NULL AS BIGINT), CAST(1778025600 AS BIGINT) FROM jobs WHERE job NOT IN (SELECT job FROM w)"""
+
+_LATEST_COMMITS_SQL = """commits AS (
+  SELECT consumer, topic, kafka_partition,
+         arg_max(committed_offset, committed_at::VARCHAR || lpad(committed_offset::VARCHAR, 20, '0')) AS committed_offset
+  FROM (SELECT DISTINCT * FROM topic_offsets) GROUP BY 1, 2, 3),
+ids AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM xdr_feed
+        UNION SELECT DISTINCT topic, kafka_partition, kafka_offset FROM alert_feed),
+ranges AS (SELECT topic, kafka_partition, MIN(kafka_offset) AS oldest_offset, MAX(kafka_offset) AS newest_offset
+           FROM ids GROUP BY 1, 2)"""
+
+CONSUMER_LAG_SQL = f"""WITH {_LATEST_COMMITS_SQL}
+SELECT c.consumer, c.topic, c.kafka_partition, c.committed_offset, r.oldest_offset, r.newest_offset,
+       (r.oldest_offset <= c.committed_offset AND c.committed_offset <= r.newest_offset + 1) AS in_range,
+       (SELECT COUNT(*) FROM ids i WHERE i.topic = c.topic AND i.kafka_partition = c.kafka_partition
+          AND i.kafka_offset >= c.committed_offset) AS pending
+FROM commits c LEFT JOIN ranges r USING (topic, kafka_partition)"""
+
+RESUME_FROM_OFFSETS_SQL = f"""WITH {_LATEST_COMMITS_SQL},
+starts AS (SELECT c.consumer, c.topic, c.kafka_partition, c.committed_offset AS start
+           FROM commits c JOIN ranges r USING (topic, kafka_partition)
+           WHERE c.committed_offset BETWEEN r.oldest_offset AND r.newest_offset)
+SELECT s.consumer, s.topic, s.kafka_partition, i.kafka_offset
+FROM starts s JOIN ids i ON i.topic = s.topic AND i.kafka_partition = s.kafka_partition AND i.kafka_offset >= s.start"""
+
+TIME_PARTS_SQL = f"""SELECT log_id, {_epoch_sql('batch_time')} AS epoch, strftime(batch_time, '%Y%m%d%H') AS hour_label,
+       strftime(batch_time, '%M') AS minute_label FROM write_log"""

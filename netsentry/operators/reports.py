@@ -124,3 +124,74 @@ def alert_scan_correlation(ids: DataFrame, scans: DataFrame, window: int = 3600)
             .filter(F.abs(F.col("bucket") - F.col("time")) <= F.lit(window))
             .select("kafka_partition", "kafka_offset", "line_no", "src_ip", "time", "threat_class",
                     "conntype", "port_class", "bucket", "hits"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+def _alert_ctes() -> str:
+    from netsentry.operators.alerts import _ids_cte, _vds_cte, _waf_cte
+
+    return f"{_ids_cte('i_')}, {_vds_cte('v_')}, {_waf_cte('w_')}"
+
+
+def _sql_inputs() -> str:
+    from netsentry.operators.scans import scan_ctes
+    from netsentry.operators.traffic import detail_ctes
+
+    return f"WITH {_alert_ctes()}, {scan_ctes('s_')}, {detail_ctes('t_')}"
+
+
+DAILY_SECURITY_SUMMARY_SQL = f"""{_sql_inputs()},
+u AS (
+  SELECT time - time % 86400 AS day, 'ids' AS kind, 1 AS n FROM i_ids WHERE time IS NOT NULL
+  UNION ALL SELECT time - time % 86400, 'vds', 1 FROM v_vds WHERE time IS NOT NULL
+  UNION ALL SELECT time - time % 86400, 'waf', 1 FROM w_waf WHERE time IS NOT NULL
+  UNION ALL SELECT bucket - bucket % 86400, 'scan', 1 FROM s_a
+  UNION ALL SELECT minute - minute % 86400, 'bytes', bytes FROM t_detail),
+g AS (
+  SELECT day, CAST(coalesce(SUM(n) FILTER (WHERE kind = 'ids'), 0) AS BIGINT) AS ids_alerts,
+         CAST(coalesce(SUM(n) FILTER (WHERE kind = 'vds'), 0) AS BIGINT) AS vds_alerts,
+         CAST(coalesce(SUM(n) FILTER (WHERE kind = 'waf'), 0) AS BIGINT) AS waf_alerts,
+         CAST(coalesce(SUM(n) FILTER (WHERE kind = 'scan'), 0) AS BIGINT) AS scan_alerts,
+         CAST(coalesce(SUM(n) FILTER (WHERE kind = 'bytes'), 0) AS BIGINT) AS traffic_bytes
+  FROM u GROUP BY day)
+SELECT * FROM g WHERE ids_alerts <> 0 OR vds_alerts <> 0 OR waf_alerts <> 0 OR scan_alerts <> 0 OR traffic_bytes <> 0"""
+
+IP_THREAT_PROFILE_SQL = f"""{_sql_inputs()},
+u AS (
+  SELECT sip AS ip, bytes AS bu, 0 AS bd, 0 AS ss, 0 AS st, 0 AS ia, 0 AS va, 0 AS wa FROM t_detail WHERE direction = 'up'
+  UNION ALL SELECT sip, 0, bytes, 0, 0, 0, 0, 0 FROM t_detail WHERE direction = 'down'
+  UNION ALL SELECT host, 0, 0, 1, 0, 0, 0, 0 FROM s_a WHERE scantype = 'source'
+  UNION ALL SELECT host, 0, 0, 0, 1, 0, 0, 0 FROM s_a WHERE scantype = 'direct'
+  UNION ALL SELECT src_ip, 0, 0, 0, 0, 1, 0, 0 FROM i_ids
+  UNION ALL SELECT src_ip, 0, 0, 0, 0, 0, 1, 0 FROM v_vds
+  UNION ALL SELECT src_ip, 0, 0, 0, 0, 0, 0, 1 FROM w_waf),
+g AS (
+  SELECT ip, CAST(SUM(bu) AS BIGINT) AS bytes_up, CAST(SUM(bd) AS BIGINT) AS bytes_down,
+         CAST(SUM(ss) AS BIGINT) AS scans_as_source, CAST(SUM(st) AS BIGINT) AS scans_as_target,
+         CAST(SUM(ia) AS BIGINT) AS ids_alerts, CAST(SUM(va) AS BIGINT) AS vds_alerts, CAST(SUM(wa) AS BIGINT) AS waf_alerts
+  FROM u WHERE ip IS NOT NULL GROUP BY ip)
+SELECT * FROM g WHERE bytes_up <> 0 OR bytes_down <> 0 OR scans_as_source <> 0 OR scans_as_target <> 0
+   OR ids_alerts <> 0 OR vds_alerts <> 0 OR waf_alerts <> 0"""
+
+ALERT_GEO_COUNTS_SQL = f"""WITH {_alert_ctes()},
+u AS (SELECT time, 'ids' AS kind, src_country, src_ip FROM i_ids
+      UNION ALL SELECT time, 'vds', src_country, src_ip FROM v_vds
+      UNION ALL SELECT time, 'waf', src_country, src_ip FROM w_waf)
+SELECT time - time % 86400 AS day, kind, src_country AS country, COUNT(*) AS alerts, COUNT(DISTINCT src_ip) AS sources
+FROM u WHERE time IS NOT NULL GROUP BY 1, 2, 3"""
+
+WAF_RULE_HITS_SQL = f"""WITH {_alert_ctes()}
+SELECT time - time % 86400 AS day, rule_id, attack, COUNT(*) AS alerts, COUNT(DISTINCT src_ip) AS clients,
+       MIN(time) AS first_time, MAX(time) AS last_time
+FROM w_waf WHERE time IS NOT NULL GROUP BY 1, 2, 3"""
+
+VDS_THREAT_SUMMARY_SQL = f"""WITH {_alert_ctes()}
+SELECT threatname, COUNT(*) AS alerts, COUNT(DISTINCT dest_ip) AS hosts, COUNT(DISTINCT app_file) AS files,
+       MIN(time) AS first_time, MAX(time) AS last_time
+FROM v_vds GROUP BY 1"""
+
+ALERT_SCAN_CORRELATION_SQL = f"""{_sql_inputs()}
+SELECT i.kafka_partition, i.kafka_offset, i.line_no, i.src_ip, i.time, i.threat_class, a.conntype, a.port_class,
+       a.bucket, a.hits
+FROM i_ids i JOIN s_a a ON a.host = i.src_ip AND a.scantype = 'source' AND abs(a.bucket - i.time) <= 3600"""

@@ -245,8 +245,10 @@ def _private_sql(ip: str) -> str:
             f"OR ({o[0]} = 192 AND {o[1]} = 168)))")
 
 
-_SCAN_CTE = f"""WITH {record_ctes('xdr_feed', ['xdr'])},
-c0 AS (
+def scan_ctes(p: str = "") -> str:
+    """CTEs ``{p}c`` (candidates), ``{p}k`` (keyed rows) and ``{p}a`` (alerts without ids)."""
+    return f"""{record_ctes('xdr_feed', ['xdr'], p)},
+{p}c0 AS (
   SELECT kafka_partition, kafka_offset, line_no,
          {epoch_seconds_sql(jlong('Time'))} AS t,
          {epoch_seconds_sql(jlong('ConnTime.Start'))} AS start,
@@ -255,24 +257,28 @@ c0 AS (
          coalesce({jflag('Tcp.Handshake12')}, 0) AS hs12, coalesce({jflag('Tcp.Handshake23')}, 0) AS hs23,
          coalesce({jlong('ServSt.FlowUp')}, 0) AS sst_flup, coalesce({jlong('ServSt.FlowDown')}, 0) AS sst_fld,
          coalesce({jlong('ServSt.PktUp')}, 0) AS sst_pktup
-  FROM recs),
-c AS (SELECT *, t - (t % 60) + CASE WHEN t % 60 > 30 THEN 30 ELSE 0 END AS bucket,
-             CASE WHEN dport IN (80, 443, 6, 17) THEN 'internal' ELSE 'external' END AS port_class,
+  FROM {p}recs),
+{p}c AS (SELECT *, t - (t % 60) + CASE WHEN t % 60 > 30 THEN 30 ELSE 0 END AS bucket,
+             CASE WHEN dport IN ({', '.join(map(str, INTERNAL_PORTS))}) THEN 'internal' ELSE 'external' END AS port_class,
              (hs12 = 1 AND hs23 = 0) AS half_open,
-             ("end" - start < 1 OR (sst_flup < 200 AND sst_fld < 200) OR sst_pktup < 5) AS probe
-      FROM c0 WHERE t IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL AND {_private_sql('dip')}),
-k AS (
+             ("end" - start < {PROBE_MAX_DURATION} OR (sst_flup < {PROBE_MAX_BYTES} AND sst_fld < {PROBE_MAX_BYTES}) OR sst_pktup < {PROBE_MAX_PACKETS}) AS probe
+      FROM {p}c0 WHERE t IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL AND {_private_sql('dip')}),
+{p}k AS (
   SELECT kafka_partition, kafka_offset, line_no, bucket, 'semiconn' AS conntype, sip AS host,
-         'source' AS scantype, port_class, t, sip, dip, dport FROM c WHERE half_open AND sip IS NOT NULL
+         'source' AS scantype, port_class, t, sip, dip, dport FROM {p}c WHERE half_open AND sip IS NOT NULL
   UNION ALL
   SELECT kafka_partition, kafka_offset, line_no, bucket, 'allconn', sip, 'source', port_class, t, sip, dip, dport
-  FROM c WHERE probe AND sip IS NOT NULL
+  FROM {p}c WHERE probe AND sip IS NOT NULL
   UNION ALL
   SELECT kafka_partition, kafka_offset, line_no, bucket, 'allconn', dip, 'direct', port_class, t, sip, dip, dport
-  FROM c WHERE probe),
-a AS (
-  SELECT bucket, conntype, host, scantype, port_class, COUNT(*) AS hits FROM k GROUP BY ALL
-  HAVING COUNT(*) > CASE WHEN conntype = 'semiconn' THEN 0 WHEN port_class = 'internal' THEN 600 ELSE 150 END)"""
+  FROM {p}c WHERE probe),
+{p}a AS (
+  SELECT bucket, conntype, host, scantype, port_class, COUNT(*) AS hits FROM {p}k GROUP BY ALL
+  HAVING COUNT(*) > CASE WHEN conntype = 'semiconn' THEN 0 WHEN port_class = 'internal' THEN {INTERNAL_THRESHOLD}
+                        ELSE {EXTERNAL_THRESHOLD} END)"""
+
+
+_SCAN_CTE = "WITH " + scan_ctes()
 
 INTERNAL_TARGETS_SQL = f"{_SCAN_CTE}\nSELECT kafka_partition, kafka_offset, line_no, dip FROM c"
 HALF_OPEN_CONNECTIONS_SQL = f"{_SCAN_CTE}\nSELECT kafka_partition, kafka_offset, line_no, sip FROM c WHERE half_open"

@@ -239,17 +239,31 @@ def rollup_reconciliation(flows: DataFrame) -> DataFrame:
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------
-_FLOWS_CTE = f"""WITH {record_ctes('xdr_feed', ['xdr', 'xdrHttp', 'xdrFile'])},
-flows_all AS (
+def flows_ctes(p: str = "") -> str:
+    """CTEs ``{p}projected`` (accepted flows) and ``{p}finished`` (with ``minute``)."""
+    return f"""{record_ctes('xdr_feed', ['xdr', 'xdrHttp', 'xdrFile'], p)},
+{p}flows_all AS (
   SELECT topic, kafka_partition, kafka_offset, line_no, arrival,
          {proto_name_sql(jlong('Conn.Proto'))} AS proto,
          {nullif_empty(jstr('Conn.Sip'))} AS sip, {nullif_empty(jstr('Conn.Dip'))} AS dip,
          {jlong('ConnSt.FlowUp')} AS flowup, {jlong('ConnSt.FlowDown')} AS flowdown,
          {epoch_seconds_sql(jlong('ConnTime.End'))} AS "end"
-  FROM recs),
-projected AS (
-  SELECT * FROM flows_all WHERE flowup IS NOT NULL AND flowdown IS NOT NULL AND "end" IS NOT NULL),
-finished AS (SELECT *, "end" - ("end" % 60) AS minute FROM projected WHERE "end" <> 0)"""
+  FROM {p}recs),
+{p}projected AS (
+  SELECT * FROM {p}flows_all WHERE flowup IS NOT NULL AND flowdown IS NOT NULL AND "end" IS NOT NULL),
+{p}finished AS (SELECT *, "end" - ("end" % 60) AS minute FROM {p}projected WHERE "end" <> 0)"""
+
+
+def detail_ctes(p: str = "") -> str:
+    """Adds ``{p}detail``: the finest-grain rollup."""
+    return f"""{flows_ctes(p)},
+{p}g AS (SELECT minute, sip, proto, CAST(SUM(flowup) AS BIGINT) AS up, CAST(SUM(flowdown) AS BIGINT) AS down,
+             COUNT(*) AS records FROM {p}finished GROUP BY 1, 2, 3),
+{p}detail AS (SELECT minute, sip, proto, 'up' AS direction, up AS bytes, records FROM {p}g
+  UNION ALL SELECT minute, sip, proto, 'down', down, records FROM {p}g)"""
+
+
+_FLOWS_CTE = "WITH " + flows_ctes()
 
 PROJECT_FLOWS_SQL = f"""{_FLOWS_CTE}
 SELECT topic, kafka_partition, kafka_offset, line_no, proto, sip, dip, flowup, flowdown, "end" FROM projected"""
@@ -257,11 +271,21 @@ SELECT topic, kafka_partition, kafka_offset, line_no, proto, sip, dip, flowup, f
 FINISHED_FLOWS_SQL = f"""{_FLOWS_CTE}
 SELECT topic, kafka_partition, kafka_offset, line_no, proto, sip, dip, flowup, flowdown, "end" FROM finished"""
 
-TRAFFIC_DETAIL_SQL = f"""{_FLOWS_CTE},
-g AS (SELECT minute, sip, proto, CAST(SUM(flowup) AS BIGINT) AS up, CAST(SUM(flowdown) AS BIGINT) AS down,
-             COUNT(*) AS records FROM finished GROUP BY 1, 2, 3)
-SELECT minute, sip, proto, 'up' AS direction, up AS bytes, records FROM g
-UNION ALL SELECT minute, sip, proto, 'down', down, records FROM g"""
+TRAFFIC_DETAIL_SQL = f"""WITH {detail_ctes()}
+SELECT minute, sip, proto, direction, bytes, records FROM detail"""
+
+MERGE_TRAFFIC_TOTALS_SQL = f"""WITH {detail_ctes()},
+u AS (SELECT minute, sip, proto, direction, bytes, records FROM traffic_state
+      UNION ALL SELECT minute, sip, proto, direction, bytes, records FROM detail)
+SELECT minute, sip, proto, direction, CAST(SUM(bytes) AS BIGINT) AS bytes, CAST(SUM(records) AS BIGINT) AS records
+FROM u GROUP BY 1, 2, 3, 4"""
+
+ROLLUP_RECONCILIATION_SQL = f"""WITH {detail_ctes()},
+e AS (SELECT CAST(coalesce(SUM(flowup + flowdown), 0) AS BIGINT) AS expected FROM finished),
+t AS (SELECT CAST(coalesce(SUM(bytes), 0) AS BIGINT) AS total FROM detail)
+SELECT r.rollup, t.total AS total_bytes, t.total = e.expected AS ok
+FROM (VALUES ('traffic_by_direction'), ('traffic_by_proto'), ('traffic_by_direction_proto'), ('traffic_by_ip'),
+             ('traffic_by_ip_direction'), ('traffic_by_ip_proto'), ('traffic_detail')) r(rollup), t, e"""
 
 
 def _rollup_sql(keys: list[str], split: bool) -> str:

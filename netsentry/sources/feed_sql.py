@@ -12,22 +12,33 @@ def quote_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def record_ctes(feed: str, topics, with_arrival: bool = False) -> str:
-    """CTEs ``msgs``, ``lines`` and ``recs`` (record lines, trimmed text in ``j``)."""
-    return f"""msgs AS (
-  SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival, value FROM {feed}
-  WHERE topic IN ({quote_list(topics)})),
-lines AS (
+def line_ctes(feed: str, topics, p: str = "") -> str:
+    """CTEs ``{p}msgs`` (distinct messages) and ``{p}lines`` (numbered lines)."""
+    where = f"WHERE topic IN ({quote_list(topics)})" if topics is not None else ""
+    return f"""{p}msgs AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival, value FROM {feed} {where}),
+{p}lines AS (
   SELECT m.topic, m.kafka_partition, m.kafka_offset, m.arrival, CAST(s.i AS INTEGER) AS line_no,
          string_split(m.value, chr(10))[s.i] AS line
-  FROM msgs m, LATERAL (SELECT unnest(range(1, len(string_split(m.value, chr(10))) + 1)) AS i) s),
-trimmed AS (
-  SELECT *, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM lines),
-recs AS (
-  SELECT topic, kafka_partition, kafka_offset, arrival, line_no, line, t AS j FROM trimmed
+  FROM {p}msgs m, LATERAL (SELECT unnest(range(1, len(string_split(m.value, chr(10))) + 1)) AS i) s)"""
+
+
+def record_ctes(feed: str, topics=None, p: str = "") -> str:
+    """CTEs ``{p}msgs``, ``{p}lines`` and ``{p}recs`` (record lines, trimmed text in ``j``)."""
+    return f"""{line_ctes(feed, topics, p)},
+{p}trimmed AS (
+  SELECT *, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM {p}lines),
+{p}recs AS (
+  SELECT topic, kafka_partition, kafka_offset, arrival, line_no, line, t AS j FROM {p}trimmed
   WHERE json_valid(t) AND json_type(t) = 'OBJECT' AND len(json_keys(t)) > 0)"""
 
 
+def case_map(expr: str, mapping: dict, default: str = "other") -> str:
+    """CASE expression mapping exact values of ``expr``."""
+    whens = " ".join(f"WHEN {quote_list([k])} THEN {quote_list([v])}" for k, v in mapping.items())
+    return f"(CASE {expr} {whens} ELSE {quote_list([default])} END)"
+
+
 def jlong(path: str) -> str:
     """Integer field of ``j`` (non-integer values read as NULL)."""
     return (f"(CASE WHEN json_type(j, '$.{path}') IN ('BIGINT', 'UBIGINT') "
@@ -65,3 +76,21 @@ def nullif_empty(expr: str) -> str:
 
 def proto_name_sql(expr: str) -> str:
     return f"(CASE WHEN {expr} = 6 THEN 'tcp' ELSE 'udp' END)"
+
+
+# --- reference SQL of the source queries ----------------------------------------
+
+_MESSAGE_SELECT = "topic, kafka_partition, kafka_offset, arrival, value"
+
+READ_XDR_TOPICS_SQL = (f"SELECT DISTINCT {_MESSAGE_SELECT} FROM xdr_feed "
+                       f"WHERE topic IN ('xdr', 'xdrHttp', 'xdrFile')")
+
+READ_ALERT_TOPIC_SQL = f"SELECT DISTINCT {_MESSAGE_SELECT} FROM alert_feed WHERE topic = 'ids-alert'"
+
+SPLIT_LINES_SQL = f"""WITH {line_ctes('xdr_feed', None, 'x_')}, {line_ctes('alert_feed', None, 'a_')}
+SELECT topic, kafka_partition, kafka_offset, line_no, line FROM x_lines
+UNION ALL SELECT topic, kafka_partition, kafka_offset, line_no, line FROM a_lines"""
+
+DECODE_JSON_SQL = f"""WITH {record_ctes('xdr_feed', None, 'x_')}, {record_ctes('alert_feed', None, 'a_')}
+SELECT topic, kafka_partition, kafka_offset, line_no, j AS record FROM x_recs
+UNION ALL SELECT topic, kafka_partition, kafka_offset, line_no, j AS record FROM a_recs"""
