@@ -85,7 +85,7 @@ class BatchStore:
         return self.spark.read.parquet(self.path(COMMITS)).select("batch_id", "attempt").distinct()
 
     def is_committed(self, batch_id: int) -> bool:
-        return self.committed_batches().filter(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
+        return not self.committed_batches().filter(F.col("batch_id") == int(batch_id)).isEmpty()
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Committed rows of table ``name`` (with their ``batch_id``)."""

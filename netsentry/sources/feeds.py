@@ -59,7 +59,7 @@ def read_alert_topic(feed: DataFrame, topic: str, start_offsets: Mapping[int, in
     if start_offsets is None:
         return msgs
     if not start_offsets:
-        return msgs.limit(0)
+        return msgs.filter(F.lit(False))
     cond = None
     for partition, offset in sorted(start_offsets.items()):
         term = (F.col("kafka_partition") == F.lit(int(partition))) & (F.col("kafka_offset") >= F.lit(int(offset)))
