@@ -466,3 +466,10 @@ u AS (SELECT day, job, category, alerts FROM day_count_state
       UNION ALL {_unpivot_counts('vc', 'vds', VDS_CATEGORIES)}
       UNION ALL {_unpivot_counts('wc', 'waf', WAF_COUNTERS)})
 SELECT day, job, category, CAST(SUM(alerts) AS BIGINT) AS alerts FROM u GROUP BY 1, 2, 3"""
+
+IDS_ALERT_STREAM_SQL = (f"WITH {_ids_cte()}\nSELECT kafka_partition, kafka_offset, line_no, time, proto, threat_class, "
+                        f"src_ip, dest_ip FROM ids")
+VDS_ALERT_STREAM_SQL = (f"WITH {_vds_cte()}\nSELECT kafka_partition, kafka_offset, line_no, route, time, local_vtype, "
+                        f"task_id FROM vds")
+WAF_ALERT_STREAM_SQL = (f"WITH {_waf_cte()}\nSELECT kafka_partition, kafka_offset, line_no, route, time, attack, "
+                        f"task_id FROM waf")

@@ -15,6 +15,7 @@ from netsentry.operators.monitor import TOPIC_JOBS
 from netsentry.operators.scans import scan_reject_reason
 from netsentry.operators.traffic import traffic_reject_reason
 from netsentry.schema import ids_schema, xdr_schema
+from netsentry.sources.feed_sql import jlong, jstr, line_ctes
 from netsentry.sources.records import is_blank, is_record
 
 # JSON fields the reject rules look at, for one narrow parse per line.
@@ -58,3 +59,35 @@ def reject_bad_lines(lines: DataFrame, jobs_wanted=None) -> DataFrame:
     return (staged.select("job", "topic", "kafka_partition", "kafka_offset", "line_no",
                           F.col("line").alias("raw"), reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+def _reason_sql() -> str:
+    traffic = (f"CASE WHEN {jlong('ConnSt.FlowUp')} IS NULL THEN 'missing ConnSt.FlowUp' "
+               f"WHEN {jlong('ConnSt.FlowDown')} IS NULL THEN 'missing ConnSt.FlowDown' "
+               f"WHEN {jlong('ConnTime.End')} IS NULL THEN 'missing ConnTime.End' END")
+    portscan = (f"CASE WHEN {jlong('Time')} IS NULL THEN 'missing Time' "
+                f"WHEN {jlong('ConnTime.Start')} IS NULL THEN 'missing ConnTime.Start' "
+                f"WHEN {jlong('ConnTime.End')} IS NULL THEN 'missing ConnTime.End' END")
+    ids = (f"CASE WHEN {jlong('Time')} IS NULL THEN 'missing Time' WHEN {jlong('Proto')} IS NULL THEN 'missing Proto' "
+           f"WHEN {jstr('Threat_class')} IS NULL THEN 'missing Threat_class' END")
+    alert = "CASE WHEN json_type(j, '$.Alert') IS DISTINCT FROM 'OBJECT' THEN 'missing Alert' END"
+    return (f"CASE job WHEN 'traffic' THEN {traffic} WHEN 'portscan' THEN {portscan} WHEN 'ids' THEN {ids} "
+            f"ELSE {alert} END")
+
+
+_TOPIC_JOBS_ROWS = " UNION ALL ".join(f"SELECT '{t}' AS topic, '{j}' AS job" for t, js in TOPIC_JOBS.items() for j in js)
+
+REJECT_BAD_LINES_SQL = f"""WITH {line_ctes('xdr_feed', None, 'x_')}, {line_ctes('alert_feed', None, 'a_')},
+lines AS (SELECT topic, kafka_partition, kafka_offset, line_no, line FROM x_lines
+          UNION ALL SELECT topic, kafka_partition, kafka_offset, line_no, line FROM a_lines),
+t AS (SELECT *, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS tt FROM lines),
+v AS (SELECT *, CASE WHEN json_valid(tt) THEN tt ELSE 'null' END AS j FROM t WHERE tt <> ''),
+r AS (SELECT *, coalesce(json_type(j) = 'OBJECT' AND len(json_keys(j)) > 0, FALSE) AS is_record FROM v),
+jr AS (SELECT r.*, tj.job FROM r JOIN ({_TOPIC_JOBS_ROWS}) tj USING (topic)),
+bad AS (SELECT job, topic, kafka_partition, kafka_offset, line_no, line AS raw,
+               'not a JSON object with keys' AS reason FROM jr WHERE NOT is_record),
+rejected AS (SELECT job, topic, kafka_partition, kafka_offset, line_no, line AS raw, {_reason_sql()} AS reason
+             FROM jr WHERE is_record)
+SELECT * FROM bad UNION ALL SELECT * FROM rejected WHERE reason IS NOT NULL"""

@@ -264,16 +264,15 @@ def flatten_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_any(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field of every decoded record of both feeds, one column per leaf path."""
-    xdr = src.parse_records(src.messages(xdr_feed(spark, folder), XDR_TOPICS), xdr_schema())
-    alerts = src.parse_records(src.messages(alert_feed(spark, folder), [VDS_TOPIC, WAF_TOPIC]),
-                               xdr_schema(with_alert=True))
-    ids = src.parse_records(src.messages(alert_feed(spark, folder), [IDS_TOPIC]), ids_schema())
-    parts = [fl.flatten_any(df.filter(src.is_record(F.col("line"))), "rec", keep=RECORD_ID) for df in (xdr, alerts, ids)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return dedup_records(out)
+    """Every field of every decoded record of both feeds, one column per leaf path.
+
+    The schema is inferred from the records themselves, so fields outside the
+    catalogue are covered too.
+    """
+    records = src.decode_json(_all_lines(spark, folder)).select(*RECORD_ID, "record")
+    schema = src.infer_record_schema(records, scratch_path(spark, "record-text"))
+    parsed = records.select(*RECORD_ID, F.from_json(F.col("record"), schema).alias("rec"))
+    return fl.flatten_any(parsed, "rec", keep=RECORD_ID)
 
 
 def flatten_xdr(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,3 +69,15 @@ def parse_records(msgs: DataFrame, schema: T.StructType) -> DataFrame:
         ),
     )
     return msgs.select(*keep, F.inline(items))
+
+
+def infer_record_schema(records: DataFrame, folder: str) -> T.StructType:
+    """The merged schema of every record, inferred by Spark's JSON reader.
+
+    The record texts are written once to ``folder`` (a new path in a shared
+    location) and read back with schema inference, which runs distributed:
+    each task infers the schema of its records and the partial schemas are
+    merged.  Fields whose type differs between records become strings.
+    """
+    records.select("record").write.text(folder)
+    return records.sparkSession.read.json(folder).schema
