@@ -48,8 +48,12 @@ def scan_reject_reason(rec):
             .when(rec["ConnTime"]["End"].isNull(), F.lit("missing ConnTime.End")))
 
 
-def scan_candidates(records: DataFrame) -> DataFrame:
-    """Accepted records with a private IPv4 destination, with the fields the detectors use."""
+def scan_candidates(records: DataFrame, extra=()) -> DataFrame:
+    """Accepted records with a private IPv4 destination, with the fields the detectors use.
+
+    ``extra`` columns (expressions over ``rec``) are carried along, so a job
+    can keep the flat record of each candidate from the same parse.
+    """
     rec = F.col("rec")
     sst = rec["ServSt"]
     cands = records.filter(scan_reject_reason(rec).isNull()).select(
@@ -65,10 +69,16 @@ def scan_candidates(records: DataFrame) -> DataFrame:
         F.coalesce(sst["FlowUp"], F.lit(0)).alias("sst_flup"),
         F.coalesce(sst["FlowDown"], F.lit(0)).alias("sst_fld"),
         F.coalesce(sst["PktUp"], F.lit(0)).alias("sst_pktup"),
+        *extra,
     ).filter(is_private_ipv4(F.col("dip")))
     return dedup_records(cands)
 
 
+def is_keyed():
+    """True for candidates that feed at least one detector."""
+    return (_half_open() & F.col("sip").isNotNull()) | _probe_like()
+
+
 def _half_open():
     return (F.col("hs12") == 1) & (F.col("hs23") == 0)
 

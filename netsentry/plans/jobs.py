@@ -23,7 +23,7 @@ from netsentry.operators import traffic as tr
 from netsentry.operators.common import dedup_records
 from netsentry.operators.flatten import flat_xdr_columns
 from netsentry.schema import (
-    IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_schema,
+    IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_fields, xdr_schema,
 )
 from netsentry.sinks.store import BatchStore
 from netsentry.sources import parse_records, split_lines
@@ -69,24 +69,27 @@ def scan_batch(store: BatchStore, batch_id: int, msgs: DataFrame, internal_thres
     """Key the batch's records, then re-decide every bucket the batch touched.
 
     Keyed rows (narrow) and the flat records behind them are stored per hour of
-    their bucket.  Alerts and evidence of a touched bucket are recomputed from
-    all of its stored rows, so a burst split over batches still alerts, late
-    records join their bucket, and the newest version of a bucket replaces
-    older ones.  Only keyed records are parsed with the full schema.
+    their bucket; both come from one parse of the batch.  Alerts and evidence
+    of a touched bucket are recomputed from all of its stored rows, so a burst
+    split over batches still alerts, late records join their bucket, and the
+    newest version of a bucket replaces older ones.
     """
     pos = ["kafka_partition", "kafka_offset", "line_no"]
     msgs = msgs.filter(F.col("topic") == SCAN_TOPIC)
-    records = parse_records(msgs, xdr_schema(fields=sc.SCAN_FIELDS))
-    rows = sc.scan_key_rows(sc.scan_candidates(records)).withColumn("hour", F.col("bucket") - F.col("bucket") % 3600)
+    # One parse with the full schema serves both the keys and the flat evidence rows.
+    records = parse_records(msgs, xdr_schema())
+    names = [name for _, _, name, _ in xdr_fields()]
+    carried = [c.alias("flat_" + n) for c, n in zip(flat_xdr_columns(F.col("rec")), names)]
+    cands = sc.scan_candidates(records, extra=carried).withColumn(
+        "hour", sc.scan_bucket(F.col("t")) - sc.scan_bucket(F.col("t")) % 3600)
     store.write_table(QUARANTINE, batch_id, _quarantine(msgs, "portscan"), ["job"])
+    flat = cands.filter(sc.is_keyed()).select(*pos, "hour", *[F.col("flat_" + n).alias(n) for n in names])
+    store.write_table("scan_flat", batch_id, flat, ["hour"])
+    rows = sc.scan_key_rows(cands.drop(*["flat_" + n for n in names]))
+    rows = rows.withColumn("hour", F.col("bucket") - F.col("bucket") % 3600)
     store.write_table("scan_key_rows", batch_id, rows, ["hour"])
     mine = store.read_current("scan_key_rows")
 
-    keyed = mine.select(*pos, "hour").distinct()
-    full = parse_records(msgs, xdr_schema())
-    flat = dedup_records(full.select(*pos, *flat_xdr_columns(F.col("rec"))))
-    store.write_table("scan_flat", batch_id, flat.join(keyed, pos, "inner"), ["hour"])
-
     touched = mine.select("hour", "bucket").distinct()
     store.write_table("scan_touched", batch_id, touched)
     hours = [r["hour"] for r in touched.select("hour").distinct().collect()]

@@ -18,12 +18,14 @@ batch twice never double counts.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
@@ -45,23 +47,53 @@ class BatchStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _exists(self, name: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _exists(self, name: str) -> bool:
+        fs, hpath = self._fs_path(self.path(name))
         return fs.exists(hpath)
 
+    def _schema_path(self, name: str) -> str:
+        return os.path.join(self.root, "_schemas", f"{name}.json")
+
+    def _save_schema(self, name: str, schema: T.StructType) -> None:
+        """Keep the table's schema beside it, so a table whose batches were all empty still reads."""
+        fs, hpath = self._fs_path(self._schema_path(name))
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(schema.json(), "utf-8"))
+        finally:
+            out.close()
+
+    def _load(self, name: str) -> DataFrame:
+        fs, hpath = self._fs_path(self._schema_path(name))
+        reader = self.spark.read
+        if fs.exists(hpath):
+            stream = fs.open(hpath)
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            reader = reader.schema(T.StructType.fromJson(json.loads(text)))
+        return reader.parquet(self.path(name))
+
     def write_table(self, name: str, batch_id: int, df: DataFrame,
                     partition_by: Sequence[str] = ()) -> None:
         """Overwrite this batch's partitions of table ``name`` (not yet visible)."""
         if self.batch_id != int(batch_id) or self.attempt is None:
             self.begin(batch_id)
-        (df.withColumn("attempt", F.lit(self.attempt))
-         .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite")
+        rows = (df.withColumn("attempt", F.lit(self.attempt))
+                .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
+        data_cols = [c for c in rows.columns if c not in (*partition_by, "batch_id")]
+        rows = rows.select(*data_cols, *partition_by, "batch_id")
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id")
          .parquet(self.path(name)))
+        self._save_schema(name, rows.schema)
 
     def commit(self, batch_id: int) -> None:
         """Make every table written for ``batch_id`` visible."""
@@ -82,7 +114,7 @@ class BatchStore:
         """(batch_id, attempt) of every committed batch."""
         if not self._exists(COMMITS):
             return self.spark.createDataFrame([], "batch_id bigint, attempt string")
-        return self.spark.read.parquet(self.path(COMMITS)).select("batch_id", "attempt").distinct()
+        return self._load(COMMITS).select("batch_id", "attempt").distinct()
 
     def is_committed(self, batch_id: int) -> bool:
         return not self.committed_batches().filter(F.col("batch_id") == int(batch_id)).isEmpty()
@@ -93,12 +125,12 @@ class BatchStore:
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema + ", batch_id bigint")
-        rows = self.spark.read.parquet(self.path(name))
+        rows = self._load(name)
         return rows.join(self.committed_batches(), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def read_current(self, name: str) -> DataFrame:
         """Rows the current attempt wrote to ``name`` (not yet committed)."""
-        rows = self.spark.read.parquet(self.path(name))
+        rows = self._load(name)
         return (rows.filter((F.col("batch_id") == F.lit(self.batch_id)) & (F.col("attempt") == F.lit(self.attempt)))
                 .drop("attempt", "batch_id"))
 
