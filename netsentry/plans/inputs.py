@@ -5,12 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netsentry.operators.traffic import TRAFFIC_FIELDS, finished_flows, project_flows
-from netsentry.schema import (
-    ALERT_TOPICS, IDS_TOPIC, SCAN_TOPIC, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_schema,
-)
+from netsentry.schema import IDS_TOPIC, SCAN_TOPIC, XDR_TOPICS, ids_schema, xdr_schema
 from netsentry.sources import messages, parse_records, read_feed, read_table
 
 
@@ -61,7 +58,4 @@ def flows(spark: SparkSession, folder: str, keep_arrival: bool = False) -> DataF
     return finished_flows(project_flows(records, keep_arrival=keep_arrival))
 
 
-__all__ = [
-    "table", "xdr_feed", "alert_feed", "xdr_records", "scan_records", "alert_records", "flows",
-    "ALERT_TOPICS", "VDS_TOPIC", "WAF_TOPIC", "IDS_TOPIC", "F",
-]
+__all__ = ["table", "xdr_feed", "alert_feed", "xdr_records", "scan_records", "alert_records", "flows"]

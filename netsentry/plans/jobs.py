@@ -20,10 +20,9 @@ from netsentry.operators import alerts as al
 from netsentry.operators import rejects as rj
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
-from netsentry.operators.common import dedup_records
 from netsentry.operators.flatten import flat_xdr_columns
 from netsentry.schema import (
-    IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_fields, xdr_schema,
+    IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, XDR_TOPICS, ids_schema, xdr_fields, xdr_schema,
 )
 from netsentry.sinks.store import BatchStore
 from netsentry.sources import parse_records, split_lines

@@ -21,7 +21,7 @@ from netsentry.operators.common import dedup_records
 from netsentry.plans import jobs as jb
 from netsentry.plans.inputs import alert_feed, alert_records, flows, scan_records, table, xdr_feed, xdr_records
 from netsentry.schema import (
-    IDS_TOPIC, MESSAGE_COLUMNS, RECORD_ID, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_schema,
+    IDS_TOPIC, MESSAGE_COLUMNS, RECORD_ID, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, xdr_schema,
 )
 from netsentry.session import checkpoint_root, scratch_path
 

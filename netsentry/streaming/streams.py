@@ -12,6 +12,7 @@ re-decided whenever they receive records.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,8 @@ def _start(messages: DataFrame, store: BatchStore, checkpoint: str, handle, sett
         finally:
             batch.unpersist()
 
-    writer = (messages.writeStream.queryName(name).foreachBatch(run)
+    # A unique name per start: a stopped or failed run never blocks the next one.
+    writer = (messages.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(run)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -81,5 +82,30 @@ def test_starting_offsets_from_commits(spark):
     ids = spark.createDataFrame([("ids-alert", p, o) for p in (0, 1, 2) for o in range(3, 10)],
                                 "topic string, kafka_partition int, kafka_offset bigint")
     got = st.starting_offsets_json(offsets, ids, "ids", ["ids-alert"])
-    assert got == '{"ids-alert": {"0": 7, "1": -1, "2": -1}}' or sorted(eval(got)["ids-alert"].items()) == [
-        ("0", 7), ("1", -1), ("2", -1)]
+    assert json.loads(got) == {"ids-alert": {"0": 7, "1": -1, "2": -1}}
+
+
+def test_ids_stream_counters_equal_batch_counters(spark):
+    from netsentry.operators import alerts as al
+    from netsentry.schema import IDS_TOPIC, ids_schema
+    from netsentry.sources import parse_records
+
+    # Made-up intrusion records over two days, with a copy delivered again in the second file.
+    def rec(i, label):
+        return {"Time": (BASE + i * 40000) * 1_000_000, "Proto": 6, "Threat_class": label, "Src_ip": "198.51.100.1"}
+
+    first = messages(spark, [[rec(0, "DDos"), rec(1, "Malware")], [rec(2, "odd")]], topic=IDS_TOPIC)
+    second = messages(spark, [[rec(3, "CandC")]], topic=IDS_TOPIC, first_offset=2, arrival=BASE + 500)
+    copy = messages(spark, [[rec(2, "odd")]], topic=IDS_TOPIC, first_offset=1, arrival=BASE + 61)
+    root = _local(scratch_path(spark, "ids-stream-test"))
+    for i, df in enumerate([first, second.unionByName(copy)]):
+        df.coalesce(1).write.parquet(os.path.join(root, "source", f"f{i}"))
+    msgs = message_stream_from_files(spark, os.path.join(root, "source", "*"), max_files_per_trigger=1)
+    st.alert_stream(spark, msgs, os.path.join(root, "store"), os.path.join(root, "ckpt"), IDS_TOPIC,
+                    available_now=True).awaitTermination()
+    store = BatchStore(spark, os.path.join(root, "store"))
+    stored = sorted((r.day, r.category, r.alerts) for r in jobs.day_counts(store).collect())
+    feed = first.unionByName(second)
+    batch = al.day_count_rows(al.ids_daily_counts(al.ids_alerts(parse_records(feed, ids_schema()))), "ids")
+    assert stored == sorted((r.day, r.category, r.alerts) for r in batch.collect())
+    assert store.read("alert_ids").count() == 4
