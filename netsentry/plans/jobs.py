@@ -31,6 +31,26 @@ DETAIL_KEYS = ["minute", "sip", "proto", "direction"]
 DETAIL_MEASURES = ["bytes", "records"]
 QUARANTINE = "quarantine"
 
+# Counter tables each job stores as per-batch deltas: (table, keys, measures).
+COUNTER_TABLES = {
+    "traffic": [
+        ("traffic_detail", DETAIL_KEYS, DETAIL_MEASURES),
+        ("traffic_by_direction", ["minute", "direction"], ["bytes"]),
+        ("traffic_by_proto", ["minute", "proto"], ["bytes"]),
+        ("traffic_by_direction_proto", ["minute", "direction", "proto"], ["bytes"]),
+        ("traffic_by_ip", ["minute", "sip"], ["bytes"]),
+        ("traffic_by_ip_direction", ["minute", "sip", "direction"], ["bytes"]),
+        ("traffic_by_ip_proto", ["minute", "sip", "proto"], ["bytes"]),
+    ],
+    "alerts": [("count_deltas", ["day", "job", "category"], ["alerts"])],
+}
+
+
+def compact_counters(store: BatchStore, job: str, base: dict | None = None) -> None:
+    """Fold the committed deltas of a job's counter tables into snapshots."""
+    base = base or {}
+    store.compact_all([(name, keys, measures, base.get(name)) for name, keys, measures in COUNTER_TABLES[job]])
+
 
 def _distinct(msgs: DataFrame) -> DataFrame:
     return msgs.select(*MESSAGE_COLUMNS).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])

@@ -13,7 +13,9 @@ the commit, so rows left behind by an earlier attempt that crashed are never
 read, even where the retry writes nothing to that table.
 
 Counters are stored as per-batch deltas and summed on read, so merging a
-batch twice never double counts.
+batch twice never double counts.  :meth:`BatchStore.compact` folds the
+committed deltas (and the stored base table) into a snapshot, so reads of a
+long-running stream start from the newest snapshot instead of every delta.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+SNAPSHOTS = "_snapshots"
 
 
 class BatchStore:
@@ -134,10 +137,60 @@ class BatchStore:
         return (rows.filter((F.col("batch_id") == F.lit(self.batch_id)) & (F.col("attempt") == F.lit(self.attempt)))
                 .drop("attempt", "batch_id"))
 
+    def latest_snapshot(self, name: str) -> int | None:
+        """Highest batch id folded into a committed snapshot of ``name``, if any."""
+        if not self._exists(SNAPSHOTS):
+            return None
+        marks = self._load(SNAPSHOTS).filter(F.col("name") == name)
+        marks = marks.join(self.committed_batches(), ["batch_id", "attempt"], "left_semi")
+        row = marks.agg(F.max("upto")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
     def totals(self, name: str, keys: Sequence[str], measures: Sequence[str],
                base: DataFrame | None = None) -> DataFrame:
-        """Current counters: stored base values plus every committed delta, per key."""
-        rows = self.read(name).select(*keys, *measures)
-        if base is not None:
-            rows = base.select(*keys, *measures).unionByName(rows)
+        """Current counters per key.
+
+        Without a snapshot: the stored base values plus every committed delta.
+        With one: the newest snapshot (which already holds the base) plus the
+        deltas committed after it.
+        """
+        upto = self.latest_snapshot(name)
+        rows = self.read(name)
+        if upto is None:
+            rows = rows.select(*keys, *measures)
+            if base is not None:
+                rows = base.select(*keys, *measures).unionByName(rows)
+        else:
+            snap = self.read(f"{name}__snapshot").filter(F.col("upto") == upto).select(*keys, *measures)
+            rows = snap.unionByName(rows.filter(F.col("batch_id") > upto).select(*keys, *measures))
         return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+    def compact(self, name: str, keys: Sequence[str], measures: Sequence[str],
+                base: DataFrame | None = None) -> int:
+        """Write the current totals of ``name`` as a committed snapshot; see :meth:`compact_all`."""
+        return self.compact_all([(name, keys, measures, base)])[name]
+
+    def compact_all(self, tables: Sequence[tuple]) -> dict[str, int]:
+        """Snapshot several counter tables together, as one committed batch.
+
+        ``tables`` holds (name, keys, measures, base) entries.  Each snapshot
+        covers every delta of its table committed so far; the highest batch id
+        covered is returned per table.  The batch is committed under a negative
+        id derived from those ids, so it never collides with the ids a stream
+        assigns, and compacting twice at the same point rewrites the same
+        snapshot.  Old deltas stay where they are; reads skip them.
+        """
+        covered = {}
+        for name, _keys, _measures, _base in tables:
+            row = self.read(name).agg(F.max("batch_id")).first()
+            covered[name] = -1 if row is None or row[0] is None else int(row[0])
+        snapshot_id = -(max(covered.values(), default=-1) + 2)
+        frames = {name: self.totals(name, keys, measures, base).withColumn("upto", F.lit(covered[name]).cast("bigint"))
+                  for name, keys, measures, base in tables}
+        self.begin(snapshot_id)
+        for name, totals in frames.items():
+            self.write_table(f"{name}__snapshot", snapshot_id, totals, ["upto"])
+        marks = self.spark.createDataFrame([(n, u) for n, u in covered.items()], "name string, upto bigint")
+        self.write_table(SNAPSHOTS, snapshot_id, marks)
+        self.commit(snapshot_id)
+        return covered

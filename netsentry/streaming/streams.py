@@ -69,7 +69,8 @@ def starting_offsets_json(offsets: DataFrame, feed_ids: DataFrame, consumer: str
 
 
 def _start(messages: DataFrame, store: BatchStore, checkpoint: str, handle, settings: StreamSettings,
-           available_now: bool, name: str) -> StreamingQuery:
+           available_now: bool, name: str, counters: str | None = None,
+           compact_every: int | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         store.begin(batch_id)
         batch.persist()
@@ -81,6 +82,8 @@ def _start(messages: DataFrame, store: BatchStore, checkpoint: str, handle, sett
                 fresh.unpersist()
         finally:
             batch.unpersist()
+        if counters and compact_every and (batch_id + 1) % compact_every == 0:
+            jobs.compact_counters(store, counters)
 
     # A unique name per start: a stopped or failed run never blocks the next one.
     writer = (messages.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(run)
@@ -93,10 +96,15 @@ def _start(messages: DataFrame, store: BatchStore, checkpoint: str, handle, sett
 
 
 def traffic_stream(spark: SparkSession, messages: DataFrame, store_root: str, checkpoint: str,
-                   available_now: bool = False) -> StreamingQuery:
-    """Traffic rollups, current after every batch; late records add to their old minutes."""
+                   available_now: bool = False, compact_every: int | None = None) -> StreamingQuery:
+    """Traffic rollups, current after every batch; late records add to their old minutes.
+
+    With ``compact_every``, the counter tables are folded into snapshots after
+    every that many batches, so reading the totals stays cheap.
+    """
     store = BatchStore(spark, store_root)
-    return _start(messages, store, checkpoint, jobs.traffic_batch, RATES["traffic"], available_now, "traffic")
+    return _start(messages, store, checkpoint, jobs.traffic_batch, RATES["traffic"], available_now, "traffic",
+                  "traffic", compact_every)
 
 
 def port_scan_stream(spark: SparkSession, messages: DataFrame, store_root: str, checkpoint: str,
@@ -107,7 +115,7 @@ def port_scan_stream(spark: SparkSession, messages: DataFrame, store_root: str,
 
 
 def alert_stream(spark: SparkSession, messages: DataFrame, store_root: str, checkpoint: str, topic: str,
-                 available_now: bool = False) -> StreamingQuery:
+                 available_now: bool = False, compact_every: int | None = None) -> StreamingQuery:
     """Alert ingestion for one alert topic into alert, evidence and daily count tables."""
     store = BatchStore(spark, store_root)
     if topic == IDS_TOPIC:
@@ -117,4 +125,5 @@ def alert_stream(spark: SparkSession, messages: DataFrame, store_root: str, chec
         def handle(st, batch_id, msgs):
             jobs.routed_alert_batch(st, batch_id, msgs, topic)
         settings = RATES["vds" if topic.startswith("vds") else "waf"]
-    return _start(messages, store, checkpoint, handle, settings, available_now, topic.replace("-", "_"))
+    return _start(messages, store, checkpoint, handle, settings, available_now, topic.replace("-", "_"),
+                  "alerts", compact_every)

@@ -39,3 +39,17 @@ def test_fresh_messages_skips_copies_taken_by_other_batches(spark):
     store.begin(0)
     assert jobs.fresh_messages(store, 0, first).count() == 2  # a replayed batch sees its own input again
     assert os.path.basename(store.root).startswith("fresh-test")
+
+
+def test_compaction_keeps_totals_and_later_batches_add_on_top(spark):
+    store = BatchStore(spark, scratch_path(spark, "compact-test"))
+    base = spark.createDataFrame([("a", 100)], "key string, n bigint")
+    for i in range(3):
+        store.write_batch(i, {"deltas": spark.createDataFrame([("a", i + 1), ("b", 10)], "key string, n bigint")})
+    before = sorted(tuple(r) for r in store.totals("deltas", ["key"], ["n"], base).collect())
+    assert store.compact("deltas", ["key"], ["n"], base) == 2
+    assert sorted(tuple(r) for r in store.totals("deltas", ["key"], ["n"], base).collect()) == before
+    store.write_batch(3, {"deltas": spark.createDataFrame([("c", 1)], "key string, n bigint")})
+    assert sorted(tuple(r) for r in store.totals("deltas", ["key"], ["n"], base).collect()) == before + [("c", 1)]
+    assert store.compact("deltas", ["key"], ["n"], base) == 3
+    assert sorted(tuple(r) for r in store.totals("deltas", ["key"], ["n"], base).collect()) == before + [("c", 1)]

@@ -29,7 +29,7 @@ def test_stream_equals_batch_with_copies_late_records_and_a_restart(spark):
     msgs = message_stream_from_files(spark, os.path.join(source, "f0"), max_files_per_trigger=1)
     st.traffic_stream(spark, msgs, store_root, checkpoint, available_now=True).awaitTermination()
     msgs = message_stream_from_files(spark, os.path.join(source, "*"), max_files_per_trigger=1)
-    st.traffic_stream(spark, msgs, store_root, checkpoint, available_now=True).awaitTermination()
+    st.traffic_stream(spark, msgs, store_root, checkpoint, available_now=True, compact_every=2).awaitTermination()
 
     streamed = sorted(tuple(r) for r in jobs.traffic_totals(BatchStore(spark, store_root)).select(
         *jobs.DETAIL_KEYS, *jobs.DETAIL_MEASURES).collect())
@@ -38,3 +38,8 @@ def test_stream_equals_batch_with_copies_late_records_and_a_restart(spark):
         parse_records(feed, xdr_schema(fields=tr.TRAFFIC_FIELDS)))))
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert ((BASE, "203.0.113.7", "tcp", "up", 1120, 2)) in streamed
+    after = BatchStore(spark, store_root)
+    assert after.latest_snapshot("traffic_detail") == 1 and after.latest_snapshot("traffic_by_ip") == 1
+    by_ip = sorted(tuple(r) for r in after.totals("traffic_by_ip", ["minute", "sip"], ["bytes"]).collect())
+    assert by_ip == sorted(tuple(r) for r in tr.traffic_by_ip(tr.finished_flows(tr.project_flows(
+        parse_records(feed, xdr_schema(fields=tr.TRAFFIC_FIELDS))))).collect())
