@@ -70,9 +70,8 @@ def traffic_batch(store: BatchStore, batch_id: int, msgs: DataFrame) -> None:
     store.write_table(QUARANTINE, batch_id, _quarantine(msgs, "traffic"), ["job"])
     store.write_table("traffic_detail", batch_id, detail)
     written = store.read_current("traffic_detail")
-    for name, rollup in tr.rollups_from_detail(written).items():
-        if name != "traffic_detail":
-            store.write_table(name, batch_id, rollup)
+    coarse = {name: df for name, df in tr.rollups_from_detail(written).items() if name != "traffic_detail"}
+    store.write_tables(batch_id, coarse)
     store.commit(batch_id)
 
 
@@ -109,16 +108,18 @@ def scan_batch(store: BatchStore, batch_id: int, msgs: DataFrame, internal_thres
     store.write_table("scan_key_rows", batch_id, rows, ["hour"])
     mine = store.read_current("scan_key_rows")
 
-    touched = mine.select("hour", "bucket").distinct()
-    store.write_table("scan_touched", batch_id, touched)
-    hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
+    hours = [r["hour"] for r in mine.select("hour").distinct().collect()]
 
     def pool(name: str) -> DataFrame:
         # Committed rows of the touched hours from other batches, plus this batch's rows.
         other = store.read(name).filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id))
         return other.drop("batch_id").unionByName(store.read_current(name))
 
-    bucket_rows = pool("scan_key_rows").join(touched.select("bucket"), "bucket", "left_semi")
+    # Every bucket of a touched hour is re-decided from all of its rows; a bucket the
+    # batch did not touch gets the same alerts again.  No join on the bucket is needed,
+    # so a flooded bucket is never gathered into one task before its rows are counted.
+    bucket_rows = pool("scan_key_rows")
+    store.write_table("scan_touched", batch_id, bucket_rows.select("hour", "bucket").distinct())
     alerts = sc.scan_alerts(bucket_rows, internal_threshold, external_threshold)
     store.write_table("scan_alert_versions", batch_id, alerts)
     decided = store.read_current("scan_alert_versions")

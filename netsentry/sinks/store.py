@@ -98,6 +98,20 @@ class BatchStore:
          .parquet(self.path(name)))
         self._save_schema(name, rows.schema)
 
+    def write_tables(self, batch_id: int, tables: Mapping[str, DataFrame],
+                     partition_by: Mapping[str, Sequence[str]] | None = None, parallel: int = 4) -> None:
+        """Write several tables of the current attempt as concurrent Spark jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        partition_by = partition_by or {}
+        if self.batch_id != int(batch_id) or self.attempt is None:
+            self.begin(batch_id)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self.write_table, name, batch_id, df, partition_by.get(name, ()))
+                       for name, df in tables.items()]
+            for future in futures:
+                future.result()
+
     def commit(self, batch_id: int) -> None:
         """Make every table written for ``batch_id`` visible."""
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
