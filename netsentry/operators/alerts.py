@@ -84,12 +84,14 @@ def record_alert_id(*cols: Column) -> Column:
 # --- rejects -------------------------------------------------------------------
 
 def ids_reject_reason(rec: Column) -> Column:
+    """Why the IDS job rejects a parsed record (missing Time, Proto or Threat_class), or NULL."""
     return (F.when(rec["Time"].isNull(), F.lit("missing Time"))
             .when(rec["Proto"].isNull(), F.lit("missing Proto"))
             .when(rec["Threat_class"].isNull(), F.lit("missing Threat_class")))
 
 
 def alert_reject_reason(rec: Column) -> Column:
+    """Why the VDS and WAF jobs reject a record (no Alert object), or NULL."""
     return F.when(rec["Alert"].isNull(), F.lit("missing Alert"))
 
 
@@ -246,10 +248,12 @@ def waf_alert_rows(records: DataFrame) -> DataFrame:
 
 
 def vds_alerts(records: DataFrame) -> DataFrame:
+    """VDS alert rows with the columns of the VDS alert table."""
     return vds_alert_rows(records).select(*VDS_COLUMNS)
 
 
 def waf_alerts(records: DataFrame) -> DataFrame:
+    """WAF alert rows with the columns of the WAF alert table."""
     return waf_alert_rows(records).select(*WAF_COLUMNS)
 
 

@@ -90,6 +90,7 @@ def _probe_like():
 
 
 def internal_targets(cands: DataFrame) -> DataFrame:
+    """Position and destination of each candidate (private IPv4 destination)."""
     return cands.select(*RECORD_POS, "dip")
 
 
@@ -131,6 +132,7 @@ def scan_key_rows(cands: DataFrame, internal_ports=INTERNAL_PORTS) -> DataFrame:
 
 
 def scan_keys(key_rows: DataFrame) -> DataFrame:
+    """The key columns of the keyed rows."""
     return key_rows.select(*RECORD_POS, "bucket", "conntype", "host", "scantype", "port_class")
 
 
@@ -160,14 +162,17 @@ def _detector(key_rows: DataFrame, conntype: str, scantype: str, **thresholds) -
 
 
 def scan_half_open(key_rows: DataFrame) -> DataFrame:
+    """Half-open alerts per source, bucket and port class; any count alerts."""
     return _detector(key_rows, "semiconn", "source")
 
 
 def scan_by_source(key_rows: DataFrame, **thresholds) -> DataFrame:
+    """Probe-like bursts per source above the port-class threshold."""
     return _detector(key_rows, "allconn", "source", **thresholds)
 
 
 def scan_by_target(key_rows: DataFrame, **thresholds) -> DataFrame:
+    """Probe-like bursts per internal target above the port-class threshold."""
     return _detector(key_rows, "allconn", "direct", **thresholds)
 
 

@@ -17,10 +17,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def xdr_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The connection message feed of a folder."""
     return read_feed(spark, os.path.join(folder, "xdr_feed.parquet"))
 
 
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert message feed of a folder."""
     return read_feed(spark, os.path.join(folder, "alert_feed.parquet"))
 
 

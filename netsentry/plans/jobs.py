@@ -203,6 +203,7 @@ def day_counts(store: BatchStore, base: DataFrame | None = None) -> DataFrame:
 # --- whole-feed runs -----------------------------------------------------------------
 
 def run_traffic_job(spark: SparkSession, feed: DataFrame, store_root: str, batch_id: int = 0) -> BatchStore:
+    """The traffic job over a whole feed, as one committed batch."""
     store = BatchStore(spark, store_root)
     store.begin(batch_id)
     traffic_batch(store, batch_id, _distinct(feed))
@@ -210,6 +211,7 @@ def run_traffic_job(spark: SparkSession, feed: DataFrame, store_root: str, batch
 
 
 def run_scan_job(spark: SparkSession, feed: DataFrame, store_root: str, batch_id: int = 0) -> BatchStore:
+    """The scan job over a whole feed, as one committed batch."""
     store = BatchStore(spark, store_root)
     store.begin(batch_id)
     scan_batch(store, batch_id, _distinct(feed))
@@ -217,6 +219,7 @@ def run_scan_job(spark: SparkSession, feed: DataFrame, store_root: str, batch_id
 
 
 def run_alert_job(spark: SparkSession, feed: DataFrame, store_root: str, topic: str, batch_id: int = 0) -> BatchStore:
+    """The ingestion job of one alert topic over a whole feed, as one committed batch."""
     store = BatchStore(spark, store_root)
     store.begin(batch_id)
     if topic == IDS_TOPIC:

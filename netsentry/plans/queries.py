@@ -39,54 +39,67 @@ def finished_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_by_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per minute and direction over finished flows; both directions always present."""
     return tr.traffic_by_direction(flows(spark, folder))
 
 
 def traffic_by_proto(spark: SparkSession, folder: str) -> DataFrame:
+    """Up plus down bytes per minute and protocol."""
     return tr.traffic_by_proto(flows(spark, folder))
 
 
 def traffic_by_direction_proto(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per minute, direction and protocol."""
     return tr.traffic_by_direction_proto(flows(spark, folder))
 
 
 def traffic_by_ip(spark: SparkSession, folder: str) -> DataFrame:
+    """Up plus down bytes per minute and source address; a missing address is its own group."""
     return tr.traffic_by_ip(flows(spark, folder))
 
 
 def traffic_by_ip_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per minute, source address and direction."""
     return tr.traffic_by_ip_direction(flows(spark, folder))
 
 
 def traffic_by_ip_proto(spark: SparkSession, folder: str) -> DataFrame:
+    """Up plus down bytes per minute, source address and protocol."""
     return tr.traffic_by_ip_proto(flows(spark, folder))
 
 
 def traffic_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Finest traffic grain: bytes and flow count per minute, source, protocol and direction."""
     return tr.traffic_detail(flows(spark, folder))
 
 
 def traffic_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The four traffic groupings in one result, labelled, before the split by direction."""
     return tr.traffic_grouping_sets(flows(spark, folder))
 
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic rolled up to hours per source address and direction, for long dashboards."""
     return tr.hourly_traffic(flows(spark, folder))
 
 
 def top_sources_by_bytes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k source addresses that moved the most bytes in each hour."""
     return tr.top_sources_by_bytes(tr.hourly_traffic(flows(spark, folder)), k)
 
 
 def late_traffic_corrections(spark: SparkSession, folder: str, lateness: int = 60) -> DataFrame:
+    """The partial rows that late-arriving flows add to minutes already reported."""
     return tr.late_traffic_corrections(flows(spark, folder, keep_arrival=True), lateness)
 
 
 def rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every rollup accounts for the same bytes as the finished flows."""
     return tr.rollup_reconciliation(flows(spark, folder))
 
 
 def merge_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored finest-grain totals plus the feed's deltas, key by key."""
     return tr.merge_traffic_totals(table(spark, folder, "traffic_state"), traffic_detail(spark, folder))
 
 
@@ -104,56 +117,69 @@ def _materialized_scan_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def internal_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted scan-topic records whose destination is a private IPv4 address."""
     return sc.internal_targets(sc.scan_candidates(scan_records(spark, folder, sc.SCAN_FIELDS)))
 
 
 def half_open_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates that completed the first handshake step but not the second."""
     return sc.half_open_connections(sc.scan_candidates(scan_records(spark, folder, sc.SCAN_FIELDS)))
 
 
 def probe_like_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates that are very short or very small, as scanners produce."""
     return sc.probe_like_connections(sc.scan_candidates(scan_records(spark, folder, sc.SCAN_FIELDS)))
 
 
 def scan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan keys of each candidate record, one row per detector it feeds."""
     return sc.scan_keys(_scan_rows(spark, folder))
 
 
 def scan_half_open(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-open scan alerts per source, bucket and port class."""
     return sc.scan_half_open(_scan_rows(spark, folder))
 
 
 def scan_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on sources whose probe-like connections in a bucket exceed the threshold."""
     return sc.scan_by_source(_scan_rows(spark, folder))
 
 
 def scan_by_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on internal hosts that received more probe-like connections than allowed."""
     return sc.scan_by_target(_scan_rows(spark, folder))
 
 
 def scan_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """All scan alerts of the three detectors, each with a stable id."""
     return sc.scan_alerts(_scan_rows(spark, folder))
 
 
 def scan_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alerting scan group with the positions of its records."""
     rows = _materialized_scan_rows(spark, folder)
     return sc.scan_groups(rows, sc.scan_alerts(rows))
 
 
 def scan_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every counted record behind each scan alert."""
     rows = _materialized_scan_rows(spark, folder)
     return sc.scan_evidence(rows, sc.scan_alerts(rows))
 
 
 def scan_campaigns(spark: SparkSession, folder: str, gap: int = 60) -> DataFrame:
+    """Back-to-back scan alerts of one host and detector joined into campaigns."""
     return sc.scan_campaigns(sc.scan_alerts(_scan_rows(spark, folder)), gap)
 
 
 def scan_fanout_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scanning source and hour, estimated distinct targets and ports."""
     return sc.scan_fanout_approx(_scan_rows(spark, folder))
 
 
 def merge_scan_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored scan alerts extended with the feed's alerts; stored ids are kept."""
     return sc.merge_scan_alerts(table(spark, folder, "scan_alert_state"), scan_alerts(spark, folder))
 
 
@@ -173,14 +199,17 @@ def _ids_alerts(spark, folder):
 
 
 def ids_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised intrusion alert rows."""
     return _ids_alerts(spark, folder).select(*al.IDS_COLUMNS)
 
 
 def vds_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Virus alert rows with connection, geo, file and URL context."""
     return al.vds_alerts(_vds_records(spark, folder))
 
 
 def waf_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Web-firewall alert rows with category, tags, rule and HTTP context."""
     return al.waf_alerts(_waf_records(spark, folder))
 
 
@@ -189,31 +218,38 @@ def _tagged_records(spark, folder):
 
 
 def run_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Run tag, route and task id of each VDS and WAF record."""
     return al.run_tag(_tagged_records(spark, folder))
 
 
 def route_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert table, evidence table and counting decision of each VDS and WAF alert."""
     return al.route_alerts(al.run_tag(_tagged_records(spark, folder)))
 
 
 def ids_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Intrusion alerts per day in nine category counters."""
     return al.ids_daily_counts(_ids_alerts(spark, folder), tz)
 
 
 def vds_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Virus alerts of counted runs per day in twelve type counters."""
     return al.vds_daily_counts(al.vds_alerts(_vds_records(spark, folder)), tz)
 
 
 def waf_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Web-firewall alerts of online runs per day in fourteen attack counters."""
     return al.waf_daily_counts(al.waf_alerts(_waf_records(spark, folder)), tz)
 
 
 def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat connection record kept as evidence for each VDS and WAF alert."""
     records = alert_records(spark, folder, [VDS_TOPIC, WAF_TOPIC], None)
     return al.alert_evidence(records)
 
 
 def alerts_with_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each VDS and WAF alert paired with its evidence record."""
     alerts = (al.vds_alert_rows(_vds_records(spark, folder))
               .unionByName(al.waf_alert_rows(_waf_records(spark, folder)), allowMissingColumns=True))
     evidence_records = alert_records(spark, folder, [VDS_TOPIC, WAF_TOPIC], ["Time", "Offline_Tag", "Task_Id"])
@@ -222,6 +258,7 @@ def alerts_with_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily counters plus the feed's counters."""
     return al.merge_day_counts(
         table(spark, folder, "day_count_state"),
         al.day_count_rows(ids_daily_counts(spark, folder), "ids"),
@@ -234,10 +271,12 @@ def merge_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_xdr_topics(spark: SparkSession, folder: str, topics=None) -> DataFrame:
+    """The connection topics as one stream of distinct messages."""
     return src.read_xdr_topics(xdr_feed(spark, folder), topics).select(*MESSAGE_COLUMNS)
 
 
 def read_alert_topic(spark: SparkSession, folder: str, topic: str = IDS_TOPIC, start_offsets=None) -> DataFrame:
+    """One alert topic from per-partition start offsets (all of it by default)."""
     return src.read_alert_topic(alert_feed(spark, folder), topic, start_offsets).select(*MESSAGE_COLUMNS)
 
 
@@ -247,18 +286,22 @@ def _all_lines(spark, folder):
 
 
 def split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every distinct message, numbered from 1."""
     return _all_lines(spark, folder).select(*RECORD_ID, "line")
 
 
 def decode_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that are JSON records, trimmed."""
     return src.decode_json(_all_lines(spark, folder)).select(*RECORD_ID, "record")
 
 
 def reject_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and records a job cannot use, with the job, raw text and reason."""
     return rj.reject_bad_lines(_all_lines(spark, folder))
 
 
 def flatten_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Connection records in the Section_Field layout, '' for missing fields."""
     records = src.parse_records(src.messages(xdr_feed(spark, folder), XDR_TOPICS), xdr_schema())
     return dedup_records(fl.flatten_paths(records.filter(src.is_record(F.col("line"))), RECORD_ID))
 
@@ -289,27 +332,33 @@ def _both_feeds(spark, folder):
 
 
 def sink_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches, rows and newest row id written per job and minute."""
     return mo.sink_progress(table(spark, folder, "write_log"))
 
 
 def stalled_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes in which a job received messages but wrote nothing then or in the next minute."""
     msgs = src.distinct_messages(_both_feeds(spark, folder))
     return mo.stalled_jobs(msgs, table(spark, folder, "write_log"))
 
 
 def silent_periods(spark: SparkSession, folder: str, as_of: int = 1778025600, gap: int = 3600) -> DataFrame:
+    """Stretches of an hour or more without writes, per job, up to the check time."""
     return mo.silent_periods(table(spark, folder, "write_log"), as_of, gap)
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved position, retained range and unread messages per consumer and partition."""
     return mo.consumer_lag(table(spark, folder, "topic_offsets"), _both_feeds(spark, folder))
 
 
 def resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages each consumer reads when it restarts from its saved offsets."""
     return mo.resume_from_offsets(table(spark, folder, "topic_offsets"), _both_feeds(spark, folder))
 
 
 def time_parts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Batch times as epoch seconds and hour and minute labels."""
     return mo.time_parts(table(spark, folder, "write_log"), tz)
 
 
@@ -325,28 +374,34 @@ def _waf_rows(spark, folder):
 
 
 def daily_security_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One dashboard row per day: alerts of each kind, scan alerts and traffic bytes."""
     return rp.daily_security_summary(_ids_alerts(spark, folder), _vds_rows(spark, folder), _waf_rows(spark, folder),
                                      scan_alerts(spark, folder), traffic_detail(spark, folder))
 
 
 def ip_threat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address: traffic sent and received, scans as source and target, alerts raised."""
     return rp.ip_threat_profile(traffic_detail(spark, folder), scan_alerts(spark, folder),
                                 _ids_alerts(spark, folder), _vds_rows(spark, folder), _waf_rows(spark, folder))
 
 
 def alert_geo_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts and distinct sources per day, alert kind and source country."""
     return rp.alert_geo_counts(_ids_alerts(spark, folder), _vds_rows(spark, folder), _waf_rows(spark, folder))
 
 
 def waf_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, firewall rule and attack: alerts, clients, first and last time."""
     return rp.waf_rule_hits(_waf_rows(spark, folder))
 
 
 def vds_threat_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per threat name: alerts, internal hosts, files, first and last time."""
     return rp.vds_threat_summary(_vds_rows(spark, folder))
 
 
 def alert_scan_correlation(spark: SparkSession, folder: str, window: int = 3600) -> DataFrame:
+    """Intrusion alerts paired with source scan alerts of the same address within a window."""
     return rp.alert_scan_correlation(_ids_alerts(spark, folder), scan_alerts(spark, folder), window)
 
 

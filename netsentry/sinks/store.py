@@ -48,6 +48,7 @@ class BatchStore:
         self.attempt = uuid.uuid4().hex
 
     def path(self, name: str) -> str:
+        """Folder of table ``name``."""
         return os.path.join(self.root, name)
 
     def _fs_path(self, path: str):
@@ -134,6 +135,7 @@ class BatchStore:
         return self._load(COMMITS).select("batch_id", "attempt").distinct()
 
     def is_committed(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` has a commit row."""
         return not self.committed_batches().filter(F.col("batch_id") == int(batch_id)).isEmpty()
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:

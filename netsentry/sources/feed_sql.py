@@ -9,6 +9,7 @@ from __future__ import annotations
 
 
 def quote_list(values) -> str:
+    """SQL string literals, comma separated."""
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
@@ -51,6 +52,7 @@ def jstr(path: str) -> str:
 
 
 def jdouble(path: str) -> str:
+    """Numeric field of ``j`` as a double."""
     return (f"(CASE WHEN json_type(j, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
             f"THEN TRY_CAST(json_extract_string(j, '$.{path}') AS DOUBLE) END)")
 
@@ -67,14 +69,17 @@ def jobject(path: str) -> str:
 
 
 def epoch_seconds_sql(expr: str) -> str:
+    """Epoch value to whole seconds: six digits dropped at 10^15 or more."""
     return f"(CASE WHEN {expr} >= 1000000000000000 THEN {expr} // 1000000 ELSE {expr} END)"
 
 
 def nullif_empty(expr: str) -> str:
+    """Empty text as NULL."""
     return f"NULLIF({expr}, '')"
 
 
 def proto_name_sql(expr: str) -> str:
+    """'tcp' for protocol 6, else 'udp'."""
     return f"(CASE WHEN {expr} = 6 THEN 'tcp' ELSE 'udp' END)"
 
 

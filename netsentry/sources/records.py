@@ -32,6 +32,7 @@ def record_text(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """True when the line holds only white space."""
     return record_text(line) == F.lit("")
 
 

@@ -34,6 +34,7 @@ class StreamSettings:
     per_partition: bool = False
 
     def max_offsets(self, partitions: int = 1) -> int:
+        """Messages one trigger may read (per partition rates multiply by partitions)."""
         return self.rate * self.trigger_seconds * (partitions if self.per_partition else 1)
 
 
