@@ -46,14 +46,23 @@ def decode_json(lines: DataFrame) -> DataFrame:
     return lines.filter(is_record(F.col("line"))).withColumn("record", record_text(F.col("line")))
 
 
+# Column the JSON parser fills with the raw text of a line it could not parse completely.
+CORRUPT = "_corrupt_line"
+
+
 def parse_records(msgs: DataFrame, schema: T.StructType) -> DataFrame:
     """Split messages into numbered lines and parse each with ``schema`` into ``rec``.
 
     Parsing happens inside the line generator, so each line is parsed exactly
     once: filters on ``rec`` fields cannot be pushed below the generator and
     re-evaluate the parser.  Pass a narrow schema holding only the fields a job
-    reads; the parser then skips everything else.  Lines that are not JSON
-    objects parse to NULL fields, so jobs that require fields reject them
+    reads; the parser then skips everything else.
+
+    A line that is not complete JSON (truncated, ``{bad``, an array) gives a
+    NULL ``rec``.  The parser would otherwise keep the fields it read before
+    the error whenever the error falls inside a field of the schema, so a
+    truncated record could pass as a whole one.  Objects without the wanted
+    fields parse to NULL fields, so jobs that require fields reject them
     without a second pass over the text.
 
     Copies of a message are not removed here: pipelines project the few fields
@@ -61,15 +70,19 @@ def parse_records(msgs: DataFrame, schema: T.StructType) -> DataFrame:
     whole message values.
     """
     keep = [c for c in msgs.columns if c != "value"]
+    checked = schema.add(T.StructField(CORRUPT, T.StringType()))
+    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     items = F.transform(
         F.split(F.col("value"), "\n", -1),
         lambda line, i: F.struct(
             (i + 1).cast("int").alias("line_no"),
             line.alias("line"),
-            F.from_json(line, schema).alias("rec"),
+            F.from_json(line, checked, options).alias("parsed"),
         ),
     )
-    return msgs.select(*keep, F.inline(items))
+    parsed = F.col("parsed")
+    rec = F.when(parsed[CORRUPT].isNull(), parsed.dropFields(CORRUPT))
+    return msgs.select(*keep, F.inline(items)).select(*keep, "line_no", "line", rec.alias("rec"))
 
 
 def infer_record_schema(records: DataFrame, folder: str) -> T.StructType:

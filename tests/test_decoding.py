@@ -32,3 +32,13 @@ def test_distinct_messages_collapses_copies(spark):
     msgs = messages(spark, [[xdr()], [xdr()]])
     doubled = msgs.unionByName(msgs)
     assert src.distinct_messages(doubled).count() == 2
+
+
+def test_truncated_records_never_count_even_when_cut_inside_a_wanted_field(spark):
+    # Made-up truncated record: it breaks off inside ServSt, after complete traffic fields.
+    whole = '{"Conn":{"Proto":6,"Sip":"203.0.113.7"},"ConnSt":{"FlowUp":1,"FlowDown":2},"ConnTime":{"End":60}'
+    truncated = whole + ',"ServSt":{"FlowUp":0,"Flow'
+    schema = xdr_schema(fields=["ConnSt.FlowUp", "ConnTime.End", "ServSt.FlowUp", "ServSt.FlowDown"])
+    rows = src.parse_records(messages(spark, [truncated + "\n" + whole + "}"]), schema).orderBy("line_no").collect()
+    assert rows[0].rec is None
+    assert rows[1].rec["ConnSt"]["FlowUp"] == 1 and rows[1].rec["ServSt"] is None
