@@ -81,7 +81,7 @@ def parse_records(msgs: DataFrame, schema: T.StructType) -> DataFrame:
         ),
     )
     parsed = F.col("parsed")
-    rec = F.when(parsed[CORRUPT].isNull(), parsed.dropFields(CORRUPT))
+    rec = F.when(parsed[CORRUPT].isNull(), parsed)
     return msgs.select(*keep, F.inline(items)).select(*keep, "line_no", "line", rec.alias("rec"))
 
 
