@@ -41,19 +41,29 @@ def duration(start: Column, end: Column) -> Column:
     return epoch_seconds(end) - epoch_seconds(start)
 
 
+def local_time(seconds: Column, tz: str) -> Column:
+    """Wall-clock time in ``tz`` of an epoch second, whatever the session's time zone."""
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = origin + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+
+
 def day_start(t: Column, tz: str = "UTC") -> Column:
     """Epoch second of local midnight of ``t`` in time zone ``tz``."""
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
         return floor_to(t, 86400)
-    local = F.from_utc_timestamp(F.timestamp_seconds(t), tz)
-    return F.unix_seconds(F.to_utc_timestamp(F.date_trunc("day", local), tz))
+    midnight = local_time(t, tz).cast("date").cast("timestamp_ntz")
+    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight)
+    return (F.unix_date(utc.cast("date")).cast("long") * 86400
+            + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc))
 
 
 def hour_label(ts: Column, tz: str = "UTC") -> Column:
     """Local date and hour as ten digits ``yyyyMMddHH``."""
-    return F.date_format(F.from_utc_timestamp(ts, tz), "yyyyMMddHH")
+    text = local_time(F.unix_seconds(ts), tz).cast("string")
+    return F.translate(F.substring(text, 1, 13), "- ", "")
 
 
 def minute_label(ts: Column, tz: str = "UTC") -> Column:
     """Local minute as two digits ``mm``."""
-    return F.date_format(F.from_utc_timestamp(ts, tz), "mm")
+    return F.substring(local_time(F.unix_seconds(ts), tz).cast("string"), 15, 2)

@@ -59,3 +59,16 @@ def test_categories_are_exact(spark):
         "trojan", "other", "other", "other", "other"]
     assert _eval(spark, nf.waf_category, ["attack-dos", "attack-SQLI", "attack-dos ", "attack-reputation-crawler",
                                           None], "string") == ["ddos", "other", "other", "scaning", "other"]
+
+
+def test_local_times_do_not_depend_on_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            ts = F.timestamp_seconds(F.lit(1777923060))
+            row = spark.range(1).select(nf.hour_label(ts), nf.minute_label(ts), nf.hour_label(ts, "Asia/Shanghai"),
+                                        nf.day_start(F.lit(1777923060), "Asia/Shanghai")).first()
+            assert tuple(row) == ("2026050419", "31", "2026050503", 1777910400)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
