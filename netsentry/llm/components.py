@@ -30,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())
         state = mark
-        both = edges.union(edges.select("v", "u"))
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = saved(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "minima")
         large = saved(both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                       .distinct(), "links")
         low = saved(large.groupBy("u").agg(F.min("v").alias("v")), "minima")
-        moved = large.join(low.withColumnRenamed("v", "m"), "u").where("v != m").select("v", "m")
+        moved = large.join(low.withColumnRenamed("v", "m"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = saved(moved.union(low).distinct(), "links")

@@ -37,15 +37,12 @@ def prefix_length(threshold: float, recall: float = RECALL, trees: int = TREES,
 
 def prefixes(shingles: np.ndarray, length: int) -> list[int]:
     """One hash per tree of the first ``length`` signature values."""
-    out = np.empty(TREES, np.uint64)
-    for tree in range(TREES):
-        key = np.uint64(tree + 1)
-        for seed in SEEDS[tree, :length]:
-            low = (shingles * seed).min()
-            key = (key ^ (low >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(31)
-        out[tree] = key
-    return out.view(np.int64).tolist()
+    lows = np.stack([(SEEDS[tree, :length, None] * shingles).min(axis=1) for tree in range(TREES)])
+    keys = np.arange(1, TREES + 1, dtype=np.uint64)
+    for low in lows.T:
+        keys = (keys ^ (low >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64).tolist()
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
