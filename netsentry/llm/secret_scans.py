@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 ASSIGN = re.compile(
@@ -25,6 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+MARKER = "[secret]"
 SSH_MAGIC = b"openssh-key-v1\0"
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -117,6 +120,24 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(scan, SCHEMA)
 
 
+def mask(text: str | None) -> str | None:
+    """``text`` with every run of overlapping secrets replaced by a marker."""
+    if not isinstance(text, str):
+        return None
+    parts, at, hidden = [], 0, 0
+    for _, start, end in find_secrets(text):
+        if start >= hidden:
+            parts += [text[at:start], MARKER]
+        at = hidden = max(hidden, end)
+    return "".join(parts) + text[at:]
+
+
+@F.pandas_udf(StringType())
+def masked(texts: pd.Series) -> pd.Series:
+    """Texts with their secrets masked; a null text stays null."""
+    return texts.map(mask).astype(object)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every whole text of the ``documents`` table."""
     return scan_secrets(spark.read.parquet(f"{folder}/documents.parquet"))

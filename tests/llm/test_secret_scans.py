@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from netsentry.llm.secret_scans import find_secrets, scan_secrets
+from netsentry.llm.secret_scans import find_secrets, mask, masked, scan_secrets
 
 
 def test_patterns_keep_long_matches_only():
@@ -35,3 +35,10 @@ def test_odd_rows(spark):
     digest = hashlib.sha256(b"hex:0:16").hexdigest()
     assert got == [(1, 0, 0, 0, empty, ""), (1, 0, 0, 0, empty, ""), (None, 0, 0, 1, digest, "hex:0:16")]
     assert scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_secrets_are_masked(spark):
+    text = "é token=0123456789abcdef0 end AKIAABCDEFGHIJKLMN"
+    assert mask(text) == "é [secret] end [secret]"
+    docs = spark.createDataFrame([(text,), (None,), ("",)], "text string")
+    assert [r[0] for r in docs.select(masked("text")).collect()] == ["é [secret] end [secret]", None, ""]
