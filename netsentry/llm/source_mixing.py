@@ -4,7 +4,8 @@ The tree's levels are columns such as language and source.  A node shares its
 budget among its children by weight.  A child never gets more than its tokens
 times the allowed epochs; what it can't use goes to its siblings, and reaches
 other branches only if the whole branch runs out.  A leaf is read in whole
-epochs, then up to a token count in an order drawn for that epoch.
+epochs, then in an order drawn for that epoch until its budget is reached; the
+document that reaches it is still included.
 """
 
 from __future__ import annotations
@@ -91,19 +92,15 @@ def mix(docs: DataFrame, levels: tuple[str, ...] = LEVELS, budget: float | None
     drawn = marks.join(plan, keys).withColumn("order", order).withColumn("slice", F.shiftright("order", 64 - SPLIT_BITS))
     slices = drawn.groupBy(*keys, "slice", "rest").agg(F.sum("tokens").alias("n"))
     running = F.sum("n").over(Window.partitionBy(*keys).orderBy("slice"))
-    ends = (slices.withColumn("through", running).where("through > rest")
-            .groupBy(*keys).agg(F.min("slice").alias("slice"), F.min(F.col("through") - F.col("n")).alias("before")))
-    ends = saved(ends, "slices")
+    ends = saved(slices.withColumn("through", running).where("rest > 0 and through >= rest")
+                 .groupBy(*keys).agg(F.min("slice").alias("slice"), F.min(F.col("through") - F.col("n")).alias("start")),
+                 "slices")
+    ahead = Window.partitionBy(*keys, "slice").orderBy("order").rangeBetween(Window.unboundedPreceding, -1)
     inside = drawn.join(ends, [*keys, "slice"]).withColumn(
-        "through", F.col("before") + F.sum("tokens").over(Window.partitionBy(*keys, "slice").orderBy("order")))
-    cuts = inside.where("through <= rest").groupBy(*keys).agg(F.max("order").alias("last"))
-    slice_start = F.shiftleft(F.col("slice"), 64 - SPLIT_BITS)
-    limits = saved(plan.join(ends, keys, "left").join(cuts, keys, "left").select(
-        *keys, "epochs", F.when(F.col("rest") > 0, F.coalesce("last", slice_start - 1)).alias("last"),
-        (F.col("slice") == -(1 << (SPLIT_BITS - 1))).alias("first_slice"), F.col("last").isNull().alias("none")),
-        "limits")
-    partial = (F.col("last").isNotNull() & ~(F.coalesce("first_slice", F.lit(False)) & F.col("none"))
-               & (order <= F.col("last")))
+        "start", F.col("start") + F.coalesce(F.sum("tokens").over(ahead), F.lit(0)))
+    cuts = inside.where("start < rest").groupBy(*keys).agg(F.max("order").alias("last"))
+    limits = saved(plan.join(cuts, keys, "left").select(*keys, "epochs", "last"), "limits")
+    partial = F.coalesce(order <= F.col("last"), F.lit(False))
     times = F.col("epochs") + F.when(partial, 1).otherwise(0)
     return (named.join(limits, keys).withColumn("times", times).where("times > 0")
             .select("row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch"), "tokens"))
