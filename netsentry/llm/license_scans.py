@@ -56,8 +56,9 @@ def with_shingles(table: DataFrame) -> DataFrame:
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     runs = F.transform(F.sequence(F.lit(1), F.size("words") - (SHINGLE - 1)),
                        lambda i: F.xxhash64(*[F.element_at("words", i + k) for k in range(SHINGLE)]))
-    return (table.withColumn("words", words).where(F.size("words") >= SHINGLE)
-            .withColumn("shingles", runs).drop("words", "text"))
+    # Exploding an array of one element keeps later filters from computing it again, for every word even.
+    return (table.withColumn("words", F.explode(F.array(words))).where(F.size("words") >= SHINGLE)
+            .withColumn("shingles", F.explode(F.array(runs))).drop("words", "text"))
 
 
 def bands(values: Column, count: int) -> Column:
