@@ -1,8 +1,8 @@
 """From messages to records.
 
 A message value holds JSON records separated by ``\\n``.  Each line is
-numbered from 1.  A line is a record when, trimmed of white space, it is a JSON
-object with at least one key.
+numbered from 1.  A line is a record when, trimmed of white space, it is one
+whole JSON object with at least one key and nothing else.
 """
 
 from __future__ import annotations
@@ -37,8 +37,17 @@ def is_blank(line: Column) -> Column:
 
 
 def is_record(line: Column) -> Column:
-    """True when the trimmed line is a JSON object with at least one key."""
-    return F.coalesce(F.size(F.json_object_keys(record_text(line))) > 0, F.lit(False))
+    """True when the trimmed line is exactly one JSON object with at least one key.
+
+    The object parser stops at the end of the first object, so the line must also
+    be the only item of a list, and one of two if another item follows it; a
+    line that closes the list itself has the same length both times.
+    """
+    text = record_text(line)
+    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
+    return F.coalesce(text.startswith("{") & alone & (F.size(fields) > 0), F.lit(False))
 
 
 def decode_json(lines: DataFrame) -> DataFrame:
@@ -46,10 +55,6 @@ def decode_json(lines: DataFrame) -> DataFrame:
     return lines.filter(is_record(F.col("line"))).withColumn("record", record_text(F.col("line")))
 
 
-# Column the JSON parser fills with the raw text of a line it could not parse completely.
-CORRUPT = "_corrupt_line"
-
-
 def parse_records(msgs: DataFrame, schema: T.StructType) -> DataFrame:
     """Split messages into numbered lines and parse each with ``schema`` into ``rec``.
 
@@ -58,31 +63,26 @@ def parse_records(msgs: DataFrame, schema: T.StructType) -> DataFrame:
     re-evaluate the parser.  Pass a narrow schema holding only the fields a job
     reads; the parser then skips everything else.
 
-    A line that is not complete JSON (truncated, ``{bad``, an array) gives a
-    NULL ``rec``.  The parser would otherwise keep the fields it read before
-    the error whenever the error falls inside a field of the schema, so a
-    truncated record could pass as a whole one.  Objects without the wanted
-    fields parse to NULL fields, so jobs that require fields reject them
-    without a second pass over the text.
+    A line that is not a record (truncated, ``{bad``, an array) gives a NULL
+    ``rec``; :func:`is_record` decides, here as in the quarantine, because the
+    parser would keep what it read before an error.  A field that is missing or
+    of another type than the schema's is NULL and the rest of the record stays,
+    so only jobs that require the field reject the record.
 
     Copies of a message are not removed here: pipelines project the few fields
     they need and then drop duplicates, which shuffles narrow rows instead of
     whole message values.
     """
     keep = [c for c in msgs.columns if c != "value"]
-    checked = schema.add(T.StructField(CORRUPT, T.StringType()))
-    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     items = F.transform(
         F.split(F.col("value"), "\n", -1),
         lambda line, i: F.struct(
             (i + 1).cast("int").alias("line_no"),
             line.alias("line"),
-            F.from_json(line, checked, options).alias("parsed"),
+            F.when(is_record(line), F.from_json(line, schema)).alias("rec"),
         ),
     )
-    parsed = F.col("parsed")
-    rec = F.when(parsed[CORRUPT].isNull(), parsed)
-    return msgs.select(*keep, F.inline(items)).select(*keep, "line_no", "line", rec.alias("rec"))
+    return msgs.select(*keep, F.inline(items))
 
 
 def infer_record_schema(records: DataFrame, folder: str) -> T.StructType:

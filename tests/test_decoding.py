@@ -42,3 +42,29 @@ def test_truncated_records_never_count_even_when_cut_inside_a_wanted_field(spark
     rows = src.parse_records(messages(spark, [truncated + "\n" + whole + "}"]), schema).orderBy("line_no").collect()
     assert rows[0].rec is None
     assert rows[1].rec["ConnSt"]["FlowUp"] == 1 and rows[1].rec["ServSt"] is None
+
+
+def test_only_whole_single_objects_are_records(spark):
+    # Made-up lines that hold more or less than one JSON object.
+    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":{"b":1}', ']{"a":1}', '{"a":1}]',
+           '{"a":1},5] x']
+    good = ['{"a":"it\'s"}', '{"a":[1,{"b":null}]}', '{"a":1,"a":2}', '{"a":null}']
+    records = src.decode_json(src.split_lines(messages(spark, ["\n".join(bad + good)]))).collect()
+    assert sorted(r.record for r in records) == sorted(good)
+
+
+def test_an_odd_field_never_removes_a_record(spark):
+    # Made-up records in which one field has another type than usual.
+    odd = []
+    for section, field, value in [("Conn", "Proto", "six"), ("Conn", "Dport", {"n": 1}), ("Conn", "SipInfo", 5),
+                                  ("Conn", "DipInfo", {"Lat": "north"}), ("Tcp", None, [1]), ("Dns", None, {"Ips": "x"})]:
+        rec = xdr()
+        if field:
+            rec[section][field] = value
+        else:
+            rec[section] = value
+        odd.append(rec)
+    rows = src.parse_records(messages(spark, [odd]), xdr_schema()).select(
+        "rec.Conn.Sip", "rec.ConnSt.FlowUp", "rec.ConnTime.End").collect()
+    want = xdr()
+    assert [tuple(r) for r in rows] == [(want["Conn"]["Sip"], want["ConnSt"]["FlowUp"], want["ConnTime"]["End"])] * len(odd)
