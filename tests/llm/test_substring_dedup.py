@@ -1,6 +1,6 @@
 import random
 
-from netsentry.llm.substring_dedup import cut_points, drop_repeated_passages
+from netsentry.llm.substring_dedup import drop_repeated_passages, sampled_windows
 
 
 def prose(seed, n):
@@ -8,12 +8,25 @@ def prose(seed, n):
     return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
 
 
-def test_cuts_resist_insertions():
+def test_samples_resist_insertions():
     text = prose(1, 300)
-    before, after = set(cut_points(text)), {c - 7 for c in cut_points("insert " + text)}
+    before, after = set(sampled_windows(text, 150)[0]), {s - 7 for s in sampled_windows("insert " + text, 150)[0]}
     assert len(before & after) >= len(before) - 2
 
 
+def test_short_passages_go_whole_at_any_offset(spark):
+    rows, left = [], {}
+    for i in range(60):
+        rng = random.Random(i)
+        passage = " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(1, 6))) for _ in range(51))
+        before, after = "x" + prose(100 + i, 20 + i)[i:], prose(200 + i, 30)
+        rows += [(i, "<" + passage + ">" + prose(300 + i, 40)), (1000 + i, before + "[" + passage + "]" + after)]
+        left[1000 + i] = (before + "[]" + after, len(passage))
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got if r.doc_id >= 1000} == left
+    assert all(r.n_removed == 0 for r in got if r.doc_id < 1000)
+
+
 def test_shared_passage_goes_once(spark):
     passage = prose(2, 120)
     rows = [(1, prose(3, 60) + " " + passage, 0), (2, prose(4, 60) + " " + passage + " " + prose(5, 60), 0),
