@@ -9,7 +9,6 @@ Each row is scanned on its own, so the job needs no shuffle.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -26,7 +25,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{16,}")
+# Base64 lines may be indented, and their ends written as escapes, as in YAML and JSON files.
+LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M[A-P]|b3Blbn)[A-Za-z0-9+/]{40}")
+ENCODED = re.compile(rf"[A-Za-z0-9+/]+(?:{LINE_END}[A-Za-z0-9+/]+)*")
+ENCODED_PART = re.compile(rf"{LINE_END}|([A-Za-z0-9+/]+)")
+DER_START = re.compile(rb"\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\x00\x01]", re.S)
 MARKER = "[secret]"
 SSH_MAGIC = b"openssh-key-v1\0"
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
@@ -69,6 +74,45 @@ def key_kind(data: bytes) -> str | None:
     return None
 
 
+def key_size(data: bytes) -> int:
+    """The length that the key at the start of ``data`` states for itself, ``len(data)`` at most."""
+    if data.startswith(SSH_MAGIC):
+        at = len(SSH_MAGIC)
+        for _ in range(3):
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        public = int.from_bytes(data[at:at + 4], "big")
+        at += 4
+        while public >= 0 and at < len(data):  # the public keys and then the private part
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+            public -= 1
+    else:
+        width = data[1] & 0x7F if data[1] & 0x80 else 0
+        at = 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
+    return min(at, len(data))
+
+
+def encoded_key(text: str, start: int) -> tuple[str, int, int] | None:
+    """The private key whose base64 lines begin at ``start``; text after its stated length is not part of it."""
+    head = base64.b64decode(text[start:start + 40])
+    if not head.startswith(SSH_MAGIC) and not DER_START.match(head):
+        return None
+    digits = re.sub(LINE_END, "", ENCODED.match(text, start)[0])
+    digits = digits[:len(digits) - (len(digits) % 4 == 1)]
+    data = base64.b64decode(digits + "=" * (-len(digits) % 4))
+    size = key_size(data)
+    kind = key_kind(data[:size])
+    if not kind:
+        return None
+    left, end = -(-size * 4 // 3), start
+    for part in ENCODED_PART.finditer(text, start):
+        if part[1]:
+            end = part.start() + min(left, len(part[1]))
+            left -= len(part[1])
+            if left <= 0:
+                break
+    return kind, start, end + len(re.match("={0,2}", text[end:end + 2])[0])
+
+
 def signed_header(part: str) -> bool:
     """Whether ``part`` is a base64url JSON object that names its algorithm."""
     try:
@@ -83,19 +127,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
-    for m in HEX.finditer(text):
-        if len(m[0]) >= 16:
-            found.append(("hex", *m.span()))
-            if len(m[0]) % 2 == 0 and (kind := key_kind(bytes.fromhex(m[0]))):
-                found.append((kind, *m.span()))
+    hex_runs = {m.span() for m in HEX.finditer(text) if len(m[0]) >= 16}
+    found += [("hex", *run) for run in hex_runs]
+    for a, b in hex_runs | {m.span() for m in ANY_HEX.finditer(text)}:
+        if (b - a) % 2 == 0 and (kind := key_kind(bytes.fromhex(text[a:b]))):
+            found.append((kind, a, b))
     found += [("signed_token", *m.span()) for m in TOKEN.finditer(text) if signed_header(m[1])]
-    for m in ENCODED.finditer(text):
-        try:
-            kind = key_kind(base64.b64decode(re.sub(r"\s", "", m[0]), validate=True))
-        except binascii.Error:
-            continue
-        if kind:
-            found.append((kind, *m.span()))
+    found += [key for m in KEY_START.finditer(text) if (key := encoded_key(text, m.start()))]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

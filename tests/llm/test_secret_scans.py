@@ -21,6 +21,40 @@ def test_encoded_keys_need_consistent_lengths():
     assert find_secrets(bad) == []
 
 
+def made_up_key(size):
+    body = b"\x02\x01\x00" + b"\x02\x81" + bytes([size]) + b"\xa7" * size + b"\x02\x10" + b"\x09" * 16
+    return b"\x30\x81" + bytes([len(body)]) + body
+
+
+def test_keys_are_found_in_every_layout():
+    for size in (150, 151, 152):  # with none, one and two characters of padding
+        code = base64.b64encode(made_up_key(size)).decode()
+        lines = [code[i:i + 64] for i in range(0, len(code), 64)]
+        for end in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+            for follows in ("-----END KEY-----", "next words", "Word\nand more", ""):
+                before = "key:" + end
+                text = before + end.join(lines) + end + follows
+                span = (len(before), len(before + end.join(lines)))
+                assert find_secrets(text) == [("der_key", *span)], (size, end, follows)
+                assert mask(text) == before + "[secret]" + end + follows
+    one = base64.b64encode(made_up_key(151)).decode().rstrip("=")
+    assert len(find_secrets(one + "\n" + one)) == 2
+
+
+def test_openssh_keys_end_where_they_say():
+    field = lambda b: len(b).to_bytes(4, "big") + b
+    for size in range(90, 93):
+        key = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"q" * size)
+        code = base64.b64encode(key).decode()
+        assert find_secrets(code + "\nnext words") == [("ssh_key", 0, len(code))]
+
+
+def test_hex_keys_in_either_case():
+    key = made_up_key(150).hex()
+    assert find_secrets(key) == [("hex", 0, len(key)), ("der_key", 0, len(key))]
+    assert [s for s in find_secrets(key.upper()) if s[0] == "der_key"] == [("der_key", 0, len(key))]
+
+
 def test_signed_tokens_need_an_algorithm():
     part = lambda s: base64.urlsafe_b64encode(s).decode().rstrip("=")
     assert [s[0] for s in find_secrets(part(b'{"alg":"HS256"}') + ".abc.def")] == ["signed_token"]
