@@ -449,13 +449,14 @@ def write_alert_bundle(spark: SparkSession, folder: str, store_root: str | None
     """Write VDS, WAF and IDS alerts with evidence and counts; report what became visible.
 
     One row per alert type and target table: stored alerts, evidence rows
-    linked to them, and how many entered the daily counters.  Alerts and
-    evidence must match one to one.
+    linked to them, and how many entered the daily counters.  VDS and WAF alerts
+    and their evidence must match one to one; IDS alerts have no evidence.
     """
     root = store_root or scratch_path(spark, "alerts")
     feed = alert_feed(spark, folder)
     store = jb.run_alert_job(spark, feed, root, VDS_TOPIC, batch_id=0)
     jb.run_alert_job(spark, feed, root, WAF_TOPIC, batch_id=1)
+    jb.run_alert_job(spark, feed, root, IDS_TOPIC, batch_id=2)
     keep = ["alert_type", "alert_id", "alert_table", "route", "time"]
     alerts = (store.read(jb.alert_table_name(VDS_TOPIC)).select(*keep)
               .unionByName(store.read(jb.alert_table_name(WAF_TOPIC)).select(*keep)))
@@ -463,6 +464,12 @@ def write_alert_bundle(spark: SparkSession, folder: str, store_root: str | None
     linked = alerts.join(evidence, ["alert_type", "alert_id"], "left")
     counted = F.col("route").isin("online", "rule") & (F.col("alert_type") == "VDS") | (
         (F.col("route") == "online") & (F.col("alert_type") == "WAF"))
-    return linked.groupBy("alert_type", "alert_table", "evidence_table").agg(
+    routed = linked.groupBy("alert_type", "alert_table", "evidence_table").agg(
         F.count(F.lit(1)).alias("alerts"), F.count("evidence_table").alias("evidence"),
         F.count_if(counted & F.col("time").isNotNull()).alias("counted"))
+    ids_counted = jb.day_counts(store).filter(F.col("job") == "ids").agg(F.coalesce(F.sum("alerts"), F.lit(0)).alias("counted"))
+    ids = (store.read("alert_ids").select(F.lit("IDS").alias("alert_type"), F.lit("alert_ids").alias("alert_table"))
+           .groupBy("alert_type", "alert_table").agg(F.count(F.lit(1)).alias("alerts"))
+           .withColumn("evidence_table", F.lit(None).cast("string")).withColumn("evidence", F.lit(0).cast("bigint"))
+           .crossJoin(ids_counted))
+    return routed.unionByName(ids)

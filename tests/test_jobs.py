@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from netsentry import streaming as st
-from netsentry.plans import jobs
+from netsentry.plans import jobs, queries
 from netsentry.schema import VDS_TOPIC, WAF_TOPIC
 from netsentry.session import scratch_path
 from netsentry.sinks.store import BatchStore
@@ -73,6 +73,16 @@ def test_waf_rule_route_is_not_counted(spark):
     assert [(c.category, c.alerts) for c in jobs.day_counts(store).collect()] == [("rce", 1)]
 
 
+def test_alert_bundle_holds_all_three_kinds(spark, sf):
+    rows = queries.write_alert_bundle(spark, sf).collect()
+    assert {r.alert_type for r in rows} == {"IDS", "VDS", "WAF"}
+    ids, = [r for r in rows if r.alert_type == "IDS"]
+    counted = sum(sum(day) - day.day for day in queries.ids_daily_counts(spark, sf).collect())
+    assert (ids.alert_table, ids.evidence_table, ids.evidence) == ("alert_ids", None, 0)
+    assert (ids.alerts, ids.counted) == (queries.ids_alerts(spark, sf).count(), counted)
+    assert all(r.evidence == r.alerts for r in rows if r.alert_type != "IDS")
+
+
 def test_starting_offsets_from_commits(spark):
     at = dt.datetime(2024, 1, 1)
     offsets = spark.createDataFrame(
