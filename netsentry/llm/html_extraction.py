@@ -30,24 +30,32 @@ LEFT_OUT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadc
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span "
                         "strong sub sup time tt u var wbr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+CLOSES_P = frozenset("address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form h1 "
+                     "h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split())
+KEEPS_P = frozenset("button caption object table td template th".split())  # a p outside these stays open inside them
 LONG_BLOCK, MANY_LINKS, MANY_STOP_WORDS = 80, 0.5, 0.15
 SCHEMA = "page_id long, url string, text string, n_chars long"
 
 
 class Blocks(HTMLParser):
-    """Collects (text, characters in links) for every block outside left-out markup."""
+    """Collects (text, characters in links, places) for every block outside left-out markup.
+
+    Places are the numbers of the articles around a block and of the forms and
+    named elements that hide it unless they hold the page's main text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.found: list[tuple[str, int, list[int]]] = []
+        self.open: list[tuple[str, bool, int | None]] = []
+        self.kinds: list[str] = []
         self.parts: list[str] = []
         self.hidden = self.links = self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((text, self.linked))
+            self.found.append((text, self.linked, [place for _, _, place in self.open if place is not None]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -55,23 +63,40 @@ class Blocks(HTMLParser):
             self.links = 1
         if tag not in INLINE_TAGS:
             self.end_block()
+        if tag in CLOSES_P:
+            self.close_paragraph()
         if tag in VOID_TAGS or tag == "p" and not attrs:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         page = tag in ("html", "body", "article", "main")
-        hide = tag in LEFT_OUT_TAGS or not page and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+        named = not page and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+        wrapper = tag == "form" or named and tag not in LEFT_OUT_TAGS and tag not in INLINE_TAGS
+        hide = not wrapper and (tag in LEFT_OUT_TAGS or named)
         if hide or tag not in INLINE_TAGS:
-            self.open.append((tag, hide))
+            place = None
+            if wrapper or tag in ("article", "main"):
+                place = len(self.kinds)
+                self.kinds.append("wrapper" if wrapper else tag)
+            self.open.append((tag, hide, place))
             self.hidden += hide
 
+    def close_paragraph(self) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == "p":
+                self.hidden -= sum(hide for _, hide, _ in self.open[i:])
+                del self.open[i:]
+            elif self.open[i][0] not in KEEPS_P:
+                continue
+            return
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
         if tag not in INLINE_TAGS:
             self.end_block()
-        if any(name == tag for name, _ in self.open):
+        if any(name == tag for name, _, _ in self.open):
             while True:
-                name, hide = self.open.pop()
+                name, hide, _ = self.open.pop()
                 self.hidden -= hide
                 if name == tag:
                     break
@@ -82,14 +107,36 @@ class Blocks(HTMLParser):
             self.linked += self.links * len(data.strip())
 
 
+def shown_blocks(parser: Blocks) -> list[tuple[str, int]]:
+    """The blocks outside wrappers, or in wrappers that hold the longest article or most of its text.
+
+    Without an article, the main element or else the whole page stands for it.
+    """
+    sizes = [0] * len(parser.kinds)
+    for text, _, places in parser.found:
+        for place in places:
+            sizes[place] += len(text)
+    longest = [max((i for i, k in enumerate(parser.kinds) if k == kind), key=sizes.__getitem__)
+               for kind in ("article", "main") if kind in parser.kinds]
+    around = {p for _, _, places in parser.found if not set(places).isdisjoint(longest)
+              for p in places[:max(i for i, place in enumerate(places) if place in longest)]}
+    inside = [places[places.index(longest[0]):] if longest else places for _, _, places in parser.found
+              if not longest or longest[0] in places]
+    whole = sizes[longest[0]] if longest else sum(len(text) for text, _, _ in parser.found)
+    around |= {p for places in inside for p in places if sizes[p] > whole / 2}
+    return [(text, linked) for text, linked, places in parser.found
+            if all(parser.kinds[p] != "wrapper" or p in around for p in places)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line; a null or empty page has none."""
     parser = Blocks()
     parser.feed(html if isinstance(html, str) else "")
     parser.close()
     parser.end_block()
+    found = shown_blocks(parser)
     labels: list[bool | None] = []
-    for text, linked in parser.found:
+    for text, linked in found:
         words = re.findall(r"[^\W\d_]+", text.lower())
         stops = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
         if linked > MANY_LINKS * len(text):
@@ -106,7 +153,7 @@ def main_text(html: str | None) -> str:
             elif last:
                 nearest[i][last[1]] = min(nearest[i][last[1]], abs(i - last[0]))
     keep = [near[True] <= near[False] if label is None else label for label, near in zip(labels, nearest)]
-    return " ".join(text for (text, _), k in zip(parser.found, keep) if k)
+    return " ".join(text for (text, _), k in zip(found, keep) if k)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

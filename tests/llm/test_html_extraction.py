@@ -17,3 +17,16 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, extract_text(pages).collect()), key=str)
     assert got == [(1, None, "", 0), (2, "u", "a", 1), (2, "u", "a", 1), (None, "u", "", 0)]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_wrappers_do_not_hide_the_main_text():
+    story = "The story of the town is long and it was told to all of the people who lived in it for many years."
+    reply = "This is a reply to the story and it is long enough to look like a part of the text of the page."
+    for wrapper in ("<div class='layout has-sidebar'>", "<form>", "<div id='social'>"):
+        end = "</form>" if wrapper == "<form>" else "</div>"
+        for tag in ("article", "main", "div"):
+            assert main_text(f"{wrapper}<{tag}><p>{story}</p></{tag}>{end}") == story
+            assert main_text(f"<{tag}>{wrapper}<p>{story}</p>{end}</{tag}>") == story
+    comments = f"<div class='comments'><article><p>{reply}</p></article></div>"
+    assert main_text(f"<article><p>{story}</p></article>{comments}") == story
+    assert main_text(f"<article><p class='share'>Share<p>{story}</p></article>") == story
