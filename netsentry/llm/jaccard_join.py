@@ -1,9 +1,8 @@
 """Links documents whose five-word shingles overlap by a Jaccard similarity of 0.8 or more.
 
-Every distinct shingle set gets a MinHash signature, stored as a forest of
-sorted prefixes: two sets are candidates if they share a long enough prefix in
-any tree.  The matched prefix is shortened from full depth until pairs at the
-threshold are found with the wanted recall.  Candidates that hang together are
+Every distinct shingle set gets a MinHash signature in bands of equal length: two
+sets are candidates if they agree in any whole band.  The length is the largest at
+which pairs at the threshold are found with the wanted recall.  Candidates that hang together are
 then compared exactly, in blocks of bounded size, so that a very large group is
 spread over many tasks and no table of all its pairs is ever built.
 """
