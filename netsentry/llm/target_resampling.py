@@ -162,7 +162,8 @@ def draw(scores: DataFrame, share: float = SHARE, min_words: int = MIN_WORDS) ->
     Ties go to the smaller id.  Rows are sorted in ranges; a row's rank is its
     place in its range after all rows of the ranges before.
     """
-    ordered = (scores.withColumn("long_enough", F.col("n_words") >= min_words)
+    # Sorting in ranges reads its input twice, so the scores are stored first.
+    ordered = (saved(scores, "scores").withColumn("long_enough", F.col("n_words") >= min_words)
                .repartitionByRange(F.desc("long_enough"), F.desc("score"), F.asc_nulls_last("doc_id"))
                .sortWithinPartitions(F.desc("long_enough"), F.desc("score"), F.asc_nulls_last("doc_id")))
     placed = saved(ordered.withColumn("place", F.monotonically_increasing_id()), "ranges")
