@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EDGE_SPACE = r"^\s+|\s+$"
+_SPACE = " \t\n\x0b\f\r"
+# Closes the list a line is checked in; a line cannot hold it by chance.
+_MARK = 7046029254386353131
 
 
 def split_lines(msgs: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def split_lines(msgs: DataFrame) -> DataFrame:
 
 def record_text(line: Column) -> Column:
     """The line trimmed of surrounding white space."""
-    return F.regexp_replace(line, _EDGE_SPACE, "")
+    return F.btrim(line, F.lit(_SPACE))
 
 
 def is_blank(line: Column) -> Column:
@@ -39,15 +41,24 @@ def is_blank(line: Column) -> Column:
 def is_record(line: Column) -> Column:
     """True when the trimmed line is exactly one JSON object with at least one key.
 
-    The object parser stops at the end of the first object, so the line must also
-    be the only item of a list, and one of two if another item follows it; a
-    line that closes the list itself has the same length both times.
+    Nearly every line is a record, and JSON itself allows the usual white space
+    around one, so a line is trimmed, which costs more than the check, only if
+    it fails untrimmed.
     """
-    text = record_text(line)
-    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
-    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-             & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
-    return F.coalesce(text.startswith("{") & alone & (F.size(fields) > 0), F.lit(False))
+    return F.coalesce(_is_whole_object(line) | _is_whole_object(record_text(line)), F.lit(False))
+
+
+def _is_whole_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object with a key, and nothing follows it.
+
+    Both tests skip over the values without keeping them.  In a list that a
+    mark closes, the mark comes second only if the text is one whole value;
+    that parser allows single quotes and bare control characters, so a strict
+    one, which stops at the end of the first value, reads the text as well.
+    """
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(f",{_MARK}]")), "$[1]")
+    strict = F.from_json(text, "damage string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"})
+    return text.rlike(r"^\s*\{\s*[^\s}]") & (second == str(_MARK)) & strict["damage"].isNull()
 
 
 def decode_json(lines: DataFrame) -> DataFrame:
