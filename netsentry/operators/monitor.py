@@ -162,12 +162,12 @@ SELECT job, minute, COUNT(*) AS batches, CAST(SUM(rows_written) AS BIGINT) AS ro
        coalesce(MAX(max_row_id), 0) AS high_water
 FROM m GROUP BY 1, 2"""
 
-_TOPIC_JOBS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS topic, '{j}' AS job" for t, js in TOPIC_JOBS.items() for j in js)
+TOPIC_JOBS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS topic, '{j}' AS job" for t, js in TOPIC_JOBS.items() for j in js)
 
 STALLED_JOBS_SQL = f"""WITH msgs AS (
   SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival FROM xdr_feed
   UNION SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival FROM alert_feed),
-tj AS ({_TOPIC_JOBS_SQL}),
+tj AS ({TOPIC_JOBS_SQL}),
 jm AS (SELECT tj.job, {_epoch_sql('arrival')} - {_epoch_sql('arrival')} % 60 AS minute, COUNT(*) AS messages
        FROM msgs JOIN tj USING (topic) GROUP BY 1, 2),
 w AS (SELECT DISTINCT job, {_epoch_sql('batch_time')} - {_epoch_sql('batch_time')} % 60 AS minute
@@ -184,7 +184,7 @@ SELECT job, minute AS from_minute, nxt AS to_minute FROM n WHERE nxt - minute >=
 UNION ALL
 SELECT job, CAST(NULL AS BIGINT), CAST(1778025600 AS BIGINT) FROM jobs WHERE job NOT IN (SELECT job FROM w)"""
 
-_LATEST_COMMITS_SQL = """commits AS (
+LATEST_COMMITS_SQL = """commits AS (
   SELECT consumer, topic, kafka_partition,
          arg_max(committed_offset, committed_at::VARCHAR || lpad(committed_offset::VARCHAR, 20, '0')) AS committed_offset
   FROM (SELECT DISTINCT * FROM topic_offsets) GROUP BY 1, 2, 3),
@@ -193,14 +193,14 @@ ids AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM xdr_feed
 ranges AS (SELECT topic, kafka_partition, MIN(kafka_offset) AS oldest_offset, MAX(kafka_offset) AS newest_offset
            FROM ids GROUP BY 1, 2)"""
 
-CONSUMER_LAG_SQL = f"""WITH {_LATEST_COMMITS_SQL}
+CONSUMER_LAG_SQL = f"""WITH {LATEST_COMMITS_SQL}
 SELECT c.consumer, c.topic, c.kafka_partition, c.committed_offset, r.oldest_offset, r.newest_offset,
        (r.oldest_offset <= c.committed_offset AND c.committed_offset <= r.newest_offset + 1) AS in_range,
        (SELECT COUNT(*) FROM ids i WHERE i.topic = c.topic AND i.kafka_partition = c.kafka_partition
           AND i.kafka_offset >= c.committed_offset) AS pending
 FROM commits c LEFT JOIN ranges r USING (topic, kafka_partition)"""
 
-RESUME_FROM_OFFSETS_SQL = f"""WITH {_LATEST_COMMITS_SQL},
+RESUME_FROM_OFFSETS_SQL = f"""WITH {LATEST_COMMITS_SQL},
 starts AS (SELECT c.consumer, c.topic, c.kafka_partition, c.committed_offset AS start
            FROM commits c JOIN ranges r USING (topic, kafka_partition)
            WHERE c.committed_offset BETWEEN r.oldest_offset AND r.newest_offset)

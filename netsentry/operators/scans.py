@@ -141,6 +141,13 @@ def scan_alert_id(*cols):
     return F.xxhash64(*cols)
 
 
+def alert_limit(internal_threshold: int = INTERNAL_THRESHOLD, external_threshold: int = EXTERNAL_THRESHOLD):
+    """The hits a group may have without an alert: none if half-open, else by port class."""
+    return (F.when(F.col("conntype") == "semiconn", F.lit(0))
+            .when(F.col("port_class") == "internal", F.lit(internal_threshold))
+            .otherwise(F.lit(external_threshold)))
+
+
 def scan_alerts(key_rows: DataFrame, internal_threshold: int = INTERNAL_THRESHOLD,
                 external_threshold: int = EXTERNAL_THRESHOLD) -> DataFrame:
     """Alerts of all three detectors, with hits and a stable alert id.
@@ -149,10 +156,7 @@ def scan_alerts(key_rows: DataFrame, internal_threshold: int = INTERNAL_THRESHOL
     threshold of their port class.
     """
     counts = key_rows.groupBy(*SCAN_KEY).agg(F.count(F.lit(1)).alias("hits"))
-    limit = (F.when(F.col("conntype") == "semiconn", F.lit(0))
-             .when(F.col("port_class") == "internal", F.lit(internal_threshold))
-             .otherwise(F.lit(external_threshold)))
-    return (counts.filter(F.col("hits") > limit)
+    return (counts.filter(F.col("hits") > alert_limit(internal_threshold, external_threshold))
             .select(scan_alert_id(*[F.col(c) for c in SCAN_KEY]).alias("alert_id"), *SCAN_KEY, "hits"))
 
 

@@ -146,18 +146,6 @@ def rollups_from_detail(detail: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def merge_traffic_totals(state: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Stored finest-grain totals plus new deltas, per (minute, sip, proto, direction).
-
-    Keys compare exactly: a NULL sip in the deltas never matches a stored sip
-    (stored rows never hold NULL), and grouping keeps it as its own key.
-    """
-    cols = ["minute", "sip", "proto", "direction", "bytes", "records"]
-    return (state.select(*cols).unionByName(deltas.select(*cols))
-            .groupBy("minute", "sip", "proto", "direction")
-            .agg(F.sum("bytes").alias("bytes"), F.sum("records").alias("records")))
-
-
 def traffic_grouping_sets(flows: DataFrame) -> DataFrame:
     """The four groupings (minute; minute+proto; minute+sip; minute+sip+proto) in one pass.
 

@@ -3,9 +3,9 @@
 Each ``*_batch`` function turns one batch of messages into the job's output
 tables and writes them to a :class:`~netsentry.sinks.store.BatchStore` under
 the batch id, committing them together.  The caller starts the attempt with
-``store.begin(batch_id)``.  The batch jobs run the whole feed as
-one batch; the streaming jobs call the same functions from ``foreachBatch``,
-so a stream and a batch run produce the same stored rows.
+``store.begin(batch_id)``.  A batch run takes all messages after the job's
+saved offsets as one batch; the streaming jobs call the same functions from
+``foreachBatch``, so a stream and a batch run produce the same stored rows.
 
 Intermediate results that several outputs read are written once to the store
 and read back, which cuts the lineage and avoids re-parsing JSON.
@@ -21,11 +21,13 @@ from netsentry.operators import rejects as rj
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
 from netsentry.operators.flatten import flat_xdr_columns
+from netsentry.operators.monitor import LATEST_COMMITS_SQL, TOPIC_JOBS, TOPIC_JOBS_SQL, latest_commits, partition_ranges
 from netsentry.schema import (
     IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, XDR_TOPICS, ids_schema, xdr_fields, xdr_schema,
 )
-from netsentry.sinks.store import BatchStore
+from netsentry.sinks.store import SEED, BatchStore
 from netsentry.sources import parse_records, split_lines
+from netsentry.sources.feed_sql import line_ctes
 
 DETAIL_KEYS = ["minute", "sip", "proto", "direction"]
 DETAIL_MEASURES = ["bytes", "records"]
@@ -57,7 +59,8 @@ def _distinct(msgs: DataFrame) -> DataFrame:
 
 
 def _quarantine(msgs: DataFrame, job: str) -> DataFrame:
-    return rj.reject_bad_lines(split_lines(_distinct(msgs)), [job])
+    # Copies of a message are removed from its few rejected lines, not from whole messages.
+    return rj.reject_bad_lines(split_lines(msgs.select(*MESSAGE_COLUMNS)), [job]).distinct()
 
 
 # --- traffic -------------------------------------------------------------------
@@ -82,15 +85,25 @@ def traffic_totals(store: BatchStore, base: DataFrame | None = None) -> DataFram
 
 # --- port scans ------------------------------------------------------------------
 
+SCAN_ALERTS = ("alert_id bigint, bucket bigint, conntype string, host string, scantype string, port_class string, "
+               "hits bigint, crossed boolean, hour bigint")
+
+
+def _hour(bucket):
+    return bucket - bucket % 3600
+
+
 def scan_batch(store: BatchStore, batch_id: int, msgs: DataFrame, internal_threshold: int = sc.INTERNAL_THRESHOLD,
                external_threshold: int = sc.EXTERNAL_THRESHOLD) -> None:
-    """Key the batch's records, then re-decide every bucket the batch touched.
+    """Add the batch's records to the running hits of their groups, and store what that adds to alerts.
+
+    A group that already was over its threshold gets the new hits and their
+    records.  One that has just crossed it gets all of its hits, and the records
+    of earlier batches as evidence too.  So a burst split over batches alerts,
+    late records join their bucket, and no evidence is written twice.
 
-    Keyed rows (narrow) and the flat records behind them are stored per hour of
-    their bucket; both come from one parse of the batch.  Alerts and evidence
-    of a touched bucket are recomputed from all of its stored rows, so a burst
-    split over batches still alerts, late records join their bucket, and the
-    newest version of a bucket replaces older ones.
+    Earlier rows are read by hour of the bucket.  An alert keeps the id under
+    which its key is stored.
     """
     pos = ["kafka_partition", "kafka_offset", "line_no"]
     msgs = msgs.filter(F.col("topic") == SCAN_TOPIC)
@@ -98,57 +111,76 @@ def scan_batch(store: BatchStore, batch_id: int, msgs: DataFrame, internal_thres
     records = parse_records(msgs, xdr_schema())
     names = [name for _, _, name, _ in xdr_fields()]
     carried = [c.alias("flat_" + n) for c, n in zip(flat_xdr_columns(F.col("rec")), names)]
-    cands = sc.scan_candidates(records, extra=carried).withColumn(
-        "hour", sc.scan_bucket(F.col("t")) - sc.scan_bucket(F.col("t")) % 3600)
+    cands = sc.scan_candidates(records, extra=carried).withColumn("hour", _hour(sc.scan_bucket(F.col("t"))))
     store.write_table(QUARANTINE, batch_id, _quarantine(msgs, "portscan"), ["job"])
     flat = cands.filter(sc.is_keyed()).select(*pos, "hour", *[F.col("flat_" + n).alias(n) for n in names])
     store.write_table("scan_flat", batch_id, flat, ["hour"])
     rows = sc.scan_key_rows(cands.drop(*["flat_" + n for n in names]))
-    rows = rows.withColumn("hour", F.col("bucket") - F.col("bucket") % 3600)
-    store.write_table("scan_key_rows", batch_id, rows, ["hour"])
+    store.write_table("scan_key_rows", batch_id, rows.withColumn("hour", _hour(F.col("bucket"))), ["hour"])
     mine = store.read_current("scan_key_rows")
-
-    hours = [r["hour"] for r in mine.select("hour").distinct().collect()]
-
-    def pool(name: str) -> DataFrame:
-        # Committed rows of the touched hours from other batches, plus this batch's rows.
-        other = store.read(name).filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id))
-        return other.drop("batch_id").unionByName(store.read_current(name))
-
-    # Every bucket of a touched hour is re-decided from all of its rows; a bucket the
-    # batch did not touch gets the same alerts again.  No join on the bucket is needed,
-    # so a flooded bucket is never gathered into one task before its rows are counted.
-    bucket_rows = pool("scan_key_rows")
-    store.write_table("scan_touched", batch_id, bucket_rows.select("hour", "bucket").distinct())
-    alerts = sc.scan_alerts(bucket_rows, internal_threshold, external_threshold)
-    store.write_table("scan_alert_versions", batch_id, alerts)
-    decided = store.read_current("scan_alert_versions")
-    evidence_ids = sc.alerted_rows(bucket_rows, decided).select(
-        "alert_id", F.col("conntype").alias("alert_type"), "bucket", "hour", *pos)
-    store.write_table("scan_evidence_ids", batch_id, evidence_ids.drop("hour"))
-    evidence = evidence_ids.join(pool("scan_flat").drop("hour"), pos, "inner").drop("hour")
-    store.write_table("portscan_xdr", batch_id, evidence)
+    store.write_table("scan_hits", batch_id, mine.groupBy(*sc.SCAN_KEY, "hour").agg(F.count("*").alias("hits")), ["hour"])
+    new = store.read_current("scan_hits")
+    hours = [r["hour"] for r in new.select("hour").distinct().collect()]
+
+    def earlier(name: str, schema: str | None = None) -> DataFrame:
+        rows = store.read(name, schema)
+        return rows.filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id)).drop("batch_id")
+
+    before = earlier("scan_hits").groupBy(*sc.SCAN_KEY).agg(F.sum("hits").alias("before"))
+    known = earlier("scan_alerts", SCAN_ALERTS).groupBy(*sc.SCAN_KEY).agg(F.min("alert_id").alias("stored_id"))
+    groups = (new.join(before, sc.SCAN_KEY, "left").join(known, sc.SCAN_KEY, "left")
+              .withColumn("before", F.coalesce("before", F.lit(0))))
+    limit = sc.alert_limit(internal_threshold, external_threshold)
+    crossed = F.col("before") <= limit
+    alerts = groups.filter(F.col("before") + F.col("hits") > limit).select(
+        F.coalesce("stored_id", sc.scan_alert_id(*[F.col(c) for c in sc.SCAN_KEY])).alias("alert_id"), *sc.SCAN_KEY,
+        F.when(crossed, F.col("before") + F.col("hits")).otherwise(F.col("hits")).alias("hits"),
+        (crossed & (F.col("before") > 0)).alias("crossed"), "hour")
+    store.write_table("scan_alerts", batch_id, alerts, ["hour"])
+    decided = store.read_current("scan_alerts")
+
+    def evidence(rows: DataFrame, alerts: DataFrame, records: DataFrame) -> DataFrame:
+        keyed = sc.alerted_rows(rows, alerts).select("alert_id", F.col("conntype").alias("alert_type"), "bucket", *pos)
+        return keyed.join(records.drop("hour"), pos)
+
+    store.write_table("portscan_xdr", batch_id, evidence(mine, decided, store.read_current("scan_flat")).unionByName(
+        evidence(earlier("scan_key_rows"), decided.filter("crossed"), earlier("scan_flat"))))
     store.commit(batch_id)
 
 
-def _latest_per_bucket(store: BatchStore, name: str) -> DataFrame:
-    latest = store.read("scan_touched").groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    return store.read(name).join(latest, ["bucket", "batch_id"], "left_semi").drop("batch_id")
+def _alert_rows(alerts: DataFrame) -> DataFrame:
+    return alerts.select("alert_id", *sc.SCAN_KEY, "hits", F.lit(False).alias("crossed"), _hour(F.col("bucket")).alias("hour"))
+
+
+def seed_scan_alerts(store: BatchStore, state: DataFrame) -> None:
+    """Take over stored scan alerts, so that their ids are kept and their hits grow."""
+    store.seed({"scan_alerts": _alert_rows(state)}, {"scan_alerts": ["hour"]})
+
+
+def add_scan_alerts(store: BatchStore, batch_id: int, alerts: DataFrame) -> None:
+    """Store finished alerts as one batch."""
+    store.write_batch(batch_id, {"scan_alerts": _alert_rows(alerts)}, {"scan_alerts": ["hour"]})
+
+
+def _seeded():
+    return F.col("batch_id") == F.lit(SEED)
 
 
 def current_scan_alerts(store: BatchStore) -> DataFrame:
-    """Alerts as decided by the newest batch that touched each bucket."""
-    return _latest_per_bucket(store, "scan_alert_versions")
+    """Alerts over all records the store has taken, without the hits it took over."""
+    return (store.read("scan_alerts").filter(~_seeded()).groupBy(*sc.SCAN_KEY)
+            .agg(F.min("alert_id").alias("alert_id"), F.sum("hits").alias("hits")).select("alert_id", *sc.SCAN_KEY, "hits"))
 
 
-def current_scan_evidence(store: BatchStore) -> DataFrame:
-    """Flat evidence records of the current alerts (the scan evidence table)."""
-    return _latest_per_bucket(store, "portscan_xdr")
+def stored_scan_alerts(store: BatchStore) -> DataFrame:
+    """All stored alerts: those taken over, extended with the hits found since, and new ones."""
+    rows = store.read("scan_alerts")
+    return sc.merge_scan_alerts(rows.filter(_seeded()), rows.filter(~_seeded()))
 
 
-def merged_scan_alerts(store: BatchStore, base: DataFrame) -> DataFrame:
-    """Stored alerts (``base``) extended with the current alerts, keeping stored ids."""
-    return sc.merge_scan_alerts(base, current_scan_alerts(store))
+def current_scan_evidence(store: BatchStore) -> DataFrame:
+    """Flat evidence records of the alerts: one for each hit and detector."""
+    return store.read("portscan_xdr")
 
 
 # --- alerts ------------------------------------------------------------------------
@@ -200,32 +232,134 @@ def day_counts(store: BatchStore, base: DataFrame | None = None) -> DataFrame:
     return store.totals("count_deltas", ["day", "job", "category"], ["alerts"], base)
 
 
-# --- whole-feed runs -----------------------------------------------------------------
+# --- runs from saved offsets ---------------------------------------------------------
 
-def run_traffic_job(spark: SparkSession, feed: DataFrame, store_root: str, batch_id: int = 0) -> BatchStore:
-    """The traffic job over a whole feed, as one committed batch."""
-    store = BatchStore(spark, store_root)
+OFFSETS = "offsets"
+INTAKE = "intake"
+COMMIT = "consumer string, topic string, kafka_partition int, committed_offset bigint, committed_at timestamp"
+POSITION = "consumer string, topic string, kafka_partition int, start_offset bigint, next_offset bigint"
+
+
+def job_topics(job: str) -> list[str]:
+    """The topics that a job consumes."""
+    return [topic for topic, jobs in TOPIC_JOBS.items() if job in jobs]
+
+
+def job_batch(store: BatchStore, batch_id: int, msgs: DataFrame, job: str) -> None:
+    """One batch of a job, by its name."""
+    if job == "traffic":
+        traffic_batch(store, batch_id, msgs)
+    elif job == "portscan":
+        scan_batch(store, batch_id, msgs)
+    elif job == "ids":
+        ids_batch(store, batch_id, msgs)
+    else:
+        routed_alert_batch(store, batch_id, msgs, job_topics(job)[0])
+
+
+def positions(store: BatchStore, job: str, msgs: DataFrame, commits: DataFrame | None = None) -> DataFrame:
+    """Where a job goes on in each partition of ``msgs``, and where it will stand afterwards.
+
+    With ``commits``, the consumer offsets kept so far, only partitions that have
+    one are read.  An offset outside the retained range is lost, and reading goes
+    on after the newest message.  Without them, reading starts at the oldest
+    message that the store has not taken.
+
+    There is one row per partition, so the rows pass through the driver.
+    """
+    saved = store.read(OFFSETS, COMMIT).drop("batch_id")
+    if commits is not None:
+        saved = saved.unionByName(commits.select(*saved.columns))
+    latest = latest_commits(saved.filter(F.col("consumer") == job)).drop("consumer")
+    after = F.col("newest_offset") + 1
+    if commits is not None:
+        how, start = "inner", F.when(F.col("committed_offset").between(F.col("oldest_offset"), F.col("newest_offset")),
+                                     F.col("committed_offset")).otherwise(after)
+    else:
+        how, start = "left", F.least(F.greatest("committed_offset", "oldest_offset"), after)
+    rows = partition_ranges(msgs).join(latest, ["topic", "kafka_partition"], how).select(
+        F.lit(job).alias("consumer"), "topic", "kafka_partition", start.alias("start_offset"), after.alias("next_offset"))
+    return store.spark.createDataFrame(rows.collect(), POSITION)
+
+
+def run_job(store: BatchStore, job: str, feed: DataFrame, commits: DataFrame | None = None) -> DataFrame:
+    """Run a job once over the messages it has not taken, and commit its results and new offsets together.
+
+    A second run over the same messages writes nothing, and a run after a
+    failure starts where the last complete one ended.  Copies of a message have
+    one offset, so they are read together and count once.  Returns the positions.
+    """
+    msgs = feed.filter(F.col("topic").isin(job_topics(job)))
+    found = positions(store, job, msgs, commits)
+    if found.filter("start_offset < next_offset").isEmpty():
+        return found
+    batch_id = store.next_batch()
     store.begin(batch_id)
-    traffic_batch(store, batch_id, _distinct(feed))
+    new = (msgs.join(found.select("topic", "kafka_partition", "start_offset"), ["topic", "kafka_partition"])
+           .filter(F.col("kafka_offset") >= F.col("start_offset")).select(*msgs.columns))
+    store.write_table(INTAKE, batch_id, _intake(new, job))
+    store.write_table(OFFSETS, batch_id, found.select(
+        "consumer", "topic", "kafka_partition", F.col("next_offset").alias("committed_offset"),
+        F.current_timestamp().alias("committed_at")))
+    job_batch(store, batch_id, new, job)
+    return found
+
+
+def _intake(msgs: DataFrame, job: str) -> DataFrame:
+    """Messages and non-blank lines per partition, copies once."""
+    lines = F.size(F.filter(F.split("value", "\n", -1), lambda line: line.rlike(r"\S")))
+    return (msgs.select("topic", "kafka_partition", "kafka_offset", lines.alias("lines")).distinct()
+            .groupBy("topic", "kafka_partition").agg(F.count("*").alias("messages"), F.sum("lines").alias("lines"))
+            .withColumn("consumer", F.lit(job)))
+
+
+def seed_state(store: BatchStore, traffic: DataFrame, scans: DataFrame, days: DataFrame) -> None:
+    """Take over the totals, scan alerts and daily counters stored so far, so that later runs add to them."""
+    detail = traffic.select(*DETAIL_KEYS, *DETAIL_MEASURES)
+    store.seed(tr.rollups_from_detail(detail) | {"traffic_detail": detail, "scan_alerts": _alert_rows(scans),
+                                                 "count_deltas": days.select("day", "category", "alerts", "job")},
+               {"scan_alerts": ["hour"], "count_deltas": ["job"]})
+
+
+def catch_up(store: BatchStore, feeds: dict[str, DataFrame], commits: DataFrame) -> DataFrame:
+    """Run all jobs once from their saved offsets; one row per consumer and partition with what it read.
+
+    ``feeds`` has the messages of each job.  ``accepted`` counts the lines that
+    became records of the job, ``rejected`` those now in quarantine.
+    """
+    first = store.next_batch()
+    found = None
+    for job, feed in feeds.items():
+        rows = run_job(store, job, feed, commits)
+        found = rows if found is None else found.unionByName(rows)
+    keys = ["consumer", "topic", "kafka_partition"]
+    taken = store.read(INTAKE, "topic string, kafka_partition int, messages bigint, lines bigint, consumer string")
+    rejects = store.read(QUARANTINE, "topic string, kafka_partition int, job string")
+    rejected = (rejects.filter(F.col("batch_id") >= first).groupBy(F.col("job").alias("consumer"), "topic", "kafka_partition")
+                .agg(F.count("*").alias("rejected")))
+    report = found.join(taken.filter(F.col("batch_id") >= first), keys, "left").join(rejected, keys, "left")
+    return report.na.fill(0, ["messages", "lines", "rejected"]).select(
+        *keys, "start_offset", "next_offset", "messages", (F.col("lines") - F.col("rejected")).alias("accepted"), "rejected")
+
+
+def run_traffic_job(spark: SparkSession, feed: DataFrame, store_root: str) -> BatchStore:
+    """The traffic job over the messages of a feed that the store has not taken."""
+    store = BatchStore(spark, store_root)
+    run_job(store, "traffic", feed)
     return store
 
 
-def run_scan_job(spark: SparkSession, feed: DataFrame, store_root: str, batch_id: int = 0) -> BatchStore:
-    """The scan job over a whole feed, as one committed batch."""
+def run_scan_job(spark: SparkSession, feed: DataFrame, store_root: str) -> BatchStore:
+    """The scan job over the messages of a feed that the store has not taken."""
     store = BatchStore(spark, store_root)
-    store.begin(batch_id)
-    scan_batch(store, batch_id, _distinct(feed))
+    run_job(store, "portscan", feed)
     return store
 
 
-def run_alert_job(spark: SparkSession, feed: DataFrame, store_root: str, topic: str, batch_id: int = 0) -> BatchStore:
-    """The ingestion job of one alert topic over a whole feed, as one committed batch."""
+def run_alert_job(spark: SparkSession, feed: DataFrame, store_root: str, topic: str) -> BatchStore:
+    """The ingestion job of one alert topic over the messages of a feed that the store has not taken."""
     store = BatchStore(spark, store_root)
-    store.begin(batch_id)
-    if topic == IDS_TOPIC:
-        ids_batch(store, batch_id, _distinct(feed))
-    else:
-        routed_alert_batch(store, batch_id, _distinct(feed), topic)
+    run_job(store, TOPIC_JOBS[topic][0], feed)
     return store
 
 
@@ -249,3 +383,24 @@ def fresh_messages(store: BatchStore, batch_id: int, msgs: DataFrame) -> DataFra
     seen = (store.read(SEEN).filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id))
             .select(*ids, "hour"))
     return batch.join(seen, [*ids, "hour"], "left_anti").drop("hour")
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+CATCH_UP_SQL = f"""WITH {LATEST_COMMITS_SQL},
+tj AS ({TOPIC_JOBS_SQL}),
+{line_ctes('xdr_feed', None, 'x_')}, {line_ctes('alert_feed', None, 'a_')},
+lines AS (SELECT topic, kafka_partition, kafka_offset, line FROM x_lines
+          UNION ALL SELECT topic, kafka_partition, kafka_offset, line FROM a_lines),
+pos AS (SELECT c.consumer, topic, kafka_partition, newest_offset + 1 AS next_offset,
+               CASE WHEN committed_offset BETWEEN oldest_offset AND newest_offset THEN committed_offset
+                    ELSE newest_offset + 1 END AS start_offset
+        FROM commits c JOIN ranges USING (topic, kafka_partition) JOIN tj USING (topic) WHERE tj.job = c.consumer),
+rej AS ({rj.REJECT_BAD_LINES_SQL})
+SELECT consumer, topic, kafka_partition, start_offset, next_offset,
+  (SELECT COUNT(*) FROM ids i WHERE i.topic = pos.topic AND i.kafka_partition = pos.kafka_partition
+     AND i.kafka_offset >= start_offset) AS messages,
+  (SELECT COUNT(*) FROM lines l WHERE l.topic = pos.topic AND l.kafka_partition = pos.kafka_partition
+     AND l.kafka_offset >= start_offset AND regexp_matches(line, '\\S')) - rejected AS accepted, rejected
+FROM (SELECT pos.*, (SELECT COUNT(*) FROM rej r WHERE r.job = pos.consumer AND r.topic = pos.topic
+        AND r.kafka_partition = pos.kafka_partition AND r.kafka_offset >= start_offset) AS rejected FROM pos) pos"""

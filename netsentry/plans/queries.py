@@ -24,6 +24,7 @@ from netsentry.schema import (
     IDS_TOPIC, MESSAGE_COLUMNS, RECORD_ID, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, xdr_schema,
 )
 from netsentry.session import checkpoint_root, scratch_path
+from netsentry.sinks.store import BatchStore
 
 # --- traffic -----------------------------------------------------------------
 
@@ -98,9 +99,15 @@ def rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return tr.rollup_reconciliation(flows(spark, folder))
 
 
-def merge_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored finest-grain totals plus the feed's deltas, key by key."""
-    return tr.merge_traffic_totals(table(spark, folder, "traffic_state"), traffic_detail(spark, folder))
+def merge_traffic_totals(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Add the feed's traffic to the stored finest-grain totals; return the totals now stored.
+
+    Merging the same feed into a store again replaces what it added before.
+    """
+    store = BatchStore(spark, store_root or scratch_path(spark, "traffic-totals"))
+    store.seed({"traffic_detail": table(spark, folder, "traffic_state").select(*jb.DETAIL_KEYS, *jb.DETAIL_MEASURES)})
+    store.write_batch(0, {"traffic_detail": traffic_detail(spark, folder)})
+    return jb.traffic_totals(store).select(*jb.DETAIL_KEYS, *jb.DETAIL_MEASURES)
 
 
 # --- scans -------------------------------------------------------------------
@@ -178,9 +185,15 @@ def scan_fanout_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sc.scan_fanout_approx(_scan_rows(spark, folder))
 
 
-def merge_scan_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored scan alerts extended with the feed's alerts; stored ids are kept."""
-    return sc.merge_scan_alerts(table(spark, folder, "scan_alert_state"), scan_alerts(spark, folder))
+def merge_scan_alerts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Extend the stored scan alerts with the feed's alerts; return the alerts now stored.
+
+    Stored ids are kept, and merging the same feed again changes nothing.
+    """
+    store = BatchStore(spark, store_root or scratch_path(spark, "scan-alerts"))
+    jb.seed_scan_alerts(store, table(spark, folder, "scan_alert_state"))
+    jb.add_scan_alerts(store, 0, scan_alerts(spark, folder))
+    return jb.stored_scan_alerts(store)
 
 
 # --- alerts ------------------------------------------------------------------
@@ -257,14 +270,19 @@ def alerts_with_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return al.alerts_with_evidence(alerts, evidence)
 
 
-def merge_day_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored daily counters plus the feed's counters."""
-    return al.merge_day_counts(
-        table(spark, folder, "day_count_state"),
-        al.day_count_rows(ids_daily_counts(spark, folder), "ids"),
-        al.day_count_rows(vds_daily_counts(spark, folder), "vds"),
-        al.day_count_rows(waf_daily_counts(spark, folder), "waf"),
-    )
+def merge_day_counts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Add the feed's alerts to the stored daily counters; return the counters now stored.
+
+    Merging the same feed into a store again replaces what it added before.
+    """
+    store = BatchStore(spark, store_root or scratch_path(spark, "day-counts"))
+    columns, by_job = ["day", "category", "alerts", "job"], {"count_deltas": ["job"]}
+    store.seed({"count_deltas": table(spark, folder, "day_count_state").select(columns)}, by_job)
+    new = (al.day_count_rows(ids_daily_counts(spark, folder), "ids")
+           .unionByName(al.day_count_rows(vds_daily_counts(spark, folder), "vds"))
+           .unionByName(al.day_count_rows(waf_daily_counts(spark, folder), "waf")))
+    store.write_batch(0, {"count_deltas": new.select(columns)}, by_job)
+    return jb.day_counts(store).select("day", "job", "category", "alerts")
 
 
 # --- sources -----------------------------------------------------------------
@@ -419,12 +437,24 @@ def port_scan_job(spark: SparkSession, folder: str, store_root: str | None = Non
 
     A key already in the stored alerts keeps that alert's id.
     """
-    store = jb.run_scan_job(spark, xdr_feed(spark, folder), store_root or scratch_path(spark, "portscan"))
-    alerts = jb.current_scan_alerts(store)
-    merged = jb.merged_scan_alerts(store, table(spark, folder, "scan_alert_state"))
-    ids = merged.select(*sc.SCAN_KEY, F.col("alert_id").alias("stored_id"))
-    return (alerts.join(ids, sc.SCAN_KEY, "left")
-            .select(*sc.SCAN_KEY, "hits", F.coalesce("stored_id", "alert_id").alias("alert_id")))
+    store = BatchStore(spark, store_root or scratch_path(spark, "portscan"))
+    jb.seed_scan_alerts(store, table(spark, folder, "scan_alert_state"))
+    jb.run_job(store, "portscan", xdr_feed(spark, folder))
+    return jb.current_scan_alerts(store).select(*sc.SCAN_KEY, "hits", "alert_id")
+
+
+def catch_up_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Run all five jobs once from their saved offsets and add the results to what is stored.
+
+    One row per consumer and partition: where it started, where it will go on,
+    and how many messages, accepted and rejected lines it read.
+    """
+    store = BatchStore(spark, store_root or scratch_path(spark, "catch-up"))
+    jb.seed_state(store, table(spark, folder, "traffic_state"), table(spark, folder, "scan_alert_state"),
+                  table(spark, folder, "day_count_state"))
+    xdr, alerts = xdr_feed(spark, folder), alert_feed(spark, folder)
+    feeds = {"traffic": xdr, "portscan": xdr, "ids": alerts, "vds": alerts, "waf": alerts}
+    return jb.catch_up(store, feeds, table(spark, folder, "topic_offsets"))
 
 
 def ids_alert_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -454,9 +484,9 @@ def write_alert_bundle(spark: SparkSession, folder: str, store_root: str | None
     """
     root = store_root or scratch_path(spark, "alerts")
     feed = alert_feed(spark, folder)
-    store = jb.run_alert_job(spark, feed, root, VDS_TOPIC, batch_id=0)
-    jb.run_alert_job(spark, feed, root, WAF_TOPIC, batch_id=1)
-    jb.run_alert_job(spark, feed, root, IDS_TOPIC, batch_id=2)
+    store = jb.run_alert_job(spark, feed, root, VDS_TOPIC)
+    jb.run_alert_job(spark, feed, root, WAF_TOPIC)
+    jb.run_alert_job(spark, feed, root, IDS_TOPIC)
     keep = ["alert_type", "alert_id", "alert_table", "route", "time"]
     alerts = (store.read(jb.alert_table_name(VDS_TOPIC)).select(*keep)
               .unionByName(store.read(jb.alert_table_name(WAF_TOPIC)).select(*keep)))

@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+# The batch that holds what was stored before the first run; it sorts before every snapshot.
+SEED = -(1 << 62)
 SNAPSHOTS = "_snapshots"
 
 
@@ -134,6 +136,16 @@ class BatchStore:
             return self.spark.createDataFrame([], "batch_id bigint, attempt string")
         return self._load(COMMITS).select("batch_id", "attempt").distinct()
 
+    def next_batch(self) -> int:
+        """The id after the newest committed batch; a failed attempt's id is given out again."""
+        newest = self.committed_batches().agg(F.max("batch_id")).first()[0]
+        return max(newest if newest is not None else -1, -1) + 1
+
+    def seed(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None) -> None:
+        """Take over rows stored elsewhere, once: a store that has been seeded stays as it is."""
+        if not self.is_committed(SEED):
+            self.write_batch(SEED, tables, partition_by)
+
     def is_committed(self, batch_id: int) -> bool:
         """Whether ``batch_id`` has a commit row."""
         return not self.committed_batches().filter(F.col("batch_id") == int(batch_id)).isEmpty()

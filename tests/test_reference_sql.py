@@ -10,6 +10,7 @@ from netsentry.operators import rejects as rj
 from netsentry.operators import reports as rp
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
+from netsentry.plans import jobs as jb
 from netsentry.plans import queries as q
 from netsentry.sources import feed_sql as fs
 from tests.oracle import compare
@@ -63,6 +64,7 @@ CASES = {
     "waf_rule_hits": (q.waf_rule_hits, rp.WAF_RULE_HITS_SQL),
     "vds_threat_summary": (q.vds_threat_summary, rp.VDS_THREAT_SUMMARY_SQL),
     "alert_scan_correlation": (q.alert_scan_correlation, rp.ALERT_SCAN_CORRELATION_SQL),
+    "catch_up_job": (q.catch_up_job, jb.CATCH_UP_SQL),
     "reject_bad_lines": (q.reject_bad_lines, rj.REJECT_BAD_LINES_SQL),
     "scan_alerts": (lambda s, f: q.scan_alerts(s, f).drop("alert_id"), sc.SCAN_ALERTS_KEYS_SQL),
     "scan_evidence": (lambda s, f: q.scan_evidence(s, f).drop("alert_id"), sc.SCAN_EVIDENCE_KEYS_SQL),
