@@ -34,6 +34,8 @@ ALERT_CONTEXT_FIELDS = [
     "Conn.DipInfo.Country", "Conn.DipInfo.Province", "Conn.DipInfo.Lat", "Conn.DipInfo.Lng",
     "Http.Url", "Http.Request", "Http.Response", "App.File",
 ]
+# The same without HTTP texts, for counts and reports: what is not read is not shuffled either.
+ALERT_FACT_FIELDS = [field for field in ALERT_CONTEXT_FIELDS if not field.startswith("Http.")]
 
 # Alert type written beside each evidence record.
 ALERT_TYPE = {VDS_TOPIC: "VDS", WAF_TOPIC: "WAF"}
@@ -150,6 +152,11 @@ def _route_columns(rec: Column, alert_type: Column) -> list[Column]:
     return [tag.alias("tag"), route.alias("route"), task_id.alias("task_id")]
 
 
+def route_columns(rec: Column, topic: Column) -> list[Column]:
+    """``route`` and ``task_id`` of a VDS or WAF record."""
+    return _route_columns(rec, _alert_type(topic))[1:]
+
+
 def run_tag(records: DataFrame) -> DataFrame:
     """Run tag, route and task id of each VDS and WAF record that has an Alert object."""
     rec = F.col("rec")
@@ -208,12 +215,19 @@ def _alert_rows(records: DataFrame, topic: str, specific: list[Column]) -> DataF
         record_alert_id(*[F.col(c) for c in RECORD_ID]).alias("alert_id"), "*")
 
 
-def vds_alert_rows(records: DataFrame) -> DataFrame:
-    """VDS alert rows with topic, alert type and alert id (see :data:`VDS_COLUMNS`)."""
+def _http_text(rec: Column, name: str, wanted: bool) -> Column:
+    return _text(rec["Http"][name]) if wanted else F.lit(None).cast("string")
+
+
+def vds_alert_rows(records: DataFrame, http: bool = True) -> DataFrame:
+    """VDS alert rows with topic, alert type and alert id (see :data:`VDS_COLUMNS`).
+
+    Without ``http`` the URL is null, and ``records`` need not have the field.
+    """
     rec = F.col("rec")
     alert = rec["Alert"]
     specific = [
-        _text(rec["Http"]["Url"]).alias("http_url"),
+        _http_text(rec, "Url", http).alias("http_url"),
         first_non_empty(alert["app_file"], rec["App"]["File"]).alias("app_file"),
         _text(alert["Threatname"]).alias("threatname"),
         _text(alert["Local_threatname"]).alias("local_threatname"),
@@ -230,8 +244,11 @@ def vds_alert_rows(records: DataFrame) -> DataFrame:
     return _alert_rows(records, VDS_TOPIC, specific)
 
 
-def waf_alert_rows(records: DataFrame) -> DataFrame:
-    """WAF alert rows with topic, alert type and alert id (see :data:`WAF_COLUMNS`)."""
+def waf_alert_rows(records: DataFrame, http: bool = True) -> DataFrame:
+    """WAF alert rows with topic, alert type and alert id (see :data:`WAF_COLUMNS`).
+
+    Without ``http`` request and response are null, and ``records`` need not have them.
+    """
     rec = F.col("rec")
     alert, rule = rec["Alert"], rec["Alert"]["Rule"]
     specific = [
@@ -241,20 +258,20 @@ def waf_alert_rows(records: DataFrame) -> DataFrame:
           ("Severity", "Hostname", "Rev", "Uri", "Maturity", "Version", "Msg", "Client", "Ref",
            "Unique_id", "Accuracy")],
         *[_text(rule[name]).alias(f"rule_{name.lower()}") for name in ("Data", "Line", "Ver", "Id", "File")],
-        _text(rec["Http"]["Request"]).alias("request"),
-        _text(rec["Http"]["Response"]).alias("response"),
+        _http_text(rec, "Request", http).alias("request"),
+        _http_text(rec, "Response", http).alias("response"),
     ]
     return _alert_rows(records, WAF_TOPIC, specific)
 
 
-def vds_alerts(records: DataFrame) -> DataFrame:
+def vds_alerts(records: DataFrame, http: bool = True) -> DataFrame:
     """VDS alert rows with the columns of the VDS alert table."""
-    return vds_alert_rows(records).select(*VDS_COLUMNS)
+    return vds_alert_rows(records, http).select(*VDS_COLUMNS)
 
 
-def waf_alerts(records: DataFrame) -> DataFrame:
+def waf_alerts(records: DataFrame, http: bool = True) -> DataFrame:
     """WAF alert rows with the columns of the WAF alert table."""
-    return waf_alert_rows(records).select(*WAF_COLUMNS)
+    return waf_alert_rows(records, http).select(*WAF_COLUMNS)
 
 
 def vds_daily_counts(alerts: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -302,18 +319,18 @@ def alert_evidence(records: DataFrame, columns=None) -> DataFrame:
 
 
 def alerts_with_evidence(alerts: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Each VDS and WAF alert paired with its evidence record on (alert_type, alert_id).
+    """Each VDS and WAF alert paired with its evidence record on alert type, id and position.
 
     Both sides have one row per alert; the shuffle join is hashed on the
     alert id, which is uniform.
     """
-    ev = evidence.select("alert_type", "alert_id", "evidence_table", F.col("time").alias("xdr_time"))
+    ev = evidence.select("alert_type", "alert_id", *POSITION, "evidence_table", F.col("time").alias("xdr_time"))
     table = None
     for (kind, rname), target in ROUTES.items():
         cond = (F.col("alert_type") == F.lit(kind)) & (F.col("route") == F.lit(rname))
         table = F.when(cond, F.lit(target[0])) if table is None else table.when(cond, F.lit(target[0]))
     return (alerts.select("alert_type", "alert_id", *POSITION, "route", "time")
-            .join(ev, ["alert_type", "alert_id"], "inner")
+            .join(ev, ["alert_type", "alert_id", *POSITION], "inner")
             .select("alert_type", "alert_id", *POSITION, table.alias("alert_table"), "evidence_table",
                     "time", "xdr_time"))
 

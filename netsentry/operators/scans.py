@@ -256,7 +256,7 @@ def merge_scan_alerts(state: DataFrame, alerts: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB) ----------------------------------------------------
 
-def _private_sql(ip: str) -> str:
+def private_sql(ip: str) -> str:
     o = [f"TRY_CAST(string_split({ip}, '.')[{i}] AS BIGINT)" for i in range(1, 5)]
     valid = f"regexp_full_match(coalesce({ip}, ''), '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')"
     in_range = " AND ".join(f"{x} <= 255" for x in o)
@@ -281,7 +281,7 @@ def scan_ctes(p: str = "") -> str:
              CASE WHEN dport IN ({', '.join(map(str, INTERNAL_PORTS))}) THEN 'internal' ELSE 'external' END AS port_class,
              (hs12 = 1 AND hs23 = 0) AS half_open,
              ("end" - start < {PROBE_MAX_DURATION} OR (sst_flup < {PROBE_MAX_BYTES} AND sst_fld < {PROBE_MAX_BYTES}) OR sst_pktup < {PROBE_MAX_PACKETS}) AS probe
-      FROM {p}c0 WHERE t IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL AND {_private_sql('dip')}),
+      FROM {p}c0 WHERE t IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL AND {private_sql('dip')}),
 {p}k AS (
   SELECT kafka_partition, kafka_offset, line_no, bucket, 'semiconn' AS conntype, sip AS host,
          'source' AS scantype, port_class, t, sip, dip, dport FROM {p}c WHERE half_open AND sip IS NOT NULL

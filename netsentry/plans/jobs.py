@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsentry.operators import alerts as al
+from netsentry.operators import incidents as ic
 from netsentry.operators import rejects as rj
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
 from netsentry.operators.flatten import flat_xdr_columns
 from netsentry.operators.monitor import LATEST_COMMITS_SQL, TOPIC_JOBS, TOPIC_JOBS_SQL, latest_commits, partition_ranges
 from netsentry.schema import (
-    IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, XDR_TOPICS, ids_schema, xdr_fields, xdr_schema,
+    IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_fields, xdr_schema,
 )
 from netsentry.sinks.store import SEED, BatchStore
 from netsentry.sources import parse_records, split_lines
@@ -232,6 +233,20 @@ def day_counts(store: BatchStore, base: DataFrame | None = None) -> DataFrame:
     return store.totals("count_deltas", ["day", "job", "category"], ["alerts"], base)
 
 
+def audit_alerts(store: BatchStore) -> DataFrame:
+    """Whether the alerts, evidence and daily counts in a store agree, per job and day."""
+    keep = ["job", "alert_type", "alert_id", "time", "counts"]
+    none = F.lit(None)
+    alerts = store.read("alert_ids").select(F.lit("ids").alias("job"), F.lit("IDS").alias("alert_type"),
+                                            none.cast("bigint").alias("alert_id"), "time", F.lit(True).alias("counts"))
+    for topic in (VDS_TOPIC, WAF_TOPIC):
+        kind = al.ALERT_TYPE[topic]
+        counted = [route for (name, route), (_, _, counts) in al.ROUTES.items() if name == kind and counts]
+        alerts = alerts.unionByName(store.read(alert_table_name(topic)).withColumns(
+            {"job": F.lit(kind.lower()), "counts": F.col("route").isin(counted)}).select(keep))
+    return ic.alert_store_audit(alerts, store.read("evidence"), day_counts(store))
+
+
 # --- runs from saved offsets ---------------------------------------------------------
 
 OFFSETS = "offsets"

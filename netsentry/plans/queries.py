@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from netsentry import sources as src
 from netsentry.operators import alerts as al
+from netsentry.operators import exposure as ex
 from netsentry.operators import flatten as fl
+from netsentry.operators import incidents as ic
+from netsentry.operators import inventory as iv
 from netsentry.operators import monitor as mo
 from netsentry.operators import rejects as rj
 from netsentry.operators import reports as rp
@@ -199,12 +202,12 @@ def merge_scan_alerts(spark: SparkSession, folder: str, store_root: str | None =
 # --- alerts ------------------------------------------------------------------
 
 
-def _vds_records(spark, folder, full=False):
-    return alert_records(spark, folder, VDS_TOPIC, None if full else al.ALERT_CONTEXT_FIELDS)
+def _vds_records(spark, folder, fields=al.ALERT_FACT_FIELDS):
+    return alert_records(spark, folder, VDS_TOPIC, fields)
 
 
-def _waf_records(spark, folder, full=False):
-    return alert_records(spark, folder, WAF_TOPIC, None if full else al.ALERT_CONTEXT_FIELDS)
+def _waf_records(spark, folder, fields=al.ALERT_FACT_FIELDS):
+    return alert_records(spark, folder, WAF_TOPIC, fields)
 
 
 def _ids_alerts(spark, folder):
@@ -218,12 +221,12 @@ def ids_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def vds_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Virus alert rows with connection, geo, file and URL context."""
-    return al.vds_alerts(_vds_records(spark, folder))
+    return al.vds_alerts(_vds_records(spark, folder, al.ALERT_CONTEXT_FIELDS))
 
 
 def waf_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Web-firewall alert rows with category, tags, rule and HTTP context."""
-    return al.waf_alerts(_waf_records(spark, folder))
+    return al.waf_alerts(_waf_records(spark, folder, al.ALERT_CONTEXT_FIELDS))
 
 
 def _tagged_records(spark, folder):
@@ -247,12 +250,12 @@ def ids_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataF
 
 def vds_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Virus alerts of counted runs per day in twelve type counters."""
-    return al.vds_daily_counts(al.vds_alerts(_vds_records(spark, folder)), tz)
+    return al.vds_daily_counts(_vds_rows(spark, folder), tz)
 
 
 def waf_daily_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Web-firewall alerts of online runs per day in fourteen attack counters."""
-    return al.waf_daily_counts(al.waf_alerts(_waf_records(spark, folder)), tz)
+    return al.waf_daily_counts(_waf_rows(spark, folder), tz)
 
 
 def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +266,8 @@ def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def alerts_with_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Each VDS and WAF alert paired with its evidence record."""
-    alerts = (al.vds_alert_rows(_vds_records(spark, folder))
-              .unionByName(al.waf_alert_rows(_waf_records(spark, folder)), allowMissingColumns=True))
+    alerts = (al.vds_alert_rows(_vds_records(spark, folder), http=False)
+              .unionByName(al.waf_alert_rows(_waf_records(spark, folder), http=False), allowMissingColumns=True))
     evidence_records = alert_records(spark, folder, [VDS_TOPIC, WAF_TOPIC], ["Time", "Offline_Tag", "Task_Id"])
     evidence = al.alert_evidence(evidence_records, columns=["time"])
     return al.alerts_with_evidence(alerts, evidence)
@@ -384,11 +387,11 @@ def time_parts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
 
 
 def _vds_rows(spark, folder):
-    return al.vds_alerts(_vds_records(spark, folder))
+    return al.vds_alerts(_vds_records(spark, folder), http=False)
 
 
 def _waf_rows(spark, folder):
-    return al.waf_alerts(_waf_records(spark, folder))
+    return al.waf_alerts(_waf_records(spark, folder), http=False)
 
 
 def daily_security_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,6 +426,43 @@ def alert_scan_correlation(spark: SparkSession, folder: str, window: int = 3600)
     return rp.alert_scan_correlation(_ids_alerts(spark, folder), scan_alerts(spark, folder), window)
 
 
+# --- investigations ------------------------------------------------------------
+
+
+def _routed_endpoints(spark, folder):
+    return ic.routed_endpoints(alert_records(spark, folder, [VDS_TOPIC, WAF_TOPIC], ic.ENDPOINT_FIELDS))
+
+
+def _alert_endpoints(spark, folder):
+    return ic.ids_endpoints(alert_records(spark, folder, IDS_TOPIC)).unionByName(_routed_endpoints(spark, folder))
+
+
+def exposure_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that an infection can have reached from the internal hosts with a virus alert, and when first."""
+    contacts = ex.internal_contacts(xdr_records(spark, folder, fields=ex.CONTACT_FIELDS))
+    return ex.exposure_spread(contacts, ex.first_alerts(alert_records(spark, folder, VDS_TOPIC, ex.ALERT_FIELDS)))
+
+
+def host_incidents(spark: SparkSession, folder: str, gap: int = ic.GAP) -> DataFrame:
+    """Runs of live alerts against one host with no pause longer than ``gap`` seconds."""
+    return ic.host_incidents(_alert_endpoints(spark, folder), scan_alerts(spark, folder), gap)
+
+
+def offline_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each offline or rule test run found, and how much of it live detection had missed."""
+    return ic.offline_run_report(_routed_endpoints(spark, folder))
+
+
+def service_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Services that internal hosts were seen to offer: who used them, how much and when."""
+    return iv.service_inventory(xdr_records(spark, folder, fields=iv.SERVICE_FIELDS))
+
+
+def passive_dns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which domain resolved to which address, and how often alerts name that address."""
+    return iv.passive_dns(xdr_records(spark, folder, fields=iv.DNS_FIELDS), _alert_endpoints(spark, folder))
+
+
 # --- jobs (write their tables, then return what they stored) ---------------------
 
 
@@ -503,3 +543,11 @@ def write_alert_bundle(spark: SparkSession, folder: str, store_root: str | None
            .withColumn("evidence_table", F.lit(None).cast("string")).withColumn("evidence", F.lit(0).cast("bigint"))
            .crossJoin(ids_counted))
     return routed.unionByName(ids)
+
+
+def alert_store_audit(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Write all alerts with their evidence and counts, then check per job and day that the stored tables agree."""
+    root = store_root or scratch_path(spark, "alert-audit")
+    for topic in (IDS_TOPIC, VDS_TOPIC, WAF_TOPIC):
+        store = jb.run_alert_job(spark, alert_feed(spark, folder), root, topic)
+    return jb.audit_alerts(store)

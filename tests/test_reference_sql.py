@@ -5,6 +5,8 @@ import os
 import pytest
 
 from netsentry.operators import alerts as al
+from netsentry.operators import incidents as ic
+from netsentry.operators import inventory as iv
 from netsentry.operators import monitor as mo
 from netsentry.operators import rejects as rj
 from netsentry.operators import reports as rp
@@ -64,6 +66,10 @@ CASES = {
     "waf_rule_hits": (q.waf_rule_hits, rp.WAF_RULE_HITS_SQL),
     "vds_threat_summary": (q.vds_threat_summary, rp.VDS_THREAT_SUMMARY_SQL),
     "alert_scan_correlation": (q.alert_scan_correlation, rp.ALERT_SCAN_CORRELATION_SQL),
+    "host_incidents": (q.host_incidents, ic.HOST_INCIDENTS_SQL),
+    "offline_run_report": (q.offline_run_report, ic.OFFLINE_RUN_REPORT_SQL),
+    "service_inventory": (q.service_inventory, iv.SERVICE_INVENTORY_SQL),
+    "passive_dns": (q.passive_dns, iv.PASSIVE_DNS_SQL),
     "catch_up_job": (q.catch_up_job, jb.CATCH_UP_SQL),
     "reject_bad_lines": (q.reject_bad_lines, rj.REJECT_BAD_LINES_SQL),
     "scan_alerts": (lambda s, f: q.scan_alerts(s, f).drop("alert_id"), sc.SCAN_ALERTS_KEYS_SQL),
