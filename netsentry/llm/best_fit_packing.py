@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,31 +28,54 @@ from netsentry.llm.components import saved
 
 CAPACITY = 4096
 END_ID = 1
+BLOCK_WORDS = 200_000
 VOCABULARY = "word_bpe_49k.json"
 RANK_PARTS = 256
 RANK_BITS = 44
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds(dict):
-    """Token ids of single words as little-endian bytes, encoded when first met.
+class WordIds:
+    """Token ids of texts as little-endian bytes, looked up by word.
 
-    The tokenizer never joins text across a space, so words can be encoded alone.
+    The tokenizer never joins text across a space, so words can be encoded
+    alone.  New words of several texts are encoded in one call.  A worker keeps
+    its words from task to task; beyond ``limit`` it starts afresh.
     """
 
+    kept: dict[str, WordIds] = {}
+
     def __init__(self, path: str, limit: int = 500_000):
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already fill the cores
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.ids: dict[str, bytes] = {}
+
+    @classmethod
+    def of(cls, path: str) -> WordIds:
+        """The word ids of a vocabulary, shared by all tasks of a worker."""
+        if path not in cls.kept:
+            cls.kept[path] = cls(path)
+        return cls.kept[path]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order; none for null."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text.replace("\n", " ").split(" ") if isinstance(text, str) else [])
+            size += len(block[-1])
+            if size >= BLOCK_WORDS:
+                yield from self._encode(block)
+                block, size = [], 0
+        yield from self._encode(block)
+
+    def _encode(self, block: list[list[str]]) -> Iterator[bytes]:
+        if len(self.ids) > self.limit:
+            self.ids.clear()
+        new = list(set(chain.from_iterable(block)).difference(self.ids))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.ids[word] = array("I", found.ids).tobytes()
+        for words in block:
+            yield b"".join(map(self.ids.__getitem__, words))
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -58,11 +83,11 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Da
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(vocabulary)
+        words = WordIds.of(vocabulary)
         for batch in batches:
             rows = []
-            for at, text in enumerate(batch["text"]):
-                ids = (words.encode(text) if isinstance(text, str) else b"") + end
+            for at, ids in enumerate(words.encode(batch["text"])):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start:4 * (start + capacity)]
                     rows.append((at, piece, start, len(part) // 4, zlib.crc32(part)))
