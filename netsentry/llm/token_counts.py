@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,22 +29,26 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, width: int = 4,
     file's documents from 0, ``start`` is the number of ids before it, and
     ``n_tokens`` leaves out the separator, so an empty document has 0.  Ids after
     the last separator are a document too; a partial id at the end of a file
-    raises an error.  Empty files have no documents.  Each file is read by one
-    task and must fit in its memory, at most 2 GB.
+    raises an error.  Empty files have no documents.  Each task reads only its
+    own blocks, so files may have any size; they must lie on storage that
+    ``pyarrow`` can open, as local, HDFS and object store paths do.
     """
     size = block_tokens * width
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
     whole = F.when(F.col("length") % width == 0, F.col("length")).otherwise(
         F.raise_error(F.concat(F.lit("partial token id at the end of "), "path")).cast("long"))
-    blocks = (files.select("path", "content", whole.alias("length"))
-              .select("path", "content", "length", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("block"))
-              .select(F.col("path").alias("file"), "block", (F.col("length") / width).cast("long").alias("file_tokens"),
-                      F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("ids")))
+    blocks = (files.select(F.col("path").alias("file"), (whole / width).cast("long").alias("file_tokens"))
+              .select("file", F.explode(F.sequence(F.lit(0), F.floor((F.col("file_tokens") - 1) / block_tokens))).alias("block"),
+                      "file_tokens").repartition("file", "block"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ends = [np.flatnonzero(np.frombuffer(ids, f"<u{width}") == end_id) + block * block_tokens
-                    for ids, block in zip(batch.pop("ids"), batch["block"])]
+            ends = []
+            for file, block in zip(batch["file"], batch["block"]):
+                store, name = FileSystem.from_uri(file)
+                with store.open_input_file(name) as source:
+                    ids = np.frombuffer(source.read_at(size, block * size), f"<u{width}")
+                ends.append(np.flatnonzero(ids == end_id) + block * block_tokens)
             yield batch.assign(ends=ends)
 
     found = saved(blocks.mapInPandas(search, "file string, block long, file_tokens long, ends array<long>"), "separators")
