@@ -30,7 +30,7 @@ from netsentry.llm.components import saved
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 END = b"\n"  # no word holds white space
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 SHARD_TOKENS = 500_000
 # Of FOLDS parts by id, HELD_OUT is scored only; one training text in TUNING sets the mixture weights.
 FOLDS, HELD_OUT, TUNING = 5, 1, 10
