@@ -9,6 +9,7 @@ nearest decided block.  Each page is read on its own, so nothing is shuffled.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,6 +34,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 CLOSES_P = frozenset("address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form h1 "
                      "h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split())
 KEEPS_P = frozenset("button caption object table td template th".split())  # a p outside these stays open inside them
+HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
+ENDS_ITSELF = frozenset("dd dt li option td th tr".split())  # the next one ends it if it has no end tag
 LONG_BLOCK, MANY_LINKS, MANY_STOP_WORDS = 80, 0.5, 0.15
 SCHEMA = "page_id long, url string, text string, n_chars long"
 
@@ -48,6 +51,8 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, list[int]]] = []
         self.open: list[tuple[str, bool, int | None]] = []
+        self.names: Counter[str] = Counter()
+        self.places: list[int] = []
         self.kinds: list[str] = []
         self.parts: list[str] = []
         self.hidden = self.links = self.linked = 0
@@ -55,36 +60,59 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((text, self.linked, [place for _, _, place in self.open if place is not None]))
+            self.found.append((text, self.linked, list(self.places)))
         self.parts, self.linked = [], 0
 
+    def push(self, tag: str, hide: bool, place: int | None) -> None:
+        self.open.append((tag, hide, place))
+        self.names[tag] += 1
+        self.hidden += hide
+        if place is not None:
+            self.places.append(place)
+
+    def pop(self) -> str:
+        tag, hide, place = self.open.pop()
+        self.names[tag] -= 1
+        self.hidden -= hide
+        if place is not None:
+            self.places.pop()
+        return tag
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Reads ``<![`` as browsers do, as a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
-            self.links = 1
+            self.links = any(name == "href" for name, _ in attrs)
         if tag not in INLINE_TAGS:
             self.end_block()
         if tag in CLOSES_P:
             self.close_paragraph()
+        if tag in ENDS_ITSELF and self.open and self.open[-1][0] == tag:
+            self.pop()
         if tag in VOID_TAGS or tag == "p" and not attrs:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        page = tag in ("html", "body", "article", "main")
+        page = tag in ("html", "body", "article", "main") or tag in HEADLINES
         named = not page and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
         wrapper = tag == "form" or named and tag not in LEFT_OUT_TAGS and tag not in INLINE_TAGS
-        hide = not wrapper and (tag in LEFT_OUT_TAGS or named)
+        headline = tag == "header" and self.names["article"] > 0  # an article's own header has its headline
+        hide = not wrapper and (tag in LEFT_OUT_TAGS and not headline or named)
         if hide or tag not in INLINE_TAGS:
             place = None
             if wrapper or tag in ("article", "main"):
                 place = len(self.kinds)
                 self.kinds.append("wrapper" if wrapper else tag)
-            self.open.append((tag, hide, place))
-            self.hidden += hide
+            self.push(tag, hide, place)
 
     def close_paragraph(self) -> None:
+        if not self.names["p"]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == "p":
-                self.hidden -= sum(hide for _, hide, _ in self.open[i:])
-                del self.open[i:]
+                while len(self.open) > i:
+                    self.pop()
             elif self.open[i][0] not in KEEPS_P:
                 continue
             return
@@ -94,12 +122,10 @@ class Blocks(HTMLParser):
             self.links = 0
         if tag not in INLINE_TAGS:
             self.end_block()
-        if any(name == tag for name, _, _ in self.open):
-            while True:
-                name, hide, _ = self.open.pop()
-                self.hidden -= hide
-                if name == tag:
-                    break
+            self.links = 0  # a link without an end tag ends with its block
+        if self.names[tag]:
+            while self.pop() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -107,8 +133,10 @@ class Blocks(HTMLParser):
             self.linked += self.links * len(data.strip())
 
 
-def shown_blocks(parser: Blocks) -> list[tuple[str, int]]:
-    """The blocks outside wrappers, or in wrappers that hold the longest article or most of its text.
+def shown_blocks(parser: Blocks) -> list[tuple[str, int, bool]]:
+    """(text, characters in links, whether in the article) of the blocks that no wrapper hides.
+
+    A wrapper that holds the longest article or most of its text hides nothing.
 
     Without an article, the main element or else the whole page stands for it.
     """
@@ -124,7 +152,8 @@ def shown_blocks(parser: Blocks) -> list[tuple[str, int]]:
               if not longest or longest[0] in places]
     whole = sizes[longest[0]] if longest else sum(len(text) for text, _, _ in parser.found)
     around |= {p for places in inside for p in places if sizes[p] > whole / 2}
-    return [(text, linked) for text, linked, places in parser.found
+    article = {i for i in longest if parser.kinds[i] == "article"}
+    return [(text, linked, not article.isdisjoint(places)) for text, linked, places in parser.found
             if all(parser.kinds[p] != "wrapper" or p in around for p in places)]
 
 
@@ -136,7 +165,10 @@ def main_text(html: str | None) -> str:
     parser.end_block()
     found = shown_blocks(parser)
     labels: list[bool | None] = []
-    for text, linked in found:
+    for text, linked, inside in found:
+        if inside:
+            labels.append(True)
+            continue
         words = re.findall(r"[^\W\d_]+", text.lower())
         stops = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
         if linked > MANY_LINKS * len(text):
@@ -153,7 +185,7 @@ def main_text(html: str | None) -> str:
             elif last:
                 nearest[i][last[1]] = min(nearest[i][last[1]], abs(i - last[0]))
     keep = [near[True] <= near[False] if label is None else label for label, near in zip(labels, nearest)]
-    return " ".join(text for (text, _), k in zip(found, keep) if k)
+    return " ".join(text for (text, _, _), k in zip(found, keep) if k)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

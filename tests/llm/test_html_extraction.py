@@ -1,3 +1,5 @@
+import time
+
 from netsentry.llm.html_extraction import extract_text, main_text
 
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">the home</a></nav>
@@ -30,3 +32,27 @@ def test_wrappers_do_not_hide_the_main_text():
     comments = f"<div class='comments'><article><p>{reply}</p></article></div>"
     assert main_text(f"<article><p>{story}</p></article>{comments}") == story
     assert main_text(f"<article><p class='share'>Share<p>{story}</p></article>") == story
+
+
+def test_malformed_markup_costs_no_text():
+    long = "A sentence of the article that is long enough to be one of its paragraphs, for sure."
+    for odd in ("<![foo", "<![ x", "<![CDATA[ y ]]>", "<!x", "</ z", "<a name=top>", "<a href='#'>"):
+        page = f"<article><p>{long}</p>{odd}</p><p>{long}</p></article>"
+        assert main_text(page).endswith(long), odd
+
+
+def test_linked_text_and_headlines_of_the_article_stay():
+    long = "A sentence of the article that is long enough to be one of its paragraphs, for sure."
+    page = (f"<header>Site</header><article><header><h1 class='section-header'>Head</h1></header><p>{long}</p>"
+            f"<ul><li><a href='x'>Source one</a><li><a href='y'>Source two</a></ul><h2 id='social-policy'>Policy</h2>"
+            f"<footer>Foot</footer></article><ul><li><a href='z'>Elsewhere</a></ul>")
+    assert main_text(page) == f"Head {long} Source one Source two Policy"
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        start = time.process_time()
+        main_text("<ul>" + "<li>item<b>" * n)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.01)
