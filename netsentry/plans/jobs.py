@@ -320,6 +320,13 @@ def run_job(store: BatchStore, job: str, feed: DataFrame, commits: DataFrame | N
     return found
 
 
+def save_offsets(store: BatchStore, batch_id: int, job: str, msgs: DataFrame) -> None:
+    """Note with a batch where its job goes on afterwards."""
+    after = msgs.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("committed_offset"))
+    store.write_table(OFFSETS, batch_id, after.select(
+        F.lit(job).alias("consumer"), "topic", "kafka_partition", "committed_offset", F.current_timestamp().alias("committed_at")))
+
+
 def _intake(msgs: DataFrame, job: str) -> DataFrame:
     """Messages and non-blank lines per partition, copies once."""
     lines = F.size(F.filter(F.split("value", "\n", -1), lambda line: line.rlike(r"\S")))

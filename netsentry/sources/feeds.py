@@ -67,28 +67,33 @@ def read_alert_topic(feed: DataFrame, topic: str, start_offsets: Mapping[int, in
     return msgs.filter(cond)
 
 
-def kafka_stream(
-    spark: SparkSession,
+def kafka_options(
     bootstrap_servers: str,
     topics: Iterable[str],
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
     fail_on_data_loss: bool = False,
-) -> DataFrame:
-    """Subscribe to Kafka topics as a streaming frame of messages.
+) -> dict[str, str]:
+    """Options of the Kafka source.
 
     ``starting_offsets`` is ``latest``, ``earliest`` or the JSON offsets map of
     the Kafka source.  With ``fail_on_data_loss`` false, offsets that are no
     longer retained are skipped instead of failing the query.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+    options = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str], **settings) -> DataFrame:
+    """Subscribe to Kafka topics as a streaming frame of messages; settings as in :func:`kafka_options`."""
+    raw = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, **settings)).load()
     return raw.select(
         F.col("topic"),
         F.col("partition").cast("int").alias("kafka_partition"),

@@ -5,8 +5,9 @@ jobs use (``foreachBatch``), after taking only messages no earlier batch has
 taken.  Outputs are written per batch id and committed together, so a batch
 that Spark retries after a failure, or replays after a restart from its
 checkpoint, replaces its own rows instead of adding to them.  Late records
-are never dropped: traffic deltas add to old minutes, and scan buckets are
-re-decided whenever they receive records.
+are never dropped: traffic deltas add to old minutes, and scan buckets grow
+whenever they receive records.  Each batch commits the job's new offsets with
+its results, so a batch run or a stream with a new checkpoint can go on there.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netsentry.operators.monitor import latest_commits, partition_ranges
+from netsentry.operators.monitor import TOPIC_JOBS, latest_commits, partition_ranges
 from netsentry.plans import jobs
-from netsentry.schema import IDS_TOPIC
 from netsentry.sinks.store import BatchStore
 
 
@@ -48,6 +48,16 @@ RATES = {
 }
 
 
+def job_source(job: str, partitions: int = 1, **settings) -> dict:
+    """Topics and settings with which :func:`~netsentry.sources.kafka_stream` reads a job's messages.
+
+    The job's default rate applies unless ``max_offsets_per_trigger`` is given.
+    ``partitions`` is the number of partitions of an alert topic, whose rate is
+    per partition.
+    """
+    return {"topics": jobs.job_topics(job), "max_offsets_per_trigger": RATES[job].max_offsets(partitions)} | settings
+
+
 def starting_offsets_json(offsets: DataFrame, feed_ids: DataFrame, consumer: str, topics: list[str]) -> str:
     """Kafka ``startingOffsets`` from a consumer's committed offsets.
 
@@ -69,16 +79,16 @@ def starting_offsets_json(offsets: DataFrame, feed_ids: DataFrame, consumer: str
     return json.dumps(out)
 
 
-def _start(messages: DataFrame, store: BatchStore, checkpoint: str, handle, settings: StreamSettings,
-           available_now: bool, name: str, counters: str | None = None,
-           compact_every: int | None = None) -> StreamingQuery:
+def _start(messages: DataFrame, store: BatchStore, checkpoint: str, job: str, available_now: bool,
+           counters: str | None = None, compact_every: int | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         store.begin(batch_id)
         batch.persist()
         try:
             fresh = jobs.fresh_messages(store, batch_id, batch).persist()
             try:
-                handle(store, batch_id, fresh)
+                jobs.save_offsets(store, batch_id, job, fresh)
+                jobs.job_batch(store, batch_id, fresh, job)
             finally:
                 fresh.unpersist()
         finally:
@@ -87,12 +97,12 @@ def _start(messages: DataFrame, store: BatchStore, checkpoint: str, handle, sett
             jobs.compact_counters(store, counters)
 
     # A unique name per start: a stopped or failed run never blocks the next one.
-    writer = (messages.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(run)
+    writer = (messages.writeStream.queryName(f"{job}_{uuid.uuid4().hex[:8]}").foreachBatch(run)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
+        writer = writer.trigger(processingTime=f"{RATES[job].trigger_seconds} seconds")
     return writer.start()
 
 
@@ -104,27 +114,18 @@ def traffic_stream(spark: SparkSession, messages: DataFrame, store_root: str, ch
     every that many batches, so reading the totals stays cheap.
     """
     store = BatchStore(spark, store_root)
-    return _start(messages, store, checkpoint, jobs.traffic_batch, RATES["traffic"], available_now, "traffic",
-                  "traffic", compact_every)
+    return _start(messages, store, checkpoint, "traffic", available_now, "traffic", compact_every)
 
 
 def port_scan_stream(spark: SparkSession, messages: DataFrame, store_root: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
-    """Scan detection that re-decides each bucket over all of its records."""
+    """Scan detection that decides each bucket over all of its records, whenever they arrive."""
     store = BatchStore(spark, store_root)
-    return _start(messages, store, checkpoint, jobs.scan_batch, RATES["portscan"], available_now, "portscan")
+    return _start(messages, store, checkpoint, "portscan", available_now)
 
 
 def alert_stream(spark: SparkSession, messages: DataFrame, store_root: str, checkpoint: str, topic: str,
                  available_now: bool = False, compact_every: int | None = None) -> StreamingQuery:
     """Alert ingestion for one alert topic into alert, evidence and daily count tables."""
     store = BatchStore(spark, store_root)
-    if topic == IDS_TOPIC:
-        handle = jobs.ids_batch
-        settings = RATES["ids"]
-    else:
-        def handle(st, batch_id, msgs):
-            jobs.routed_alert_batch(st, batch_id, msgs, topic)
-        settings = RATES["vds" if topic.startswith("vds") else "waf"]
-    return _start(messages, store, checkpoint, handle, settings, available_now, topic.replace("-", "_"),
-                  "alerts", compact_every)
+    return _start(messages, store, checkpoint, TOPIC_JOBS[topic][0], available_now, "alerts", compact_every)

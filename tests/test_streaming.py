@@ -6,7 +6,7 @@ from netsentry.plans import jobs
 from netsentry.schema import xdr_schema
 from netsentry.session import scratch_path
 from netsentry.sinks.store import BatchStore
-from netsentry.sources import message_stream_from_files, parse_records
+from netsentry.sources import kafka_options, message_stream_from_files, parse_records
 from tests.build import BASE, messages, xdr
 
 
@@ -43,3 +43,17 @@ def test_stream_equals_batch_with_copies_late_records_and_a_restart(spark):
     by_ip = sorted(tuple(r) for r in after.totals("traffic_by_ip", ["minute", "sip"], ["bytes"]).collect())
     assert by_ip == sorted(tuple(r) for r in tr.traffic_by_ip(tr.finished_flows(tr.project_flows(
         parse_records(feed, xdr_schema(fields=tr.TRAFFIC_FIELDS))))).collect())
+    # A batch run goes on where the stream ended.
+    assert jobs.run_job(after, "traffic", feed).filter("start_offset < next_offset").isEmpty()
+
+
+def test_default_rates_and_lost_offsets_reach_the_reader():
+    def options(job, **settings):
+        return kafka_options("broker:9092", **st.job_source(job, **settings))
+
+    traffic = options("traffic")
+    assert (traffic["subscribe"], traffic["maxOffsetsPerTrigger"]) == ("xdr,xdrHttp,xdrFile", "24000")
+    assert traffic["failOnDataLoss"] == "false"
+    assert options("portscan")["maxOffsetsPerTrigger"] == "10000"
+    assert options("ids", partitions=3, starting_offsets="earliest")["maxOffsetsPerTrigger"] == "1500"
+    assert options("waf", max_offsets_per_trigger=7)["maxOffsetsPerTrigger"] == "7"
