@@ -324,7 +324,7 @@ def reject_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Connection records in the Section_Field layout, '' for missing fields."""
     records = src.parse_records(src.messages(xdr_feed(spark, folder), XDR_TOPICS), xdr_schema())
-    return dedup_records(fl.flatten_paths(records.filter(src.is_record(F.col("line"))), RECORD_ID))
+    return dedup_records(fl.flatten_paths(records.filter("rec is not null"), RECORD_ID))
 
 
 def flatten_any(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +342,7 @@ def flatten_any(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_xdr(spark: SparkSession, folder: str) -> DataFrame:
     """The 227 flat columns of every decoded connection record."""
     records = src.parse_records(src.messages(xdr_feed(spark, folder), XDR_TOPICS), xdr_schema())
-    return dedup_records(fl.flatten_xdr(records.filter(src.is_record(F.col("line"))), RECORD_ID))
+    return dedup_records(fl.flatten_xdr(records.filter("rec is not null"), RECORD_ID))
 
 
 # --- monitoring --------------------------------------------------------------
