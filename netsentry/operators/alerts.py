@@ -318,6 +318,20 @@ def alert_evidence(records: DataFrame, columns=None) -> DataFrame:
         table.alias("evidence_table"), *[c for c in rows.columns if c not in ("alert_type",)])
 
 
+def ids_evidence(links: DataFrame, connections: DataFrame) -> DataFrame:
+    """Evidence rows of intrusion alerts, laid out like those of :func:`alert_evidence`.
+
+    ``links`` names the connection found for each alert, and ``connections``
+    are flat records with their position.
+    """
+    at = ["xdr_topic", "xdr_partition", "xdr_offset", "xdr_line"]
+    rows = links.select(F.lit(IDS_TOPIC).alias("topic"), *POSITION, *at).join(connections, at)
+    return rows.select(
+        record_alert_id(*[F.col(c) for c in RECORD_ID]).alias("alert_id"), F.lit("IDS").alias("alert_type"),
+        F.lit("xdr").alias("evidence_table"), *RECORD_ID, F.lit("online").alias("route"),
+        *[c for c in connections.columns if c not in at])
+
+
 def alerts_with_evidence(alerts: DataFrame, evidence: DataFrame) -> DataFrame:
     """Each VDS and WAF alert paired with its evidence record on alert type, id and position.
 

@@ -11,20 +11,20 @@ from netsentry.operators import alerts as al
 from netsentry.operators.scans import private_sql
 from netsentry.schema import XDR_TOPICS
 from netsentry.sources.feed_sql import epoch_seconds_sql, jflag, jlong, jstr, nullif_empty, proto_name_sql, record_ctes
-from netsentry.sources.records import record_text
+from netsentry.sources.records import WHITE_SPACE, record_text
 
 SERVICE_FIELDS = ["Time", "Conn.Proto", "Conn.Sip", "Conn.Dip", "Conn.Dport", "Tcp.Handshake12", "Tcp.Handshake23",
                   "ConnSt.FlowUp", "ConnSt.FlowDown"]
 DNS_FIELDS = ["Time", "Conn.Sip", "Dns.Domain", "Dns.Ip", "Dns.Ips"]
-WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def _text_digest() -> Column:
+def text_digest() -> Column:
     """Tells records apart by their text, so that one published on two topics counts once."""
     return F.md5(record_text(F.col("line")).cast("binary")).alias("digest")
 
 
-def _seen(rec: Column) -> Column:
+def seen(rec: Column) -> Column:
+    """Epoch second at which the record was made; NULL if missing or 0."""
     return F.nullif(epoch_seconds(rec["Time"]), F.lit(0)).alias("seen")
 
 
@@ -38,8 +38,8 @@ def service_inventory(records: DataFrame) -> DataFrame:
     shaken = (flag_to_int(rec["Tcp"]["Handshake12"]) == 1) & (flag_to_int(rec["Tcp"]["Handshake23"]) == 1)
     answered = F.when(conn["Proto"] == TCP_PROTO, shaken).otherwise(flow["FlowDown"] > 0)
     used = records.filter(is_private_ipv4(conn["Dip"]) & conn["Dport"].isNotNull() & answered).select(
-        _text_digest(), conn["Dip"].alias("host"), conn["Dport"].alias("port"), proto_name(conn["Proto"]).alias("proto"),
-        F.nullif(conn["Sip"], F.lit("")).alias("client"), _seen(rec),
+        text_digest(), conn["Dip"].alias("host"), conn["Dport"].alias("port"), proto_name(conn["Proto"]).alias("proto"),
+        F.nullif(conn["Sip"], F.lit("")).alias("client"), seen(rec),
         (F.coalesce(flow["FlowUp"], F.lit(0)) + F.coalesce(flow["FlowDown"], F.lit(0))).alias("bytes")).distinct()
     return used.groupBy("host", "port", "proto").agg(
         F.count("*").alias("connections"), F.count_distinct("client").alias("clients"), F.sum("bytes").alias("bytes"),
@@ -55,8 +55,8 @@ def passive_dns(records: DataFrame, endpoints: DataFrame) -> DataFrame:
     domain = F.lower(F.regexp_replace(F.btrim(rec["Dns"]["Domain"], F.lit(WHITE_SPACE)), r"\.$", ""))
     addresses = F.concat(F.array(rec["Dns"]["Ip"]), F.coalesce(rec["Dns"]["Ips"], F.array().cast("array<string>")))
     named = F.array_distinct(F.filter(addresses, lambda ip: ip != ""))
-    lookups = (records.select(_text_digest(), domain.alias("domain"), named.alias("addresses"),
-                              F.nullif(rec["Conn"]["Sip"], F.lit("")).alias("client"), _seen(rec))
+    lookups = (records.select(text_digest(), domain.alias("domain"), named.alias("addresses"),
+                              F.nullif(rec["Conn"]["Sip"], F.lit("")).alias("client"), seen(rec))
                .filter((F.col("domain") != "") & (F.size("addresses") > 0)).distinct())
     history = (lookups.withColumn("address", F.explode("addresses")).groupBy("domain", "address")
                .agg(F.count("*").alias("lookups"), F.count_distinct("client").alias("clients"),

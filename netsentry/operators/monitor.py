@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsentry.functions import hour_label, minute_label, minute_start
-from netsentry.operators.common import sized_broadcast
-from netsentry.schema import ALERT_TOPICS, SCAN_TOPIC, XDR_TOPICS
+from netsentry.functions import day_start, epoch_seconds, hour_label, minute_label, minute_start
+from netsentry.operators.common import dedup_records, sized_broadcast
+from netsentry.schema import ALERT_TOPICS, RECORD_ID, SCAN_TOPIC, XDR_TOPICS
+from netsentry.sources.feed_sql import epoch_seconds_sql, jlong, jstr, record_ctes
+from netsentry.sources.records import WHITE_SPACE
 
 JOBS = ["traffic", "portscan", "ids", "vds", "waf"]
 
@@ -30,6 +32,10 @@ TOPIC_JOBS = {
 # broadcasting them is safe below this many rows.
 MAX_BROADCAST_COMMITS = 1_000_000
 
+SENSOR_FIELDS = ["Vendor", "Time", "ConnSt.FlowUp", "ConnSt.FlowDown", "ConnTime.Start", "ConnTime.End"]
+# A record that arrives more than this many seconds after its connection ended is late.
+LATE = 600
+
 
 def _epoch(ts):
     return F.unix_seconds(ts)
@@ -148,6 +154,27 @@ __all__ = ["sink_progress", "stalled_jobs", "silent_periods", "consumer_lag", "r
            "time_parts", "latest_commits", "job_messages", "XDR_TOPICS", "ALERT_TOPICS", "SCAN_TOPIC"]
 
 
+def sensor_health(records: DataFrame) -> DataFrame:
+    """Per sensor and day of arrival: records, incomplete ones, times after arrival and delays.
+
+    A delay runs from the end of the connection to the arrival of its message.
+    Its 95th percentile is approximate, within a thousandth of the ranks.
+    """
+    rec = F.col("rec")
+    needed = [rec["ConnSt"]["FlowUp"], rec["ConnSt"]["FlowDown"], rec["ConnTime"]["Start"], rec["ConnTime"]["End"], rec["Time"]]
+    lacking = needed[0].isNull()
+    for field in needed[1:]:
+        lacking = lacking | field.isNull()
+    arrived, end = _epoch(F.col("arrival")), epoch_seconds(rec["ConnTime"]["End"])
+    rows = dedup_records(records.filter("rec is not null").select(
+        *RECORD_ID, F.nullif(F.lower(F.btrim(rec["Vendor"], F.lit(WHITE_SPACE))), F.lit("")).alias("sensor"),
+        day_start(arrived).alias("day"), lacking.alias("lacking"), (epoch_seconds(rec["Time"]) > arrived).alias("wrong"),
+        F.when((end != 0) & (end <= arrived), arrived - end).alias("delay")))
+    return rows.groupBy("sensor", "day").agg(
+        F.count("*").alias("records"), F.count_if("lacking").alias("incomplete"), F.count_if("wrong").alias("wrong_time"),
+        F.count_if(F.col("delay") > LATE).alias("late"), F.percentile_approx("delay", 0.95, 1000).alias("delay_p95"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------
 
 def _epoch_sql(ts: str) -> str:
@@ -209,3 +236,13 @@ FROM starts s JOIN ids i ON i.topic = s.topic AND i.kafka_partition = s.kafka_pa
 
 TIME_PARTS_SQL = f"""SELECT log_id, {_epoch_sql('batch_time')} AS epoch, strftime(batch_time, '%Y%m%d%H') AS hour_label,
        strftime(batch_time, '%M') AS minute_label FROM write_log"""
+
+_SENSOR_TIMES = [jlong(path) for path in SENSOR_FIELDS[1:]]
+SENSOR_HEALTH_SQL = f"""WITH {record_ctes('xdr_feed', XDR_TOPICS)},
+r AS (SELECT nullif(lower(regexp_replace({jstr('Vendor')}, '^\\s+|\\s+$', '', 'g')), '') AS sensor,
+             CAST(floor(epoch(arrival)) AS BIGINT) AS arrived, {epoch_seconds_sql(jlong('Time'))} AS t,
+             {' OR '.join(f'{field} IS NULL' for field in _SENSOR_TIMES)} AS lacking,
+             {epoch_seconds_sql(jlong('ConnTime.End'))} AS done FROM recs),
+d AS (SELECT *, arrived - arrived % 86400 AS day, CASE WHEN done <> 0 AND done <= arrived THEN arrived - done END AS delay FROM r)
+SELECT sensor, day, count(*) AS records, count_if(lacking) AS incomplete, count_if(t > arrived) AS wrong_time,
+       count_if(delay > {LATE}) AS late, quantile_disc(delay, 0.95) AS delay_p95 FROM d GROUP BY 1, 2"""

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsentry.operators import alerts as al
+from netsentry.operators import hunting as hu
 from netsentry.operators import incidents as ic
 from netsentry.operators import rejects as rj
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
-from netsentry.operators.flatten import flat_xdr_columns
+from netsentry.operators.flatten import flat_xdr_columns, flatten_xdr
 from netsentry.operators.monitor import LATEST_COMMITS_SQL, TOPIC_JOBS, TOPIC_JOBS_SQL, latest_commits, partition_ranges
 from netsentry.schema import (
     IDS_TOPIC, MESSAGE_COLUMNS, SCAN_TOPIC, VDS_TOPIC, WAF_TOPIC, XDR_TOPICS, ids_schema, xdr_fields, xdr_schema,
@@ -247,6 +248,40 @@ def audit_alerts(store: BatchStore) -> DataFrame:
     return ic.alert_store_audit(alerts, store.read("evidence"), day_counts(store))
 
 
+LINKS = "alert_links"
+LINK = ("kafka_partition int, kafka_offset bigint, line_no int, xdr_topic string, xdr_partition int, xdr_offset bigint, "
+        "xdr_line int, xdr_start bigint, equal_ports int")
+
+
+def add_ids_evidence(store: BatchStore, feed: DataFrame, window: int = hu.WINDOW) -> None:
+    """Find the connection behind each stored intrusion alert that has none yet, and store it as its evidence.
+
+    ``feed`` has the connection messages.  Only messages with a found record are
+    parsed in full.  An alert without a connection is tried again in the next run.
+    """
+    links = [name.split()[0] for name in LINK.split(", ")]
+    alerts = store.read("alert_ids").join(store.read(LINKS, LINK), al.POSITION, "left_anti")
+    batch_id = store.next_batch()
+    store.begin(batch_id)
+    msgs = feed.filter(F.col("topic").isin(XDR_TOPICS))
+    found = hu.alert_connections(parse_records(msgs, xdr_schema(fields=hu.LINK_FIELDS)), alerts, window)
+    store.write_table(LINKS, batch_id, found.filter("xdr_topic is not null").select(*links))
+    new = store.read_current(LINKS)
+    at = {"xdr_topic": "topic", "xdr_partition": "kafka_partition", "xdr_offset": "kafka_offset", "xdr_line": "line_no"}
+    message = [F.col(c).alias(at[c]) for c in ("xdr_topic", "xdr_partition", "xdr_offset")]
+    named = msgs.join(new.select(*message).distinct(), ["topic", "kafka_partition", "kafka_offset"], "left_semi")
+    flat = flatten_xdr(parse_records(named, xdr_schema()), al.RECORD_ID).drop("offline_tag", "task_id").distinct()
+    store.write_table("evidence", batch_id, al.ids_evidence(
+        new, flat.withColumnsRenamed({column: link for link, column in at.items()})), ["evidence_table"])
+    store.commit(batch_id)
+
+
+def linked_ids_alerts(store: BatchStore) -> DataFrame:
+    """Every stored intrusion alert with the position of its evidence, or nulls."""
+    alerts = store.read("alert_ids").select(*al.POSITION, "time", "src_ip", "dest_ip")
+    return alerts.join(store.read(LINKS, LINK).drop("batch_id"), al.POSITION, "left")
+
+
 # --- runs from saved offsets ---------------------------------------------------------
 
 OFFSETS = "offsets"

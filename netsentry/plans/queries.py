@@ -13,6 +13,7 @@ from netsentry import sources as src
 from netsentry.operators import alerts as al
 from netsentry.operators import exposure as ex
 from netsentry.operators import flatten as fl
+from netsentry.operators import hunting as hu
 from netsentry.operators import incidents as ic
 from netsentry.operators import inventory as iv
 from netsentry.operators import monitor as mo
@@ -21,6 +22,7 @@ from netsentry.operators import reports as rp
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
 from netsentry.operators.common import dedup_records
+from netsentry.plans import backfill as bf
 from netsentry.plans import jobs as jb
 from netsentry.plans.inputs import alert_feed, alert_records, flows, scan_records, table, xdr_feed, xdr_records
 from netsentry.schema import (
@@ -273,6 +275,12 @@ def alerts_with_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return al.alerts_with_evidence(alerts, evidence)
 
 
+def _new_day_counts(spark, folder):
+    return (al.day_count_rows(ids_daily_counts(spark, folder), "ids")
+            .unionByName(al.day_count_rows(vds_daily_counts(spark, folder), "vds"))
+            .unionByName(al.day_count_rows(waf_daily_counts(spark, folder), "waf")))
+
+
 def merge_day_counts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Add the feed's alerts to the stored daily counters; return the counters now stored.
 
@@ -281,10 +289,7 @@ def merge_day_counts(spark: SparkSession, folder: str, store_root: str | None =
     store = BatchStore(spark, store_root or scratch_path(spark, "day-counts"))
     columns, by_job = ["day", "category", "alerts", "job"], {"count_deltas": ["job"]}
     store.seed({"count_deltas": table(spark, folder, "day_count_state").select(columns)}, by_job)
-    new = (al.day_count_rows(ids_daily_counts(spark, folder), "ids")
-           .unionByName(al.day_count_rows(vds_daily_counts(spark, folder), "vds"))
-           .unionByName(al.day_count_rows(waf_daily_counts(spark, folder), "waf")))
-    store.write_batch(0, {"count_deltas": new.select(columns)}, by_job)
+    store.write_batch(0, {"count_deltas": _new_day_counts(spark, folder).select(columns)}, by_job)
     return jb.day_counts(store).select("day", "job", "category", "alerts")
 
 
@@ -383,6 +388,11 @@ def time_parts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     return mo.time_parts(table(spark, folder, "write_log"), tz)
 
 
+def sensor_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete, well-timed and prompt each sensor's connection records are, per day."""
+    return mo.sensor_health(xdr_records(spark, folder, fields=mo.SENSOR_FIELDS))
+
+
 # --- reports -----------------------------------------------------------------
 
 
@@ -463,6 +473,17 @@ def passive_dns(spark: SparkSession, folder: str) -> DataFrame:
     return iv.passive_dns(xdr_records(spark, folder, fields=iv.DNS_FIELDS), _alert_endpoints(spark, folder))
 
 
+def beaconing_hosts(spark: SparkSession, folder: str, min_contacts: int = hu.MIN_CONTACTS) -> DataFrame:
+    """Internal hosts that contact an outside service again and again, and how steady the intervals are."""
+    return hu.beaconing_hosts(xdr_records(spark, folder, fields=hu.BEACON_FIELDS), min_contacts)
+
+
+def indicator_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that looked up or visited a web host known to have delivered a virus."""
+    return hu.indicator_sweep(xdr_records(spark, folder, fields=hu.SWEEP_FIELDS),
+                              alert_records(spark, folder, VDS_TOPIC, hu.BAD_HOST_FIELDS))
+
+
 # --- jobs (write their tables, then return what they stored) ---------------------
 
 
@@ -503,6 +524,13 @@ def ids_alert_job(spark: SparkSession, folder: str, store_root: str | None = Non
     return store.read("alert_ids").select(*al.IDS_COLUMNS)
 
 
+def ids_evidence_job(spark: SparkSession, folder: str, window: int = hu.WINDOW, store_root: str | None = None) -> DataFrame:
+    """Store intrusion alerts, find the connection behind each and store it as evidence; return what was found."""
+    store = jb.run_alert_job(spark, alert_feed(spark, folder), store_root or scratch_path(spark, "ids-evidence"), IDS_TOPIC)
+    jb.add_ids_evidence(store, xdr_feed(spark, folder), window)
+    return jb.linked_ids_alerts(store)
+
+
 def vds_alert_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Run VDS ingestion over the whole feed; return the alert rows it stored."""
     store = jb.run_alert_job(spark, alert_feed(spark, folder), store_root or scratch_path(spark, "vds"), VDS_TOPIC)
@@ -551,3 +579,16 @@ def alert_store_audit(spark: SparkSession, folder: str, store_root: str | None =
     for topic in (IDS_TOPIC, VDS_TOPIC, WAF_TOPIC):
         store = jb.run_alert_job(spark, alert_feed(spark, folder), root, topic)
     return jb.audit_alerts(store)
+
+
+def backfill_job(spark: SparkSession, folder: str, from_day: int = bf.FROM, to_day: int = bf.TO,
+                 store_root: str | None = None) -> DataFrame:
+    """Recompute a period's traffic totals, scan alerts and daily counters, and replace the stored ones.
+
+    One row per table and time with the rows and amounts before and after.
+    """
+    store = BatchStore(spark, store_root or scratch_path(spark, "backfill"))
+    bf.seed_totals(store, {name: table(spark, folder, name) for name in bf.STORED})
+    new = {"traffic_state": traffic_detail(spark, folder), "scan_alert_state": scan_alerts(spark, folder),
+           "day_count_state": _new_day_counts(spark, folder)}
+    return bf.backfill(store, new, from_day, to_day)

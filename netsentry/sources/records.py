@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SPACE = " \t\n\x0b\f\r"
+WHITE_SPACE = " \t\n\x0b\f\r"
 # Closes the list a line is checked in; a line cannot hold it by chance.
 _MARK = 7046029254386353131
 
@@ -30,7 +30,7 @@ def split_lines(msgs: DataFrame) -> DataFrame:
 
 def record_text(line: Column) -> Column:
     """The line trimmed of surrounding white space."""
-    return F.btrim(line, F.lit(_SPACE))
+    return F.btrim(line, F.lit(WHITE_SPACE))
 
 
 def is_blank(line: Column) -> Column:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from netsentry.operators import alerts as al
+from netsentry.operators import hunting as hu
 from netsentry.operators import incidents as ic
 from netsentry.operators import inventory as iv
 from netsentry.operators import monitor as mo
@@ -12,6 +13,7 @@ from netsentry.operators import rejects as rj
 from netsentry.operators import reports as rp
 from netsentry.operators import scans as sc
 from netsentry.operators import traffic as tr
+from netsentry.plans import backfill as bf
 from netsentry.plans import jobs as jb
 from netsentry.plans import queries as q
 from netsentry.sources import feed_sql as fs
@@ -70,6 +72,11 @@ CASES = {
     "offline_run_report": (q.offline_run_report, ic.OFFLINE_RUN_REPORT_SQL),
     "service_inventory": (q.service_inventory, iv.SERVICE_INVENTORY_SQL),
     "passive_dns": (q.passive_dns, iv.PASSIVE_DNS_SQL),
+    "beaconing_hosts": (q.beaconing_hosts, hu.BEACONING_HOSTS_SQL),
+    "indicator_sweep": (q.indicator_sweep, hu.INDICATOR_SWEEP_SQL),
+    "ids_evidence_job": (q.ids_evidence_job, hu.ALERT_CONNECTIONS_SQL),
+    "sensor_health": (lambda s, f: q.sensor_health(s, f).drop("delay_p95"), mo.SENSOR_HEALTH_SQL),
+    "backfill_job": (q.backfill_job, bf.BACKFILL_SQL),
     "catch_up_job": (q.catch_up_job, jb.CATCH_UP_SQL),
     "reject_bad_lines": (q.reject_bad_lines, rj.REJECT_BAD_LINES_SQL),
     "scan_alerts": (lambda s, f: q.scan_alerts(s, f).drop("alert_id"), sc.SCAN_ALERTS_KEYS_SQL),
