@@ -12,7 +12,9 @@ import base64
 import hashlib
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,8 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+# Tried once for each run of token characters, at its first "eyJ", so that long runs take no longer than short ones.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?(?=eyJ))(eyJ[A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++")
 ANY_HEX = re.compile(r"[0-9A-Fa-f]{16,}")
 # Base64 lines may be indented, and their ends written as escapes, as in YAML and JSON files.
 LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
@@ -74,43 +77,71 @@ def key_kind(data: bytes) -> str | None:
     return None
 
 
-def key_size(data: bytes) -> int:
-    """The length that the key at the start of ``data`` states for itself, ``len(data)`` at most."""
-    if data.startswith(SSH_MAGIC):
-        at = len(SSH_MAGIC)
-        for _ in range(3):
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-        public = int.from_bytes(data[at:at + 4], "big")
-        at += 4
-        while public >= 0 and at < len(data):  # the public keys and then the private part
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-            public -= 1
-    else:
-        width = data[1] & 0x7F if data[1] & 0x80 else 0
-        at = 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
-    return min(at, len(data))
-
-
-def encoded_key(text: str, start: int) -> tuple[str, int, int] | None:
-    """The private key whose base64 lines begin at ``start``; text after its stated length is not part of it."""
-    head = base64.b64decode(text[start:start + 40])
-    if not head.startswith(SSH_MAGIC) and not DER_START.match(head):
-        return None
-    digits = re.sub(LINE_END, "", ENCODED.match(text, start)[0])
-    digits = digits[:len(digits) - (len(digits) % 4 == 1)]
-    data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    size = key_size(data)
-    kind = key_kind(data[:size])
-    if not kind:
-        return None
-    left, end = -(-size * 4 // 3), start
-    for part in ENCODED_PART.finditer(text, start):
-        if part[1]:
-            end = part.start() + min(left, len(part[1]))
-            left -= len(part[1])
-            if left <= 0:
-                break
-    return kind, start, end + len(re.match("={0,2}", text[end:end + 2])[0])
+class EncodedLines:
+    """Base64 digits that may go on over line ends, and where in the text each of them stands."""
+
+    def __init__(self, text: str, start: int, end: int):
+        parts = [part for part in ENCODED_PART.finditer(text, start, end) if part[1]]
+        self.starts = [part.start() for part in parts]
+        self.counts = [0, *accumulate(len(part[1]) for part in parts)]
+        self.digits = "".join(part[1] for part in parts)
+
+    def digit_at(self, place: int) -> int:
+        """The number of the digit that stands at ``place`` in the text."""
+        part = bisect_right(self.starts, place) - 1
+        return self.counts[part] + place - self.starts[part]
+
+    def place_after(self, digit: int) -> int:
+        """The place in the text behind the first ``digit`` digits."""
+        part = bisect_left(self.counts, digit) - 1
+        return self.starts[part] + digit - self.counts[part]
+
+    def size_from(self, digit: int) -> int:
+        """How many whole bytes the digits from ``digit`` on encode."""
+        return (len(self.digits) - digit) * 3 // 4
+
+    def decoded(self, digit: int, start: int, end: int) -> bytes:
+        """Bytes ``start`` to ``end`` of what the digits from ``digit`` on encode; only these are decoded."""
+        part = self.digits[digit + start // 3 * 4:digit + -(-end // 3) * 4]
+        part = part[:len(part) - (len(part) % 4 == 1)]
+        return base64.b64decode(part + "=" * (-len(part) % 4))[start % 3:start % 3 + end - start]
+
+
+def key_size(lines: EncodedLines, digit: int) -> int:
+    """The length that the key at ``digit`` states for itself."""
+    def number(at: int) -> int:
+        return int.from_bytes(lines.decoded(digit, at, at + 4), "big")
+
+    head = lines.decoded(digit, 0, len(SSH_MAGIC))
+    if head != SSH_MAGIC:
+        width = head[1] & 0x7F if head[1] & 0x80 else 0
+        return 2 + width + (int.from_bytes(head[2:2 + width], "big") if width else head[1])
+    at, whole = len(SSH_MAGIC), lines.size_from(digit)
+    for _ in range(3):
+        at += 4 + number(at)
+    public = number(at)
+    at += 4
+    while public >= 0 and at < whole:  # the public keys and then the private part
+        at += 4 + number(at)
+        public -= 1
+    return min(at, whole)
+
+
+def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Private keys in base64 lines; text after a key's stated length is not part of it."""
+    runs, run, lines = ENCODED.finditer(text), None, None
+    for start in (m.start() for m in KEY_START.finditer(text)):
+        head = base64.b64decode(text[start:start + 40])
+        if not head.startswith(SSH_MAGIC) and not DER_START.match(head):
+            continue
+        while run is None or run.end() <= start:
+            run, lines = next(runs), None
+        lines = lines or EncodedLines(text, *run.span())
+        digit = lines.digit_at(start)
+        size = key_size(lines, digit)
+        if size <= lines.size_from(digit) and (kind := key_kind(lines.decoded(digit, 0, size))):
+            end = lines.place_after(min(digit + -(-size * 4 // 3), len(lines.digits)))
+            yield kind, start, end + len(re.match("={0,2}", text[end:end + 2])[0])
 
 
 def signed_header(part: str) -> bool:
@@ -132,8 +163,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for a, b in hex_runs | {m.span() for m in ANY_HEX.finditer(text)}:
         if (b - a) % 2 == 0 and (kind := key_kind(bytes.fromhex(text[a:b]))):
             found.append((kind, a, b))
-    found += [("signed_token", *m.span()) for m in TOKEN.finditer(text) if signed_header(m[1])]
-    found += [key for m in KEY_START.finditer(text) if (key := encoded_key(text, m.start()))]
+    found += [("signed_token", m.start(1), m.end()) for m in TOKEN.finditer(text) if signed_header(m[1])]
+    found += encoded_keys(text)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -55,6 +55,14 @@ def test_hex_keys_in_either_case():
     assert [s for s in find_secrets(key.upper()) if s[0] == "der_key"] == [("der_key", 0, len(key))]
 
 
+def test_keys_and_tokens_among_many_that_only_begin_like_one():
+    # Made-up lines that open like a key of about 1,200 bytes and hold none.
+    line = base64.b64encode(b"\x30\x82\x04\xa4\x02\x01\x00" + bytes(range(41))).decode()
+    key = base64.b64encode(made_up_key(150)).decode()
+    text = f"{line}\n" * 3000 + "eyJ" * 30000 + f"\n\n{key}"
+    assert [s for s in find_secrets(text) if s[0] not in ("assign", "hex")] == [("der_key", text.index(key), len(text))]
+
+
 def test_signed_tokens_need_an_algorithm():
     part = lambda s: base64.urlsafe_b64encode(s).decode().rstrip("=")
     assert [s[0] for s in find_secrets(part(b'{"alg":"HS256"}') + ".abc.def")] == ["signed_token"]
