@@ -21,25 +21,62 @@ CONTAINMENT = 0.8
 RECALL = 0.999
 SHINGLE = 3
 SMALLEST_CLASS = 8
-# Usual wording of license notices, by SPDX identifier.
+# Usual wording of license notices, by SPDX identifier.  Where licenses share a
+# wording, the notice goes on to the words that tell them apart.
 NOTICES = {
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted"],
+    "AGPL-3.0": ["it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version",
+                 "This work is licensed under the GNU Affero General Public License, version 3"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "You may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"],
+    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met: Redistributions of source code must retain the above "
+                     "copyright notice, this list of conditions and the following disclaimer. Redistributions in binary "
+                     "form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                     "in the documentation and/or other materials provided with the distribution. Neither the name of the "
+                     "copyright holder nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0",
+                     "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+                "this work", "Creative Commons CC0 1.0 Universal"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "GPL-2.0": ["it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License, or (at your option) any later version",
+                "This work is licensed under the GNU General Public License, version 2"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License, or (at your option) any later version"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "LGPL-2.1": ["it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version"],
+    "LGPL-3.0": ["it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"],
 }
 
 
@@ -74,7 +111,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     ``containment`` is the largest share of a notice's shingles found in one
     window, and ``first_word`` the number of words before the first such window.
     Of licenses with similar wording, one is left out if all that was found of it
-    belongs to a notice that matches better.
+    also belongs to a notice of which more was found.
     Texts that are null or hold no notice give no row.  Rows that share an id
     are reported together, rows without an id as one of id null.  Other columns
     are ignored.  Notices of fewer than three words can't be found.
@@ -116,8 +153,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("near"), "shared")).alias("best")
     notices_in = (found.groupBy("doc_id", "mark", "license", "template").agg(best)
                   .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("license", "best.containment", "best.near", "best.shared")).alias("all")))
-    clear = F.filter("all", lambda x: ~F.exists("all", lambda y: (y.containment > x.containment)
-                                                & (F.size(F.array_except(x.shared, y.shared)) == 0)))
+    more = lambda y, x: (F.size(y.shared) > F.size(x.shared)) | (y.containment > x.containment)
+    clear = F.filter("all", lambda x: ~F.exists("all", lambda y: more(y, x) & (F.size(F.array_except(x.shared, y.shared)) == 0)))
     return (notices_in.select("doc_id", F.explode(clear).alias("n")).groupBy("doc_id", "n.license")
             .agg(F.max("n.containment").alias("containment"), (-F.max("n.near")).alias("first_word")))
 

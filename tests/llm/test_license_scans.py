@@ -34,5 +34,14 @@ def test_edited_and_odd_rows(spark):
     assert find_licenses(docs, {}).count() == 0
 
 
+def test_versions_and_variants_are_told_apart(spark):
+    bsd = NOTICES["BSD-3-Clause"][0].replace("met: ", "met:\n1. ").replace(". Redist", ".\n2. Redist").replace(". Neither", ".\n3. Neither")
+    texts = [("BSD-3-Clause", bsd.replace("copyright holder", "Example Institute")), ("BSD-2-Clause", bsd[:bsd.index("3. Neither")])]
+    texts += [(name, f"This program is free software; you can redistribute {text}.") for name, all_ in NOTICES.items()
+              if "GPL" in name for text in all_ if text.startswith("it ")]
+    docs = spark.createDataFrame(list(enumerate(t for _, t in texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_bands_reach_recall():
     assert (1 - 0.8 * 4 / 20) ** band_count(16, 4) <= 0.001
