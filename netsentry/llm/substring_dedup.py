@@ -65,19 +65,15 @@ def grown(text: str, start: int, end: int, before: str, after: str) -> tuple[int
     return start - len(left), end + len(commonprefix([text[end:end + len(after)], after]))
 
 
-def cut_repeats(text: str, starts: list[int], ends: list[int], min_run: int) -> tuple[str, int]:
-    """``text`` without the runs of repeated spans of ``min_run`` characters or more, and the characters removed."""
-    runs: list[list[int]] = []
-    for start, end in sorted(zip(starts, ends)):
-        if runs and runs[-1][1] >= start:
-            runs[-1][1] = max(end, runs[-1][1])
-        else:
-            runs.append([start, end])
+def cut_repeats(text: str, spans: list[tuple[int, int]], min_run: int) -> tuple[str, int]:
+    """``text`` without the repeated spans of ``min_run`` characters or more, and the characters removed.
+
+    Each span is measured alone: short repeats that touch are no long repeat.
+    """
     parts, at = [], 0
-    for start, end in runs:
-        if end - start >= min_run:
-            parts.append(text[at:start])
-            at = end
+    for start, end in sorted(span for span in spans if span[1] - span[0] >= min_run):
+        parts.append(text[at:start])  # empty where the spans overlap
+        at = max(at, end)
     kept = "".join(parts) + text[at:]
     return kept, len(text) - len(kept)
 
@@ -86,8 +82,8 @@ def drop_repeated_passages(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame
     """(doc_id, text, n_removed) for every row of ``docs``.
 
     Every passage of ``min_run`` characters or more that an earlier place holds
-    goes whole; the occurrence with the smallest doc_id, then position, stays.
-    Shorter repeats go only where they touch and reach ``min_run`` together.
+    goes whole; the occurrence with the smallest doc_id, then position, stays, and
+    so do shorter repeats, also where they touch.
     Null and empty texts and rows without an id are returned as they are; rows
     that share an id count as one document; other columns are ignored.
     """
@@ -135,8 +131,8 @@ def drop_repeated_passages(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame
             rows = []
             for text, found in zip(batch["text"], batch["spans"]):
                 if text and found is not None:
-                    ends = [grown(text, s["start"], s["end"], s["before"], s["after"]) for s in found]
-                    rows.append(cut_repeats(text, *zip(*ends), min_run))
+                    grown_spans = [grown(text, s["start"], s["end"], s["before"], s["after"]) for s in found]
+                    rows.append(cut_repeats(text, grown_spans, min_run))
                 else:
                     rows.append((text, 0))
             out = pd.DataFrame(rows, columns=["text", "n_removed"]).astype({"text": object})

@@ -27,6 +27,37 @@ def test_short_passages_go_whole_at_any_offset(spark):
     assert all(r.n_removed == 0 for r in got if r.doc_id < 1000)
 
 
+def without_repeats(texts, min_run):
+    """Each text without the characters of any ``min_run`` in a row that an earlier place holds, by looking at every place."""
+    seen, kept = set(), []
+    for text in texts:
+        repeated = set()
+        for at in range(len(text) - min_run + 1):
+            run = text[at:at + min_run]
+            if run in seen:
+                repeated.update(range(at, at + min_run))
+            seen.add(run)
+        kept.append("".join(c for at, c in enumerate(text) if at not in repeated))
+    return kept
+
+
+def test_equals_a_search_of_every_place(spark):
+    rng = random.Random(5)
+    long_passages = [prose(i, 90)[:rng.randrange(150, 600)] for i in range(500, 512)]
+    short_passages = [prose(i, 40)[:rng.randrange(60, 146)] for i in range(600, 630)]
+    touching = [a + b for a in short_passages for b in short_passages if a != b]  # each pair only once
+    rng.shuffle(touching)
+    marks = map(chr, range(0x4E00, 0x9FFF))  # a mark of its own ends every part, and so every repeat
+    texts = []
+    for i in range(150):
+        parts = [touching.pop() for _ in range(rng.randrange(4))] + rng.choices(long_passages, k=rng.randrange(3))
+        parts += [prose(1000 + 9 * i + j, rng.randrange(1, 40)) for j in range(rng.randrange(4))]
+        rng.shuffle(parts)
+        texts.append("".join(part + next(marks) for part in parts))
+    got = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(got)] == without_repeats(texts, 150)
+
+
 def test_shared_passage_goes_once(spark):
     passage = prose(2, 120)
     rows = [(1, prose(3, 60) + " " + passage, 0), (2, prose(4, 60) + " " + passage + " " + prose(5, 60), 0),
