@@ -298,17 +298,18 @@ def merge_day_counts(spark: SparkSession, folder: str, store_root: str | None =
 
 def read_xdr_topics(spark: SparkSession, folder: str, topics=None) -> DataFrame:
     """The connection topics as one stream of distinct messages."""
-    return src.read_xdr_topics(xdr_feed(spark, folder), topics).select(*MESSAGE_COLUMNS)
+    return src.read_xdr_topics(xdr_feed(spark, folder), topics, src.distinct_stored_messages).select(*MESSAGE_COLUMNS)
 
 
 def read_alert_topic(spark: SparkSession, folder: str, topic: str = IDS_TOPIC, start_offsets=None) -> DataFrame:
     """One alert topic from per-partition start offsets (all of it by default)."""
-    return src.read_alert_topic(alert_feed(spark, folder), topic, start_offsets).select(*MESSAGE_COLUMNS)
+    msgs = src.read_alert_topic(alert_feed(spark, folder), topic, start_offsets, src.distinct_stored_messages)
+    return msgs.select(*MESSAGE_COLUMNS)
 
 
 def _all_lines(spark, folder):
-    msgs = src.distinct_messages(xdr_feed(spark, folder)).unionByName(src.distinct_messages(alert_feed(spark, folder)))
-    return src.split_lines(msgs)
+    feeds = [src.distinct_stored_messages(feed(spark, folder)) for feed in (xdr_feed, alert_feed)]
+    return src.split_lines(feeds[0].unionByName(feeds[1]))
 
 
 def split_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsentry.schema import MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
+from netsentry.session import saved
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -41,21 +42,40 @@ def distinct_messages(feed: DataFrame, topics: Iterable[str] | None = None) -> D
     return messages(feed, topics).dropDuplicates(MESSAGE_ID)
 
 
-def read_xdr_topics(feed: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
-    """The connection topics (default xdr, xdrHttp, xdrFile) as one message stream."""
+def distinct_stored_messages(feed: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
+    """:func:`distinct_messages` of a feed read from Parquet, without moving its texts.
+
+    Ids and row positions alone tell which messages have copies and where the
+    first one is stored.  Few have any, so Spark sends that small table to the
+    tasks that read the texts, as long as its stored size is within
+    ``spark.sql.autoBroadcastJoinThreshold``; beyond that it joins by shuffle.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = messages(feed, topics).select(*MESSAGE_COLUMNS, place.alias("place"))
+    copied = saved(placed.groupBy(*MESSAGE_ID).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+                   .where("copies > 1").drop("copies"), "copied-messages")
+    return placed.join(copied, MESSAGE_ID, "left").where("first is null or place = first").select(*MESSAGE_COLUMNS)
+
+
+def read_xdr_topics(feed: DataFrame, topics: Iterable[str] | None = None, distinct=distinct_messages) -> DataFrame:
+    """The connection topics (default xdr, xdrHttp, xdrFile) as one message stream.
+
+    ``distinct`` removes the copies: :func:`distinct_stored_messages` suits a feed read from Parquet.
+    """
     from netsentry.schema import XDR_TOPICS
 
-    return distinct_messages(feed, topics if topics is not None else XDR_TOPICS)
+    return distinct(feed, topics if topics is not None else XDR_TOPICS)
 
 
-def read_alert_topic(feed: DataFrame, topic: str, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
+def read_alert_topic(feed: DataFrame, topic: str, start_offsets: Mapping[int, int] | None = None,
+                     distinct=distinct_messages) -> DataFrame:
     """One alert topic from per-partition start offsets.
 
     With no offsets every message is returned (a replay).  With offsets, a
     partition that has none contributes nothing: its reading starts at the
-    newest offset.
+    newest offset.  ``distinct`` is as in :func:`read_xdr_topics`.
     """
-    msgs = distinct_messages(feed, [topic])
+    msgs = distinct(feed, [topic])
     if start_offsets is None:
         return msgs
     if not start_offsets:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from netsentry import sources as src
@@ -34,6 +35,26 @@ def test_distinct_messages_collapses_copies(spark):
     assert src.distinct_messages(doubled).count() == 2
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_copies_in_a_stored_feed_go_by_position(spark, tmp_path, threshold):
+    msgs = messages(spark, [[xdr(up=i)] for i in range(40)]).unionByName(messages(spark, ["a\nb"], partition=1))
+    copies = msgs.where("kafka_offset % 3 = 0")
+    path = str(tmp_path / "feed")
+    msgs.unionByName(copies).unionByName(copies).repartition(5, "value", "arrival").write.parquet(path)
+    copies.coalesce(1).write.mode("append").parquet(path)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        got = src.distinct_stored_messages(src.read_feed(spark, path))
+        assert sorted(got.collect()) == sorted(msgs.select(got.columns).collect())
+        if threshold != "-1":
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning" not in plan  # no text is shuffled
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert src.distinct_stored_messages(src.read_feed(spark, path), ["xdrFile"]).count() == 0
+
+
 def test_truncated_records_never_count_even_when_cut_inside_a_wanted_field(spark):
     # Made-up truncated record: it breaks off inside ServSt, after complete traffic fields.
     whole = '{"Conn":{"Proto":6,"Sip":"203.0.113.7"},"ConnSt":{"FlowUp":1,"FlowDown":2},"ConnTime":{"End":60}'
