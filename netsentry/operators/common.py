@@ -32,17 +32,6 @@ def dedup_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def sized_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``small`` only when its row count is proven below ``max_rows``.
-
-    Beyond the bound the frame is returned unhinted and Spark plans a shuffle
-    join (AQE still converts it if the runtime size turns out small).  Use it
-    only for sides read from small tables, since the count runs their plan.
-    """
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def first_non_empty(*cols: Column) -> Column:
     """The first argument that is neither NULL nor ''."""
     return F.coalesce(*[F.nullif(c, F.lit("")) for c in cols])

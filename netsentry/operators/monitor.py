@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsentry.functions import day_start, epoch_seconds, hour_label, minute_label, minute_start
-from netsentry.operators.common import dedup_records, sized_broadcast
+from netsentry.operators.common import dedup_records
 from netsentry.schema import ALERT_TOPICS, RECORD_ID, SCAN_TOPIC, XDR_TOPICS
+from netsentry.session import saved
 from netsentry.sources.feed_sql import epoch_seconds_sql, jlong, jstr, record_ctes
 from netsentry.sources.records import WHITE_SPACE
 
@@ -28,10 +29,6 @@ TOPIC_JOBS = {
     "waf-alert": ["waf"],
 }
 
-# Commit tables hold one row per consumer, topic and partition after reduction;
-# broadcasting them is safe below this many rows.
-MAX_BROADCAST_COMMITS = 1_000_000
-
 SENSOR_FIELDS = ["Vendor", "Time", "ConnSt.FlowUp", "ConnSt.FlowDown", "ConnTime.Start", "ConnTime.End"]
 # A record that arrives more than this many seconds after its connection ended is late.
 LATE = 600
@@ -106,14 +103,13 @@ def consumer_lag(offsets: DataFrame, msgs: DataFrame) -> DataFrame:
     """Per consumer and partition: saved position, retained range and unread messages.
 
     ``msgs`` are the messages of both feeds (copies allowed).  The commits are
-    broadcast after a size check; messages are never shuffled by partition,
-    which would put a whole Kafka partition in one task.
+    stored first, so Spark knows their size and sends them to the messages, which
+    would otherwise be shuffled by partition: a whole Kafka partition in one task.
     """
-    commits = latest_commits(offsets)
-    small = sized_broadcast(commits, MAX_BROADCAST_COMMITS)
+    commits = saved(latest_commits(offsets), "commits")
     ids = msgs.select("topic", "kafka_partition", "kafka_offset")
     ranges = partition_ranges(ids)
-    pending = (ids.join(small, ["topic", "kafka_partition"], "inner")
+    pending = (ids.join(commits, ["topic", "kafka_partition"], "inner")
                .filter(F.col("kafka_offset") >= F.col("committed_offset"))
                .groupBy("consumer", "topic", "kafka_partition")
                .agg(F.count_distinct("kafka_offset").alias("pending")))
@@ -129,7 +125,8 @@ def resume_from_offsets(offsets: DataFrame, msgs: DataFrame) -> DataFrame:
     """Messages each consumer reads on restart.
 
     A saved offset inside the retained range is the start; outside it the
-    consumer starts after the newest offset and reads nothing old.
+    consumer starts after the newest offset and reads nothing old.  The starts
+    are stored first, for the same reason as the commits in :func:`consumer_lag`.
     """
     commits = latest_commits(offsets)
     ids = msgs.select("topic", "kafka_partition", "kafka_offset")
@@ -137,8 +134,7 @@ def resume_from_offsets(offsets: DataFrame, msgs: DataFrame) -> DataFrame:
               .filter((F.col("committed_offset") >= F.col("oldest_offset"))
                       & (F.col("committed_offset") <= F.col("newest_offset")))
               .select("consumer", "topic", "kafka_partition", F.col("committed_offset").alias("start")))
-    small = sized_broadcast(starts, MAX_BROADCAST_COMMITS)
-    return (ids.join(small, ["topic", "kafka_partition"], "inner")
+    return (ids.join(saved(starts, "starts"), ["topic", "kafka_partition"], "inner")
             .filter(F.col("kafka_offset") >= F.col("start"))
             .select("consumer", "topic", "kafka_partition", "kafka_offset").distinct())
 
