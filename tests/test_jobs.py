@@ -34,6 +34,17 @@ def test_scan_job_keeps_every_counted_record_as_flat_evidence(spark):
     assert {"alert_id", "alert_type", "time", "tcp_hndshk12", "http_url"} <= set(evidence.columns)
 
 
+def test_times_in_another_unit_share_one_folder(spark):
+    # Made-up half-open connections of a sensor that sends its times a thousand times too large.
+    recs = [xdr(time=(BASE + 60 * i) * 1000, dip="10.1.0.1", hs=(True, False)) for i in range(20)]
+    store = jobs.run_scan_job(spark, messages(spark, [recs, "{bad"]), scratch_path(spark, "scan-folders-test"))
+    assert jobs.current_scan_alerts(store).filter("conntype = 'semiconn'").count() == 20
+    assert [r.reason for r in store.read(jobs.QUARANTINE).collect()] == ["not a JSON object with keys"]
+    for name in ("scan_records", "scan_key_rows", "scan_hits", "scan_alerts", "portscan_xdr"):
+        files = store._load(name).select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).distinct()
+        assert files.count() == 1, name
+
+
 def test_scan_stream_decides_a_bucket_over_all_its_batches(spark):
     root = _local(scratch_path(spark, "scan-stream-test"))
     probes = _probes(151)
