@@ -85,12 +85,9 @@ def _start(messages: DataFrame, store: BatchStore, checkpoint: str, job: str, av
         store.begin(batch_id)
         batch.persist()
         try:
-            fresh = jobs.fresh_messages(store, batch_id, batch).persist()
-            try:
-                jobs.save_offsets(store, batch_id, job, fresh)
-                jobs.job_batch(store, batch_id, fresh, job)
-            finally:
-                fresh.unpersist()
+            fresh = jobs.fresh_messages(store, batch_id, batch)
+            jobs.save_offsets(store, batch_id, job, fresh)
+            jobs.job_batch(store, batch_id, fresh, job)
         finally:
             batch.unpersist()
         if counters and compact_every and (batch_id + 1) % compact_every == 0:

@@ -41,6 +41,13 @@ def test_fresh_messages_skips_copies_taken_by_other_batches(spark):
     assert os.path.basename(store.root).startswith("fresh-test")
 
 
+def test_fresh_messages_moves_no_texts(spark):
+    store = BatchStore(spark, scratch_path(spark, "fresh-plan-test"))
+    store.begin(0)
+    fresh = jobs.fresh_messages(store, 0, messages(spark, [[xdr()], [xdr()]]))
+    assert "hashpartitioning" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compaction_keeps_totals_and_later_batches_add_on_top(spark):
     store = BatchStore(spark, scratch_path(spark, "compact-test"))
     base = spark.createDataFrame([("a", 100)], "key string, n bigint")
