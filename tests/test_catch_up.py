@@ -84,6 +84,14 @@ def test_a_failed_run_is_repeated_without_counting_twice(spark, state, monkeypat
     assert totals_of_traffic(store) == before + 20 * 180
 
 
+def test_reading_on_from_saved_offsets_moves_no_texts(spark):
+    feed = messages(spark, probes(0, 20))
+    found = spark.createDataFrame([("traffic", "xdr", 0, 4, 10)], jobs.POSITION)
+    new = jobs.new_messages(feed, found)
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.kafka_offset for r in new.collect()) == list(range(4, 10))
+
+
 def totals_of_traffic(store):
     return jobs.traffic_totals(store).agg(F.sum("bytes")).first()[0]
 
