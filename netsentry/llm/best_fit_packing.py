@@ -15,11 +15,13 @@ import os
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,7 +30,10 @@ from netsentry.session import saved
 
 CAPACITY = 4096
 END_ID = 1
-BLOCK_WORDS = 200_000
+BLOCK_BYTES = 8 << 20
+NEW_WORDS = 10_000
+# A letter and what ends its word.  "|" is left out because it ends the name in "<|endoftext|>", a single token.
+WORD_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-@\[-`{}~])"
 VOCABULARY = "word_bpe_49k.json"
 RANK_PARTS = 256
 RANK_BITS = 44
@@ -38,9 +43,11 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordIds:
     """Token ids of texts as little-endian bytes, looked up by word.
 
-    The tokenizer never joins text across a space, so words can be encoded
-    alone.  New words of several texts are encoded in one call.  A worker keeps
-    its words from task to task; beyond ``limit`` it starts afresh.
+    The tokenizer never joins text across a space, nor a letter with the
+    punctuation or digit after it, and it ignores case, so "Then," takes the ids
+    of "then" and ",".  Texts are split and joined again by the block; Python
+    sees only the distinct words of each.  A worker keeps its words from task to
+    task; beyond ``limit`` it starts afresh.
     """
 
     kept: dict[str, WordIds] = {}
@@ -57,25 +64,26 @@ class WordIds:
             cls.kept[path] = cls(path)
         return cls.kept[path]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pd.Series) -> Iterator[bytes]:
         """The ids of each text, in order; none for null."""
-        block, size = [], 0
-        for text in texts:
-            block.append(text.replace("\n", " ").split(" ") if isinstance(text, str) else [])
-            size += len(block[-1])
-            if size >= BLOCK_WORDS:
-                yield from self._encode(block)
-                block, size = [], 0
-        yield from self._encode(block)
-
-    def _encode(self, block: list[list[str]]) -> Iterator[bytes]:
+        column = pa.array(texts, pa.large_string(), from_pandas=True)
+        read = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy())
+        starts = np.unique(read // BLOCK_BYTES, return_index=True)[1].tolist()
+        for start, end in pairwise([*starts, len(column)]):
+            yield from self._encode(column[start:end]).to_pylist()
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         if len(self.ids) > self.limit:
             self.ids.clear()
-        new = list(set(chain.from_iterable(block)).difference(self.ids))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = array("I", found.ids).tobytes()
-        for words in block:
-            yield b"".join(map(self.ids.__getitem__, words))
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), WORD_END, r"\1 \2")
+        words = pc.split_pattern(spaced, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = [word.lower() if word.isascii() and word.isalpha() else word for word in coded.dictionary.to_pylist()]
+        for new in batched(set(distinct).difference(self.ids), NEW_WORDS):
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.ids[word] = array("I", found.ids).tobytes()
+        ids = pa.array([self.ids[word] for word in distinct], pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary()))
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:

@@ -4,9 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
-from netsentry.llm.best_fit_packing import VOCABULARY, pack, plan_sequences
+from netsentry.llm import best_fit_packing
+from netsentry.llm.best_fit_packing import VOCABULARY, WordIds, pack, plan_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -25,6 +27,24 @@ def test_plan_uses_every_piece_and_fills_gaps():
     assert plan_sequences({60: 3, 30: 3, 10: 3}, 100) == [((60, 30, 10), 3)]
 
 
+def test_words_share_ids_across_case_and_punctuation():
+    words = WordIds(PATH)
+    assert len(list(words.encode(pd.Series(["Then, THEN. then3", None, "then"])))) == 3
+    assert set(words.ids) == {"then", ",", ".", "3"}
+
+
+def test_word_ids_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(best_fit_packing, "BLOCK_BYTES", 2000)
+    # Made-up fragments that meet in odd ways: contractions, marks that combine, special tokens and kinds of space.
+    parts = ["a", "T", "'", "'s", "'LL", "É", "ß", "İ", "Σ", "µ", "\u0338", "\u0308", "H", "\u0331", "=", "<", "|", ">", ".", "$$", "1",
+             "²", " ", "  ", "\n", "\t", "\u00a0", "\u200b", "\0", "中", "×", "’", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
+    words = WordIds(PATH, limit=1000)
+    want = [e.ids for e in words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(pd.Series(texts))] == want
+
+
 def test_round_trip(spark):
     rng = random.Random(6)
     texts = [None, "", "É a b\tc  d's\n\nX9<|endoftext|>", *(" ".join(
